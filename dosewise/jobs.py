@@ -14,7 +14,11 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dosewise.plans import report_text, reports
+from dosewise.operators.names import normalize_population as _normalize_population
+from dosewise.operators.validation import validate_daily_summary, validate_site_doses
+from dosewise.plans import coverage, ingest, population, register, report_text, reports, summary_metrics
+from dosewise.sources.register_text import drop_header_lines as _drop_header_lines
+from dosewise.sources.register_text import split_positional
 from dosewise.session import output_dir as _default_output
 from dosewise.sinks.files import write_single_text_file, write_table
 from dosewise.sources.tables import read_table
@@ -133,3 +137,218 @@ def run_published_reports(spark: SparkSession, tables_dir: str, output_root: str
     for more in summaries[1:]:
         result = result.unionByName(more)
     return result
+
+
+# --- ingestion and current state -------------------------------------------------------
+
+
+def _side_path(main_path: str, suffix: str) -> str:
+    return main_path.rstrip("/") + suffix
+
+
+def ingest_daily_summary(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                         quarantine_path: str | None = None) -> DataFrame:
+    """Typed daily summary with a real date; failing rows go to a quarantine table with a reason."""
+    (summary,) = _read(spark, tables_dir, "daily_summary")
+    typed, bad = validate_daily_summary(summary)
+    target = _out(spark, "ingest_daily_summary", output_path)
+    write_table(bad, quarantine_path or _side_path(target, "_quarantine"))
+    return write_table(typed, target)
+
+
+def ingest_site_doses(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                      quarantine_path: str | None = None) -> DataFrame:
+    """Typed per-site feed with a real date; failing rows go to a quarantine table with a reason."""
+    (feed,) = _read(spark, tables_dir, "site_doses")
+    typed, bad = validate_site_doses(feed)
+    target = _out(spark, "ingest_site_doses", output_path)
+    write_table(bad, quarantine_path or _side_path(target, "_quarantine"))
+    return write_table(typed, target)
+
+
+def site_doses_current_state(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Latest version of every feed key (day, site, supplier, age band), stored as a table."""
+    (feed,) = _read(spark, tables_dir, "site_doses")
+    state = ingest.site_doses_current_state(feed)
+    return write_table(state, _out(spark, "site_doses_current_state", output_path))
+
+
+def daily_summary_current_state(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                                conflicts_path: str | None = None) -> DataFrame:
+    """One clean row per area and day; keys whose rows disagree are set aside with all their rows."""
+    (summary,) = _read(spark, tables_dir, "daily_summary")
+    clean, conflicts = ingest.daily_summary_current_state(summary)
+    target = _out(spark, "daily_summary_current_state", output_path)
+    write_table(conflicts, conflicts_path or _side_path(target, "_conflicts"))
+    return write_table(clean, target)
+
+
+# --- site register text --------------------------------------------------------------
+
+
+def drop_header_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register data lines: every header copy and every empty line removed."""
+    (lines,) = _read(spark, tables_dir, "site_register_lines")
+    return _drop_header_lines(lines)
+
+
+def scan_csv_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register data lines split at every comma, quotes ignored, into pieces 0 to 7."""
+    (lines,) = _read(spark, tables_dir, "site_register_lines")
+    return split_positional(_drop_header_lines(lines))
+
+
+def parse_site_register(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                        quarantine_path: str | None = None) -> DataFrame:
+    """Typed register rows parsed from the text with CSV quoting; malformed lines quarantined."""
+    (lines,) = _read(spark, tables_dir, "site_register_lines")
+    parsed, rejected = register.parse_site_register(lines)
+    target = _out(spark, "parse_site_register", output_path)
+    write_table(rejected, quarantine_path or _side_path(target, "_quarantine"))
+    return write_table(parsed, target)
+
+
+def daily_rate_per_centre_from_register_text(spark: SparkSession, tables_dir: str,
+                                             output_path: str | None = None) -> DataFrame:
+    """The coded daily-rate report, centres counted by position in the raw register text."""
+    summary, lines = _read(spark, tables_dir, "daily_summary", "site_register_lines")
+    result = register.daily_rate_per_centre_from_register_text(summary, lines)
+    return write_table(result, _out(spark, "daily_rate_per_centre_from_register_text", output_path))
+
+
+# --- population ----------------------------------------------------------------------
+
+
+def normalize_population(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                         quarantine_path: str | None = None) -> DataFrame:
+    """Population per official name, aliases resolved and repeats removed; bad rows quarantined."""
+    people, aliases, areas = _read(spark, tables_dir, "population", "area_aliases", "areas")
+    normalized, bad = _normalize_population(people, aliases, areas)
+    target = _out(spark, "normalize_population", output_path)
+    write_table(bad, quarantine_path or _side_path(target, "_quarantine"))
+    return write_table(normalized, target)
+
+
+def classify_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone of each population name by exact match against the area register."""
+    people, areas = _read(spark, tables_dir, "population", "areas")
+    return population.classify_zone(people, areas)
+
+
+def unmatched_population_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population names matching no official name, with the alias list's target."""
+    people, aliases, areas = _read(spark, tables_dir, "population", "area_aliases", "areas")
+    return population.unmatched_population_names(people, aliases, areas)
+
+
+# --- daily summary metrics --------------------------------------------------------------
+
+
+def monthly_doses_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and first doses per area name and month over the whole daily summary."""
+    return summary_metrics.monthly_doses_by_area(*_read(spark, tables_dir, "daily_summary"))
+
+
+def centres_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centres per area name: listings, distinct site codes and typed sites."""
+    return summary_metrics.centres_per_area(*_read(spark, tables_dir, "sites"))
+
+
+def first_doses_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First, second and booster doses per area name, with the days reported."""
+    return summary_metrics.first_doses_by_area(*_read(spark, tables_dir, "daily_summary"))
+
+
+def active_campaign_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign days (daily total above 0) and reported days per area and month."""
+    return summary_metrics.active_campaign_days(*_read(spark, tables_dir, "daily_summary"))
+
+
+def admin_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar parts of every distinct date text in the two dose tables."""
+    return summary_metrics.admin_date_parts(*_read(spark, tables_dir, "daily_summary", "site_doses"))
+
+
+def report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten rows of the daily-rate report in report order."""
+    return summary_metrics.report_preview(*_read(spark, tables_dir, "daily_summary", "sites"))
+
+
+def doses_in_window_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and doses each of the reports' date filters keeps, per area."""
+    return summary_metrics.doses_in_window_check(*_read(spark, tables_dir, "daily_summary"))
+
+
+def peak_day_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest day of each area over the whole campaign."""
+    return summary_metrics.peak_day_by_area(*_read(spark, tables_dir, "daily_summary"))
+
+
+def national_daily_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National daily doses by dose number, with the areas reporting."""
+    return summary_metrics.national_daily_doses(*_read(spark, tables_dir, "daily_summary"))
+
+
+def cumulative_first_doses_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of first doses per area, day by day."""
+    return summary_metrics.cumulative_first_doses_by_area(*_read(spark, tables_dir, "daily_summary"))
+
+
+def rolling_7day_doses_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day moving average of daily doses per area."""
+    return summary_metrics.rolling_7day_doses_by_area(*_read(spark, tables_dir, "daily_summary"))
+
+
+def week_over_week_change_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly doses per area against the week before."""
+    return summary_metrics.week_over_week_change_by_area(*_read(spark, tables_dir, "daily_summary"))
+
+
+def booster_uptake_by_area_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booster doses per area and month, their share and running total."""
+    return summary_metrics.booster_uptake_by_area_month(*_read(spark, tables_dir, "daily_summary"))
+
+
+def dose_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National share of each dose number in each month's doses."""
+    return summary_metrics.dose_mix_by_month(*_read(spark, tables_dir, "daily_summary"))
+
+
+def zone_area_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doses by zone, area and month with zone, month and grand subtotals."""
+    return summary_metrics.zone_area_month_rollup(*_read(spark, tables_dir, "daily_summary", "areas"))
+
+
+def missing_report_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days without a summary row inside each area's reporting span."""
+    return summary_metrics.missing_report_days(*_read(spark, tables_dir, "daily_summary"))
+
+
+def area_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly rank of each area by doses per registered centre."""
+    return summary_metrics.area_monthly_rank(*_read(spark, tables_dir, "daily_summary", "sites"))
+
+
+# --- coverage -------------------------------------------------------------------------
+
+_COVERAGE_TABLES = ("daily_summary", "population", "area_aliases", "areas")
+
+
+def coverage_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First, second and booster coverage per area with a global position."""
+    return coverage.coverage_by_area(*_read(spark, tables_dir, *_COVERAGE_TABLES))
+
+
+def coverage_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and second coverage per zone from the areas with known residents."""
+    return coverage.coverage_by_zone(*_read(spark, tables_dir, *_COVERAGE_TABLES))
+
+
+def coverage_trend_by_area_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage reached by the end of each month, per area."""
+    return coverage.coverage_trend_by_area_month(*_read(spark, tables_dir, *_COVERAGE_TABLES))
+
+
+def days_to_half_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First day each area's first doses reached half its residents."""
+    return coverage.days_to_half_coverage(*_read(spark, tables_dir, *_COVERAGE_TABLES))
