@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 
 from dosewise.operators.names import normalize_population as _normalize_population
 from dosewise.operators.validation import validate_daily_summary, validate_site_doses
-from dosewise.plans import coverage, ingest, population, register, report_text, reports, summary_metrics
+from dosewise.plans import (
+    coverage,
+    feed_metrics,
+    ingest,
+    population,
+    quality,
+    register,
+    report_text,
+    reports,
+    summary_metrics,
+)
 from dosewise.sources.register_text import drop_header_lines as _drop_header_lines
 from dosewise.sources.register_text import split_positional
 from dosewise.session import output_dir as _default_output
@@ -352,3 +362,119 @@ def coverage_trend_by_area_month(spark: SparkSession, tables_dir: str) -> DataFr
 def days_to_half_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First day each area's first doses reached half its residents."""
     return coverage.days_to_half_coverage(*_read(spark, tables_dir, *_COVERAGE_TABLES))
+
+
+# --- per-site feed metrics -------------------------------------------------------------
+
+
+def _feed_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (feed,) = _read(spark, tables_dir, "site_doses")
+    return ingest.site_doses_current_state(feed)
+
+
+def top_sites_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five sites with the most doses in each area."""
+    return feed_metrics.top_sites_per_area(_feed_state(spark, tables_dir))
+
+
+def site_mean_daily_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean doses per active day for every site, with its first and last active day."""
+    return feed_metrics.site_mean_daily_doses(_feed_state(spark, tables_dir))
+
+
+def age_band_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National monthly doses with one column per age band."""
+    return feed_metrics.age_band_month_pivot(_feed_state(spark, tables_dir))
+
+
+def monthly_doses_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doses per supplier and month."""
+    return feed_metrics.monthly_doses_by_supplier(_feed_state(spark, tables_dir))
+
+
+def supplier_share_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each supplier in each area's doses."""
+    return feed_metrics.supplier_share_by_area(_feed_state(spark, tables_dir))
+
+
+def doses_by_age_band_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doses per area, age band and month by sex and dose number."""
+    return feed_metrics.doses_by_age_band_month(_feed_state(spark, tables_dir))
+
+
+def female_share_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of doses given to women in each age band."""
+    return feed_metrics.female_share_by_age_band(_feed_state(spark, tables_dir))
+
+
+def second_dose_completion_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second doses against first doses per area, by age band and overall."""
+    return feed_metrics.second_dose_completion_by_area(_feed_state(spark, tables_dir))
+
+
+def approx_median_doses_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median doses per feed row by age band and month."""
+    return feed_metrics.approx_median_doses_by_age_band(_feed_state(spark, tables_dir))
+
+
+def active_sites_per_area_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites reporting and active per area and month, against the sites registered."""
+    (sites,) = _read(spark, tables_dir, "sites")
+    return feed_metrics.active_sites_per_area_month(_feed_state(spark, tables_dir), sites)
+
+
+def approx_distinct_sites_per_area_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based count of distinct reporting sites per area and month."""
+    return feed_metrics.approx_distinct_sites_per_area_month(*_read(spark, tables_dir, "site_doses"))
+
+
+def approx_daily_dose_percentiles_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of area-day doses per zone."""
+    return feed_metrics.approx_daily_dose_percentiles_by_zone(*_read(spark, tables_dir, "daily_summary", "areas"))
+
+
+# --- data quality ----------------------------------------------------------------------
+
+
+def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows in each published table."""
+    names = ("daily_summary", "site_doses", "sites", "population", "site_register_lines")
+    return quality.duplicate_rows_report(dict(zip(names, _read(spark, tables_dir, *names))))
+
+
+def dose_balance_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose dose columns do not add up, in both dose tables."""
+    return quality.dose_balance_violations(*_read(spark, tables_dir, "daily_summary", "site_doses"))
+
+
+def area_name_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area codes with several names, or missing from the area register."""
+    return quality.area_name_consistency(*_read(spark, tables_dir, "areas", "sites", "daily_summary", "site_doses"))
+
+
+def site_register_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites reporting without registration, and registered sites that never report."""
+    return quality.site_register_gaps(*_read(spark, tables_dir, "site_doses", "sites"))
+
+
+def site_type_mix_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and share of registered sites of each type per area."""
+    return quality.site_type_mix_by_area(*_read(spark, tables_dir, "sites"))
+
+
+def late_reports_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay from administration to report per area."""
+    return quality.late_reports_by_area(*_read(spark, tables_dir, "site_doses"))
+
+
+def restated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed keys reported in more than one version."""
+    (feed,) = _read(spark, tables_dir, "site_doses")
+    typed, _ = validate_site_doses(feed)
+    return quality.restated_keys(typed)
+
+
+def reconcile_summary_with_site_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area-days where the daily summary and the feed's current state disagree."""
+    (summary,) = _read(spark, tables_dir, "daily_summary")
+    return quality.reconcile_summary_with_site_feed(summary, _feed_state(spark, tables_dir))
