@@ -19,6 +19,7 @@ from dosewise.operators.validation import validate_daily_summary, validate_site_
 from dosewise.plans import (
     coverage,
     feed_metrics,
+    feed_table,
     ingest,
     population,
     quality,
@@ -478,3 +479,18 @@ def reconcile_summary_with_site_feed(spark: SparkSession, tables_dir: str) -> Da
     """Area-days where the daily summary and the feed's current state disagree."""
     (summary,) = _read(spark, tables_dir, "daily_summary")
     return quality.reconcile_summary_with_site_feed(summary, _feed_state(spark, tables_dir))
+
+
+# --- stored current-state table ----------------------------------------------------
+
+
+def export_current_state_by_month(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the feed's current state with one folder per administration month."""
+    (feed,) = _read(spark, tables_dir, "site_doses")
+    state = ingest.site_doses_current_state(feed)
+    return feed_table.export(state, _out(spark, "export_current_state_by_month", output_path))
+
+
+def merge_site_doses_increment(spark: SparkSession, table_path: str, increment_feed: DataFrame) -> DataFrame:
+    """Upsert raw feed rows of a later release into a stored current-state table."""
+    return feed_table.merge_increment(spark, table_path, increment_feed)
