@@ -47,29 +47,39 @@ def read_state(spark: SparkSession, path: str) -> DataFrame:
     return read_by_month(spark, path, STATE_SCHEMA).select(*FEED_STATE_COLUMNS)
 
 
-def pending_changes(stored: DataFrame, increment_feed: DataFrame) -> DataFrame:
+PREVIOUS_PREFIX = "prev_"
+
+
+def pending_changes(stored: DataFrame, typed_increment: DataFrame) -> DataFrame:
     """Increment keys whose latest version is newer than the stored row, or that are new.
 
-    ``versions`` of an updated key adds the increment's distinct versions
-    to the stored count.
+    Takes validated rows. ``versions`` of an updated key adds the
+    increment's distinct versions to the stored count. The stored row's
+    values come along as ``prev_*`` columns (null for a new key), so callers
+    can turn a change into deltas of running totals.
     """
-    typed, _ = validate_site_doses(increment_feed)
-    incoming = latest_versions(typed)
+    incoming = latest_versions(typed_increment)
     current = stored.select(
-        *FEED_KEY, F.col("reported_at").alias("_stored_at"), F.col("versions").alias("_stored_versions")
+        *FEED_KEY, *[F.col(c).alias(PREVIOUS_PREFIX + c) for c in FEED_STATE_COLUMNS if c not in FEED_KEY]
     )
     joined = incoming.join(current, list(FEED_KEY), "left")
-    newer = F.col("_stored_at").isNull() | (F.col("reported_at") > F.col("_stored_at"))
-    versions = (F.col("versions") + F.coalesce(F.col("_stored_versions"), F.lit(0))).cast("int")
-    return joined.where(newer).withColumn("versions", versions).select(*FEED_STATE_COLUMNS)
+    stored_at = F.col(PREVIOUS_PREFIX + "reported_at")
+    newer = stored_at.isNull() | (F.col("reported_at") > stored_at)
+    versions = (F.col("versions") + F.coalesce(F.col(PREVIOUS_PREFIX + "versions"), F.lit(0))).cast("int")
+    return joined.where(newer).withColumn("versions", versions)
+
+
+def apply_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
+    """Rewrite the month folders holding changed keys with the new versions in place."""
+    replace_months(spark, path, STATE_SCHEMA, changes.select(*FEED_STATE_COLUMNS), list(FEED_KEY), "admin_day")
 
 
 def merge_increment(spark: SparkSession, path: str, increment_feed: DataFrame) -> DataFrame:
     """Upsert an increment of raw feed rows into the stored current state; return the table."""
-    stored = read_state(spark, path)
-    changes = pending_changes(stored, increment_feed).checkpoint()
+    typed, _ = validate_site_doses(increment_feed)
+    changes = pending_changes(read_state(spark, path), typed).checkpoint()
     if not changes.isEmpty():
-        replace_months(spark, path, STATE_SCHEMA, changes, list(FEED_KEY), "admin_day")
+        apply_changes(spark, path, changes)
     return read_state(spark, path)
 
 

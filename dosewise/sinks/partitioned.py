@@ -30,12 +30,38 @@ def write_by_month(df: DataFrame, path: str, day_col: str, cluster_cols: list[st
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_by_month(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a month-partitioned table back with its declared schema plus the month column."""
+    """Read a month-partitioned table back with its declared schema plus the month column.
+
+    A table not written yet reads as empty.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField(MONTH_COL, T.DateType(), True)])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 
 
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch's rows in their own ``batch_id`` folder, replacing a replayed batch.
+
+    Writing the same batch again replaces its folder, so a replayed batch is
+    never counted twice.
+    """
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
 def month_summary(table: DataFrame) -> DataFrame:
     """Rows and doses stored in each month folder."""
     return table.groupBy(MONTH_COL).agg(
