@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dosewise.functions import admin_day, month_name, month_start, ratio
-from dosewise.plans.reports import DOCUMENTED_COVERAGE_START, REPORT_END, daily_rate_per_centre
+from dosewise.plans.reports import (
+    DAILY_RATE_PER_CENTRE_SQL,
+    DOCUMENTED_COVERAGE_START,
+    REPORT_END,
+    daily_rate_per_centre,
+)
 
 def with_day(daily_summary: DataFrame, *cols: str, distinct: bool = False) -> DataFrame:
     """Selected columns with the parsed ``day``; ``distinct`` counts exact repeats once."""
@@ -405,3 +410,10 @@ SELECT month_start, area_code, t::DOUBLE / c AS doses_per_centre,
        (rank() OVER (PARTITION BY month_start ORDER BY t::DOUBLE / c DESC))::INTEGER AS rank
 FROM t JOIN c USING (area_code)
 """
+
+REPORT_PREVIEW_SQL = f"""
+WITH r AS ({DAILY_RATE_PER_CENTRE_SQL})
+SELECT (row_number() OVER (ORDER BY area_name, month_start))::INTEGER AS position, month_start, month_name, area_name,
+       daily_rate
+FROM r ORDER BY area_name, month_start LIMIT 10
+"""
