@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dosewise.functions.arith import floor_div
 
-DATE_PATTERN = "yyyy-MM-dd"
+DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -27,11 +27,14 @@ def admin_day(text: Column | str, strict: bool = True) -> Column:
     whatever the session's ANSI setting; otherwise it yields null.
     """
     text = _col(text)
-    parsed = F.try_to_date(F.substring(text, 1, 10), DATE_PATTERN)
+    prefix = F.substring(text, 1, 10)
+    # The shape check keeps the parse as strict as the yyyy-MM-dd pattern; the cast
+    # rejects impossible days such as 2021-02-30.
+    parsed = F.when(prefix.rlike(DATE_SHAPE), prefix.try_cast("date"))
     if not strict:
         return parsed
     message = F.concat(F.lit("invalid admin_date: "), F.coalesce(text, F.lit("<null>")))
-    return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+    return F.coalesce(parsed, F.raise_error(message))
 
 
 def month_start(day: Column | str) -> Column:
