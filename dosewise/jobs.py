@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from dosewise.operators.names import normalize_population as _normalize_population
 from dosewise.operators.validation import validate_daily_summary, validate_site_doses
 from dosewise.plans import (
+    clustering,
     coverage,
     feed_metrics,
     feed_table,
+    forecasting,
     ingest,
     population,
     quality,
@@ -494,3 +496,21 @@ def export_current_state_by_month(spark: SparkSession, tables_dir: str, output_p
 def merge_site_doses_increment(spark: SparkSession, table_path: str, increment_feed: DataFrame) -> DataFrame:
     """Upsert raw feed rows of a later release into a stored current-state table."""
     return feed_table.merge_increment(spark, table_path, increment_feed)
+
+
+# --- series models ---------------------------------------------------------------------
+
+
+def dose_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area-days far from what the area's previous four weeks predict."""
+    return forecasting.dose_anomaly_days(*_read(spark, tables_dir, "daily_summary"))
+
+
+def forecast_area_daily_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily dose forecast per area for the four weeks after its last report."""
+    return forecasting.forecast_area_daily_doses(*_read(spark, tables_dir, "daily_summary"))
+
+
+def cluster_area_uptake_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of areas with alike cumulative first-dose coverage curves (k-means)."""
+    return clustering.cluster_area_uptake_curves(*_read(spark, tables_dir, *_COVERAGE_TABLES))
