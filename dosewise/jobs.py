@@ -342,6 +342,11 @@ def area_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary_metrics.area_monthly_rank(*_read(spark, tables_dir, "daily_summary", "sites"))
 
 
+def weekday_profile_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doses per area and weekday, with the weekday's share of the area's doses."""
+    return summary_metrics.weekday_profile_by_area(*_read(spark, tables_dir, "daily_summary"))
+
+
 # --- coverage -------------------------------------------------------------------------
 
 _COVERAGE_TABLES = ("daily_summary", "population", "area_aliases", "areas")
@@ -362,6 +367,11 @@ def coverage_trend_by_area_month(spark: SparkSession, tables_dir: str) -> DataFr
     return coverage.coverage_trend_by_area_month(*_read(spark, tables_dir, *_COVERAGE_TABLES))
 
 
+def doses_per_100k_by_area_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly doses per 100,000 residents for areas with known population."""
+    return summary_metrics.doses_per_100k_by_area_month(*_read(spark, tables_dir, *_COVERAGE_TABLES))
+
+
 def days_to_half_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First day each area's first doses reached half its residents."""
     return coverage.days_to_half_coverage(*_read(spark, tables_dir, *_COVERAGE_TABLES))

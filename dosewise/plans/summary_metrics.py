@@ -417,3 +417,72 @@ SELECT (row_number() OVER (ORDER BY area_name, month_start))::INTEGER AS positio
        daily_rate
 FROM r ORDER BY area_name, month_start LIMIT 10
 """
+
+
+def doses_per_100k_by_area_month(daily_summary: DataFrame, population: DataFrame, aliases: DataFrame,
+                                 areas: DataFrame) -> DataFrame:
+    """Monthly doses per 100,000 residents, for areas whose population is known.
+
+    Doses count exact repeats once; residents come from the normalised
+    population (resolved names only). Rounded half away from zero to two
+    decimals.
+    """
+    from dosewise.functions import round_ratio_half_up
+    from dosewise.operators.names import normalize_population
+
+    normalized, _ = normalize_population(population, aliases, areas)
+    residents = normalized.where("resolved").select("area_name", "residents")
+    rows = with_day(daily_summary, "area_name", "total_doses", distinct=True)
+    monthly = rows.groupBy("area_name", month_start("day").alias("month_start")).agg(
+        F.sum("total_doses").alias("total_doses")
+    )
+    joined = monthly.join(residents, "area_name", "inner")
+    return joined.select(
+        "area_name", "month_start", "total_doses", "residents",
+        round_ratio_half_up(F.col("total_doses") * F.lit(100000), F.col("residents"), 2).alias("doses_per_100k"),
+    )
+
+
+def weekday_profile_by_area(daily_summary: DataFrame) -> DataFrame:
+    """Doses per area and weekday (1 = Monday .. 7 = Sunday) and the weekday's share of the area's doses."""
+    daily = area_day_totals(daily_summary, "total_doses")
+    weekday = ((F.dayofweek("day") + 5) % 7 + 1).alias("weekday")
+    per = daily.groupBy("area_code", weekday).agg(
+        F.sum("total_doses").alias("doses"), F.count(F.lit(1)).alias("reported_days"),
+        F.first(F.date_format("day", "EEEE")).alias("weekday_name"),
+    )
+    area_total = F.sum("doses").over(Window.partitionBy("area_code"))
+    return per.select(
+        "area_code", F.col("weekday").cast("int"), "weekday_name", "doses", "reported_days",
+        ratio(F.col("doses"), area_total).alias("share"),
+    )
+
+
+DOSES_PER_100K_BY_AREA_MONTH_SQL = f"""
+WITH pop_distinct AS (SELECT DISTINCT * FROM population WHERE residents > 0),
+pop AS (
+  SELECT coalesce(a.area_name, p.area_name) AS area_name, sum(p.residents)::BIGINT AS residents
+  FROM pop_distinct p LEFT JOIN area_aliases a ON p.area_name = a.alias GROUP BY 1
+),
+m AS (
+  SELECT area_name, date_trunc('month', {_D})::DATE AS month_start, sum(total_doses)::BIGINT AS total_doses
+  FROM {_DS} GROUP BY 1, 2
+)
+SELECT m.area_name, m.month_start, m.total_doses, p.residents,
+       ((200000 * 100 * m.total_doses + p.residents) // (2 * p.residents))::DOUBLE / 100 AS doses_per_100k
+FROM m JOIN pop p USING (area_name)
+WHERE p.area_name IN (SELECT area_name FROM areas)
+"""
+
+WEEKDAY_PROFILE_BY_AREA_SQL = f"""
+WITH {_AREA_DAY},
+w AS (
+  SELECT area_code, isodow(day)::INTEGER AS weekday, strftime(day, '%A') AS weekday_name,
+         sum(total_doses)::BIGINT AS doses, count(*)::BIGINT AS reported_days
+  FROM area_day GROUP BY 1, 2, 3
+)
+SELECT area_code, weekday, weekday_name, doses, reported_days,
+       CASE WHEN sum(doses) OVER (PARTITION BY area_code) <> 0
+            THEN doses::DOUBLE / sum(doses) OVER (PARTITION BY area_code) END AS share
+FROM w
+"""

@@ -51,6 +51,8 @@ CASES = {
     "zone_area_month_rollup": (jobs.zone_area_month_rollup, sm.ZONE_AREA_MONTH_ROLLUP_SQL),
     "missing_report_days": (jobs.missing_report_days, sm.MISSING_REPORT_DAYS_SQL),
     "area_monthly_rank": (jobs.area_monthly_rank, sm.AREA_MONTHLY_RANK_SQL),
+    "doses_per_100k_by_area_month": (jobs.doses_per_100k_by_area_month, sm.DOSES_PER_100K_BY_AREA_MONTH_SQL),
+    "weekday_profile_by_area": (jobs.weekday_profile_by_area, sm.WEEKDAY_PROFILE_BY_AREA_SQL),
     "coverage_by_area": (jobs.coverage_by_area, coverage.COVERAGE_BY_AREA_SQL),
     "coverage_by_zone": (jobs.coverage_by_zone, coverage.COVERAGE_BY_ZONE_SQL),
     "coverage_trend_by_area_month": (jobs.coverage_trend_by_area_month, coverage.COVERAGE_TREND_BY_AREA_MONTH_SQL),
