@@ -15,7 +15,15 @@ from pyspark.sql import types as T
 
 from dosewise.operators.current_state import FEED_KEY, FEED_STATE_COLUMNS, latest_versions
 from dosewise.operators.validation import validate_site_doses
-from dosewise.sinks.partitioned import MONTH_COL, month_summary, read_by_month, replace_months, write_by_month
+from dosewise.sinks.partitioned import (
+    MONTH_COL,
+    month_summary,
+    months_of,
+    read_by_month,
+    read_months,
+    replace_months,
+    write_by_month,
+)
 
 STATE_SCHEMA = T.StructType(
     [
@@ -43,8 +51,15 @@ def export(state: DataFrame, path: str) -> DataFrame:
     return month_summary(stored.join(written, MONTH_COL, "left_semi")).select(MONTH_COL, "feed_rows", "doses")
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
-    return read_by_month(spark, path, STATE_SCHEMA).select(*FEED_STATE_COLUMNS)
+def read_state(spark: SparkSession, path: str, months: list | None = None) -> DataFrame:
+    """The stored current state, or only its folders for ``months``."""
+    table = read_by_month(spark, path, STATE_SCHEMA) if months is None else read_months(spark, path, STATE_SCHEMA, months)
+    return table.select(*FEED_STATE_COLUMNS)
+
+
+def stored_for(spark: SparkSession, path: str, typed_rows: DataFrame) -> DataFrame:
+    """The stored rows that incoming rows can replace: only the months those rows fall in."""
+    return read_state(spark, path, months_of(typed_rows, "admin_day"))
 
 
 PREVIOUS_PREFIX = "prev_"
@@ -77,7 +92,8 @@ def apply_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
 def merge_increment(spark: SparkSession, path: str, increment_feed: DataFrame) -> DataFrame:
     """Upsert an increment of raw feed rows into the stored current state; return the table."""
     typed, _ = validate_site_doses(increment_feed)
-    changes = pending_changes(read_state(spark, path), typed).checkpoint()
+    typed = typed.checkpoint()
+    changes = pending_changes(stored_for(spark, path, typed), typed).checkpoint()
     if not changes.isEmpty():
         apply_changes(spark, path, changes)
     return read_state(spark, path)

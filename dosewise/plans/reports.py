@@ -172,7 +172,9 @@ def top_coverage_by_zone_documented(
     day = admin_day("admin_date")
     rows = daily_summary.select(day.alias("day"), "area_name", "first_doses")
     rows = rows.where(_in_window(F.col("day"), start, end))
-    first = resolve_names(rows, aliases).groupBy("area_name").agg(F.sum("first_doses").alias("first"))
+    # Sum per published name first, so the alias join sees one row per name, not dose rows.
+    per_name = rows.groupBy("area_name").agg(F.sum("first_doses").alias("first"))
+    first = resolve_names(per_name, aliases).groupBy("area_name").agg(F.sum("first").alias("first"))
     people = resolve_names(population.dropDuplicates(), aliases).groupBy("area_name").agg(
         F.sum("residents").alias("residents")
     )

@@ -70,6 +70,16 @@ def month_summary(table: DataFrame) -> DataFrame:
     )
 
 
+def months_of(df: DataFrame, day_col: str) -> list:
+    """Distinct calendar months of ``day_col``; at most one value per month of the campaign."""
+    return [r[0] for r in df.select(month_start(day_col).alias("m")).distinct().collect()]
+
+
+def read_months(spark: SparkSession, path: str, schema: T.StructType, months: list) -> DataFrame:
+    """Only the given month folders of a month-partitioned table (partition pruning)."""
+    return read_by_month(spark, path, schema).where(F.col(MONTH_COL).isin(months))
+
+
 def replace_months(
     spark: SparkSession,
     path: str,
@@ -85,10 +95,8 @@ def replace_months(
     the files it replaces.
     """
     checkpoint_dir(spark)
-    stored = read_by_month(spark, path, schema)
     changed = changed.withColumn(MONTH_COL, month_start(day_col))
-    months = changed.select(MONTH_COL).distinct()
-    touched = stored.join(months, MONTH_COL, "left_semi")
+    touched = read_months(spark, path, schema, months_of(changed, day_col))
     kept = touched.join(changed.select(*key), key, "left_anti")
     content = kept.unionByName(changed.select(*kept.columns)).checkpoint()
     write_by_month(content.drop(MONTH_COL), path, day_col, key)
