@@ -59,3 +59,73 @@ def top_coverage_lines(report: DataFrame) -> DataFrame:
     )
     order = [F.col("_zone_rank"), F.col("zone"), F.col("rank")]
     return number_rows(lines, order).select("line_no", "line")
+
+
+def _quote_sql(col: str) -> str:
+    """DuckDB expression quoting ``col`` like :func:`dosewise.functions.quote_text`."""
+    q = f"(CASE WHEN contains({col}, '''') AND NOT contains({col}, '\"') THEN '\"' ELSE '''' END)"
+    body = (
+        f"coalesce(list_aggregate(list_transform(string_split({col}, ''), lambda c: "
+        f"CASE WHEN c = '\\' THEN '\\\\' "
+        f"WHEN c = '''' AND {q} = '''' THEN '\\''' "
+        f"WHEN ord(c) BETWEEN 32 AND 126 THEN c "
+        f"ELSE lower(encode(c)::VARCHAR) END), 'string_agg', ''), '')"
+    )
+    return f"(CASE WHEN {col} IS NULL THEN 'None' WHEN {col} = '' THEN {q} || {q} ELSE {q} || {body} || {q} END)"
+
+
+def _whole_sql(col: str) -> str:
+    return f"(CAST(CAST({col} AS BIGINT) AS VARCHAR) || '.0')"
+
+
+def _daily_rate_lines_sql() -> str:
+    from dosewise.plans.reports import DAILY_RATE_PER_CENTRE_SQL
+
+    return f"""
+WITH r AS ({DAILY_RATE_PER_CENTRE_SQL})
+SELECT (row_number() OVER (ORDER BY area_name, month_start))::INTEGER AS line_no,
+       '(' || {_quote_sql('month_name')} || ', ' || {_quote_sql('area_name')} || ', ' || {_whole_sql('daily_rate')} || ')'
+       AS line
+FROM r
+"""
+
+
+def _demographic_lines_sql() -> str:
+    from dosewise.plans.reports import DEMOGRAPHIC_MONTHLY_STATS_SQL
+
+    return f"""
+WITH r AS ({DEMOGRAPHIC_MONTHLY_STATS_SQL})
+SELECT (row_number() OVER (ORDER BY area_name, month_start, age_band))::INTEGER AS line_no,
+       '(' || {_quote_sql('month_name')} || ', ' || {_quote_sql('age_band')} || ', ' || {_quote_sql('area_name')}
+       || ', ' || CAST(min_doses AS VARCHAR) || ', ' || CAST(max_doses AS VARCHAR) || ', ' || {_whole_sql('mean_doses')}
+       || ')' AS line
+FROM r
+"""
+
+
+def _top_coverage_lines_sql() -> str:
+    from dosewise.plans.reports import TOP_COVERAGE_BY_ZONE_SQL
+
+    zone_rank = "CASE WHEN zone IS NULL THEN 4 WHEN zone = 'Nord' THEN 0 WHEN zone = 'Centro' THEN 1 " \
+                "WHEN zone = 'Sud' THEN 2 ELSE 3 END"
+    return f"""
+WITH r AS ({TOP_COVERAGE_BY_ZONE_SQL})
+SELECT (row_number() OVER (ORDER BY {zone_rank}, zone, rank))::INTEGER AS line_no,
+       '(' || {_quote_sql('zone')} || ', ' || {_quote_sql('area_name')} || ', ' || {_quote_sql('coverage_label')} || ')'
+       AS line
+FROM r
+"""
+
+
+DAILY_RATE_REPORT_TEXT_SQL = _daily_rate_lines_sql()
+DEMOGRAPHIC_REPORT_TEXT_SQL = _demographic_lines_sql()
+TOP_COVERAGE_REPORT_TEXT_SQL = _top_coverage_lines_sql()
+
+RUN_PUBLISHED_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, count(*)::BIGINT AS lines, arg_min(line, line_no) AS first_line FROM ({sql})"
+    for name, sql in (
+        ("daily_rate", DAILY_RATE_REPORT_TEXT_SQL),
+        ("demographic", DEMOGRAPHIC_REPORT_TEXT_SQL),
+        ("top_coverage", TOP_COVERAGE_REPORT_TEXT_SQL),
+    )
+)

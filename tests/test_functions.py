@@ -88,3 +88,20 @@ def test_quote_text_like_the_published_reports(spark, text, want):
                                         (12345678.9, "12345678.9%")])
 def test_decimal_label(spark, value, want):
     assert _one(spark, decimal_label(F.lit(value), "%")) == want
+
+
+def test_reference_sql_quotes_like_spark(spark):
+    import duckdb
+
+    from dosewise.plans.report_text import _quote_sql
+
+    # Made-up names covering both quotes, backslashes, control and non-ASCII characters.
+    texts = ["Abruzzo", "Valle d'Aosta / Vallée d'Aoste", 'say "hi"', "it's \"both\"", "back\\slash", "tab\there",
+             "Lünàrà", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(quote_text("s")).collect()]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (i INTEGER, s VARCHAR)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", list(enumerate(texts)))
+    want = [r[0] for r in con.execute(f"SELECT {_quote_sql('s')} FROM t ORDER BY i").fetchall()]
+    assert got == want

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from dosewise import jobs
-from dosewise.plans import coverage, feed_metrics, feed_table, ingest, population, quality, register, reports
+from dosewise.plans import coverage, feed_metrics, feed_table, ingest, population, quality, register, report_text, reports
 from dosewise.plans import summary_metrics as sm
 from tests.oracle import assert_matches_sql
 
@@ -23,6 +23,10 @@ CASES = {
         jobs.demographic_monthly_stats_documented, reports.DEMOGRAPHIC_MONTHLY_STATS_DOCUMENTED_SQL),
     "top_coverage_by_zone": (jobs.top_coverage_by_zone, reports.TOP_COVERAGE_BY_ZONE_SQL),
     "top_coverage_by_zone_documented": (jobs.top_coverage_by_zone_documented, reports.TOP_COVERAGE_BY_ZONE_DOCUMENTED_SQL),
+    "daily_rate_report_text": (jobs.daily_rate_report_text, report_text.DAILY_RATE_REPORT_TEXT_SQL),
+    "demographic_report_text": (jobs.demographic_report_text, report_text.DEMOGRAPHIC_REPORT_TEXT_SQL),
+    "top_coverage_report_text": (jobs.top_coverage_report_text, report_text.TOP_COVERAGE_REPORT_TEXT_SQL),
+    "run_published_reports": (jobs.run_published_reports, report_text.RUN_PUBLISHED_REPORTS_SQL),
     "ingest_daily_summary": (jobs.ingest_daily_summary, ingest.INGEST_DAILY_SUMMARY_SQL),
     "ingest_site_doses": (jobs.ingest_site_doses, ingest.INGEST_SITE_DOSES_SQL),
     "site_doses_current_state": (jobs.site_doses_current_state, ingest.SITE_DOSES_CURRENT_STATE_SQL),
