@@ -2,42 +2,70 @@
 
 The published files are comma-separated UTF-8 with a header line. Readers
 take a declared schema (no inference), drop every repeated copy of the
-header, and can split at every comma regardless of quotes, as the original
-line-splitting jobs did.
+header, and can split at every comma regardless of quotes, as line-splitting
+readers of these files do. A value that does not convert to its declared
+type fails the job, and so does a missing value in a required column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dosewise import schemas
+
+
+def _checked_cast(text: Column, name: str, dtype: T.DataType, required: bool) -> Column:
+    if isinstance(dtype, T.StringType):
+        value = text
+        bad = F.lit(False)
+    else:
+        value = text.try_cast(dtype)
+        bad = text.isNotNull() & value.isNull()
+    missing = text.isNull() if required else F.lit(False)
+    message = F.concat(F.lit(f"bad value in column {name}: "), F.coalesce(text, F.lit("<missing>")))
+    return F.when(bad | missing, F.raise_error(message)).otherwise(value).alias(name)
+
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     quote_aware: bool = True,
+    required: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Read a headed CSV file with a declared schema.
+    """Read a headed CSV file (or folder) with a declared schema.
 
-    All fields are first read as text and cast afterwards, so a column that
-    does not parse fails the job under ANSI casts instead of turning null.
-    Every line equal to the header is dropped, wherever it stands, and blank
-    lines are skipped. ``quote_aware=False`` splits at every comma, quotes
-    being ordinary characters.
+    Fields are read as text and converted afterwards. Every line equal to
+    the header is dropped, wherever it stands, and blank lines are skipped.
+    ``quote_aware=False`` splits at every comma, quotes being ordinary
+    characters.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     reader = spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE")
-    reader = reader.option("quote", '"' if quote_aware else "\u0000").option("escape", '"')
+    if quote_aware:
+        reader = reader.option("quote", '"').option("escape", '"')
+    else:
+        reader = reader.option("quote", "\u0000")
     raw = reader.csv(path)
-    names = [f.name for f in schema.fields]
     # A repeated header reads as a row whose fields equal the column names.
-    header_copy = F.lit(True)
-    for name in names:
-        header_copy = header_copy & (F.col(name) == F.lit(name))
+    header_copy = reduce(lambda a, b: a & b, [F.col(n) == F.lit(n) for n in raw.columns])
     raw = raw.where(~F.coalesce(header_copy, F.lit(False)))
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[_checked_cast(F.col(f.name), f.name, f.dataType, f.name in required) for f in schema.fields])
+
+
+def read_published_table(spark: SparkSession, path: str, name: str, quote_aware: bool = True) -> DataFrame:
+    """A campaign table from its CSV form, with the table's declared schema and required columns."""
+    required = {
+        "daily_summary": ("admin_date", "area_code", "total_doses", "male_doses", "female_doses",
+                          "first_doses", "second_doses"),
+        "site_doses": ("admin_date", "male_doses", "female_doses", "first_doses", "second_doses"),
+        "population": ("area_name", "residents"),
+    }.get(name, ())
+    return read_csv(spark, path, schemas.TABLES[name], quote_aware, required)
 
 
 def read_positional_csv(
@@ -48,13 +76,14 @@ def read_positional_csv(
     """Pick fields by zero-based position from a headed, comma-split text file.
 
     Lines are split at every comma, ignoring quotes, as positional readers
-    do; every line equal to the first line and every empty line is dropped.
+    do; every line equal to the header line and every empty line drop. The
+    header is the first line of the file.
     """
-    lines = spark.read.text(path).withColumn("line_no", F.monotonically_increasing_id())
-    header = lines.orderBy("line_no").limit(1).select(F.col("value").alias("_header"))
+    lines = spark.read.text(path)
+    header = spark.read.text(path).limit(1).select(F.col("value").alias("_header"))
     data = lines.join(F.broadcast(header), F.col("value") == F.col("_header"), "left_anti")
     data = data.where(F.col("value") != "")
     pieces = F.split(F.col("value"), ",", -1)
     return data.select(
-        *[pieces.getItem(pos).cast(dtype).alias(name) for name, (pos, dtype) in positions.items()]
+        *[_checked_cast(F.get(pieces, pos), name, dtype, True) for name, (pos, dtype) in positions.items()]
     )
