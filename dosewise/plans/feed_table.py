@@ -44,11 +44,14 @@ _CLUSTER = ["site_code", "admin_day"]
 
 
 def export(state: DataFrame, path: str) -> DataFrame:
-    """Write the current state by month; return rows and doses per month folder written."""
+    """Write the current state by month; return rows and doses per month folder of the table.
+
+    The summary is read from the stored table, so the state is not computed
+    a second time.
+    """
     write_by_month(state.select(*FEED_STATE_COLUMNS), path, "admin_day", _CLUSTER)
     stored = read_by_month(state.sparkSession, path, STATE_SCHEMA)
-    written = state.select(F.trunc("admin_day", "month").alias(MONTH_COL)).distinct()
-    return month_summary(stored.join(written, MONTH_COL, "left_semi")).select(MONTH_COL, "feed_rows", "doses")
+    return month_summary(stored).select(MONTH_COL, "feed_rows", "doses")
 
 
 def read_state(spark: SparkSession, path: str, months: list | None = None) -> DataFrame:

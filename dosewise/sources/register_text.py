@@ -8,7 +8,7 @@ double-quoted fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.schemas import REGISTER_TEXT_COLUMNS
@@ -17,6 +17,18 @@ from dosewise.schemas import REGISTER_TEXT_COLUMNS
 _CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text file as ``(line_no, line)`` rows, ``line_no`` unique and increasing in file order.
+
+    Numbers come from ``monotonically_increasing_id``: splits are read in
+    file order and numbered within each split, so no task sees the whole
+    file and the numbers are ordered though not consecutive.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    )
+
+
 def drop_header_lines(lines: DataFrame) -> DataFrame:
     """Data lines only: every copy of the first line and every empty line drop.
 

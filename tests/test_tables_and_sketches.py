@@ -104,3 +104,34 @@ def test_plans_stay_in_the_jvm_and_limit_groups_early(spark, tables):
     assert "EvalPython" not in plan
     optimized = reports.top_coverage_by_zone(summary, population, areas)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in optimized
+
+
+def test_scans_read_only_the_needed_columns(spark, tables):
+    from dosewise.plans import reports
+
+    df = reports.daily_rate_per_centre(read_table(spark, tables, "daily_summary"), read_table(spark, tables, "sites"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<admin_date:string,total_doses:bigint,area_name:string>" in plan
+    assert "ReadSchema: struct<area_name:string>" in plan
+
+
+def test_text_lines_keep_file_order(spark):
+    from dosewise.sources.register_text import drop_header_lines, read_text_lines
+
+    path = os.path.join(tempfile.mkdtemp(prefix="dosewise-lines-"), "register.txt")
+    header = "area_code,site_name,site_type,nuts1_code,nuts2_code,istat_code,area_name,site_code"
+    body = [header] + [f"A{i},s,T,N,N1,{i},Lazio,X{i}" for i in range(500)] + ["", header, "B,t,,N,N1,1,Molise,Y"]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(body) + "\n")
+    lines = read_text_lines(spark, path)
+    kept = [r["line"] for r in drop_header_lines(lines).orderBy("line_no").collect()]
+    assert kept == body[1:501] + ["B,t,,N,N1,1,Molise,Y"]
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_tables, capsys):
+    from dosewise.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "daily_rate_per_centre:" in capsys.readouterr().out
+    assert main(["run", "peak_day_by_area", "--tables", small_tables]) == 0
+    assert "peak_day_by_area:" in capsys.readouterr().out
