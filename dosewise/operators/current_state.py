@@ -1,8 +1,10 @@
 """Current state of versioned tables: one row per key, the latest version wins.
 
-Both builders shuffle once, on the key: rows are hash-partitioned by the key,
-exact repeats collapse inside each partition, and the per-key aggregate runs
-on the same partitioning without a second exchange.
+Both builders aggregate twice, each time with a map-side partial step:
+exact repeats collapse first (so a row copied into a third of the table
+reaches the shuffle once per task), then the per-key aggregate keeps the
+latest version and counts the distinct ones (so a key with very many
+versions is also reduced before it moves).
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def latest_versions(typed_feed: DataFrame) -> DataFrame:
     """
     others = [c for c in FEED_STATE_COLUMNS if c not in FEED_KEY and c not in ("versions", "reported_at")]
     rows = typed_feed.select(*FEED_KEY, "reported_at", *others)
-    distinct_rows = rows.repartition(*FEED_KEY).dropDuplicates()
+    distinct_rows = rows.dropDuplicates()
     state = distinct_rows.groupBy(*FEED_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("versions"),
         F.max(F.struct("reported_at", *others)).alias("_latest"),
@@ -50,7 +52,7 @@ def summary_current_state(typed_summary: DataFrame) -> tuple[DataFrame, DataFram
     rows go to ``conflicts`` and the key is not returned.
     """
     cols = typed_summary.columns
-    distinct_rows = typed_summary.repartition(*SUMMARY_KEY).dropDuplicates()
+    distinct_rows = typed_summary.dropDuplicates()
     others = [c for c in cols if c not in SUMMARY_KEY]
     per_key = distinct_rows.groupBy(*SUMMARY_KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.max(F.struct(*others)).alias("_row")

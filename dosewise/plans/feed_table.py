@@ -40,7 +40,8 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-_CLUSTER = ["site_code", "admin_day"]
+# Range-partition on the whole key, so even a month and site holding a third of the rows splits.
+_CLUSTER = ["site_code", "admin_day", "supplier", "age_band"]
 
 
 def export(state: DataFrame, path: str) -> DataFrame:

@@ -121,7 +121,7 @@ def late_reports_by_area(site_doses: DataFrame) -> DataFrame:
 def restated_keys(typed_feed: DataFrame) -> DataFrame:
     """Keys with two or more distinct versions, with first and last reports."""
     cols = [c for c in typed_feed.columns]
-    distinct_rows = typed_feed.select(*cols).repartition(*FEED_KEY).dropDuplicates()
+    distinct_rows = typed_feed.select(*cols).dropDuplicates()
     doses = F.col("male_doses") + F.col("female_doses")
     per_key = distinct_rows.groupBy(*FEED_KEY).agg(
         F.count(F.lit(1)).cast("int").alias("versions"),

@@ -164,17 +164,17 @@ HOUR_SCHEMA = T.StructType([
 ])
 
 
-def hourly_counts(stream: DataFrame, watermark: str = "1 day") -> DataFrame:
+def hourly_counts(stream: DataFrame) -> DataFrame:
     """Rows, doses and late rows per UTC hour of arrival, as a streaming aggregate.
 
-    The watermark lets Spark drop the state of hours that can no longer
-    change; the feed arrives in report order, so nothing falls behind it.
+    No watermark: the state holds one row per hour seen (about 24 a day,
+    whatever the feed volume), so a file arriving out of order is still
+    counted in its hour instead of being discarded.
     """
     lag = F.datediff(utc_date("reported_at"), admin_day("admin_date", strict=False))
     late = F.coalesce(lag > 1, F.lit(False))
     return (
-        stream.withWatermark("reported_at", watermark)
-        .groupBy(F.window("reported_at", "1 hour"))
+        stream.groupBy(F.window("reported_at", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("feed_rows"),
             F.sum(F.col("male_doses") + F.col("female_doses")).alias("doses_received"),

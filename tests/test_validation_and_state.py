@@ -91,9 +91,23 @@ def test_normalized_population(spark):
     assert bad.count() == 2
 
 
-def test_current_state_plan_shuffles_once(spark, tables):
+def test_current_state_combines_map_side_before_every_shuffle(spark, tables):
     from dosewise.sources.tables import read_table
 
     state = site_doses_current_state(read_table(spark, tables, "site_doses"))
-    plan = state._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1, plan
+    plan = state._jdf.queryExecution().executedPlan().toString().splitlines()
+    exchanges = [i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2, plan
+    for i in exchanges:
+        below = plan[i + 1]
+        assert "HashAggregate" in below or "SortAggregate" in below, plan
+        assert "functions=[partial_" in below or "functions=[]" in below, plan
+
+
+def test_copies_of_one_row_reach_the_shuffle_once_per_task(spark):
+    # Made-up feed: one row copied 3000 times across 6 partitions, plus a second version.
+    at = dt.datetime(2021, 7, 2, tzinfo=UTC)
+    copies = rows.site_doses(spark, *([dict(admin_date="2021-07-01", reported_at=at, male_doses=2)] * 3000))
+    newer = rows.site_doses(spark, dict(admin_date="2021-07-01", reported_at=at.replace(day=3), male_doses=5))
+    state = site_doses_current_state(copies.repartition(6).unionByName(newer)).collect()
+    assert [(r["male_doses"], r["versions"]) for r in state] == [(5, 2)]
