@@ -1,9 +1,12 @@
-"""Result writers. Every writer replaces the output of an earlier run at its path."""
+"""Result writers. Every writer replaces the output of an earlier run at its path, and only that
+(see :mod:`dosewise.sinks.guard`)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from dosewise.sinks.guard import claim, mark
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet, replacing an earlier run, and return the stored table.
@@ -11,7 +14,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     Reading the stored table back cuts the lineage: later actions on the
     result never recompute the job.
     """
+    claim(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
+    mark(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -22,6 +27,7 @@ def write_single_text_file(numbered_lines: DataFrame, path: str) -> None:
     are already aggregated report lines. No ``_SUCCESS`` marker is written,
     so the folder holds the one file.
     """
+    claim(numbered_lines.sparkSession, path)
     (
         numbered_lines.repartition(1)
         .sortWithinPartitions("line_no")
@@ -30,3 +36,4 @@ def write_single_text_file(numbered_lines: DataFrame, path: str) -> None:
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .text(path)
     )
+    mark(numbered_lines.sparkSession, path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dosewise.functions import month_start
+from dosewise.sinks.guard import claim, mark
 from dosewise.session import checkpoint_dir
 
 MONTH_COL = "month_start"
@@ -20,6 +21,7 @@ MONTH_COL = "month_start"
 
 def write_by_month(df: DataFrame, path: str, day_col: str, cluster_cols: list[str]) -> None:
     """Store ``df`` with one folder per month of ``day_col``, replacing only those months."""
+    claim(df.sparkSession, path)
     staged = df.withColumn(MONTH_COL, month_start(day_col))
     staged = staged.repartitionByRange(F.col(MONTH_COL), *[F.col(c) for c in cluster_cols])
     (
@@ -28,6 +30,7 @@ def write_by_month(df: DataFrame, path: str, day_col: str, cluster_cols: list[st
         .partitionBy(MONTH_COL)
         .parquet(path)
     )
+    mark(df.sparkSession, path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -53,6 +56,7 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     Writing the same batch again replaces its folder, so a replayed batch is
     never counted twice.
     """
+    claim(df.sparkSession, path)
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -60,6 +64,7 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy("batch_id")
         .parquet(path)
     )
+    mark(df.sparkSession, path)
 
 
 def month_summary(table: DataFrame) -> DataFrame:

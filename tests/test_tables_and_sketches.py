@@ -135,3 +135,17 @@ def test_command_line_lists_and_runs_jobs(spark, small_tables, capsys):
     assert "daily_rate_per_centre:" in capsys.readouterr().out
     assert main(["run", "peak_day_by_area", "--tables", small_tables]) == 0
     assert "peak_day_by_area:" in capsys.readouterr().out
+
+
+def test_writers_refuse_to_replace_foreign_folders(spark, small_tables):
+    import pytest
+
+    foreign = tempfile.mkdtemp(prefix="dosewise-foreign-")
+    with open(os.path.join(foreign, "keep.txt"), "w", encoding="ascii") as fh:
+        fh.write("not ours")
+    with pytest.raises(FileExistsError):
+        jobs.daily_rate_per_centre(spark, small_tables, foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    ours = os.path.join(tempfile.mkdtemp(prefix="dosewise-own-"), "report")
+    first = jobs.daily_rate_per_centre(spark, small_tables, ours).count()
+    assert jobs.daily_rate_per_centre(spark, small_tables, ours).count() == first
