@@ -118,3 +118,43 @@ def test_repeated_population_listing_gives_repeated_candidates(spark):
     got = reports.top_coverage_by_zone(summary, people, zones).collect()
     assert sorted(r["rank"] for r in got) == [1, 2]
     assert {r["coverage_label"] for r in got} == {"10.0%"}
+
+
+def test_coverage_text_renders_the_published_lines(spark):
+    from dosewise.plans import report_text
+
+    summary, people, zones, _ = _coverage_inputs(spark)
+    lines = report_text.top_coverage_lines(reports.top_coverage_by_zone(summary, people, zones))
+    assert [r["line"] for r in lines.orderBy("line_no").collect()] == [
+        "('Nord', 'Lombardia', '61.22%')", "('Nord', 'Liguria', '56.77%')", "('Nord', 'Piemonte', '55.57%')",
+        "('Centro', 'Umbria', '58.93%')", "('Centro', 'Lazio', '58.49%')", "('Centro', 'Marche', '56.89%')",
+        "('Sud', 'Puglia', '59.24%')", "('Sud', 'Molise', '58.7%')", "('Sud', 'Abruzzo', '57.58%')",
+    ]
+
+
+def test_daily_rate_text_renders_the_published_lines(spark):
+    from dosewise.plans import report_text
+
+    # Rows solved backwards from published rates: one centre each, one row per month of rate x days.
+    wanted = {("Abruzzo", "2021-01-01", 31): 16, ("Abruzzo", "2021-02-01", 28): 33,
+              (VALLE_DOSES, "2021-01-01", 31): 12, (VALLE_DOSES, "2021-02-01", 28): 20}
+    summary = rows.daily_summary(spark, *[
+        dict(admin_date=f"{day}T00:00:00.000Z", area_name=name, total_doses=rate * days)
+        for (name, day, days), rate in wanted.items()
+    ])
+    centres = rows.sites(spark, dict(site_code="S1", area_name="Abruzzo"), dict(site_code="S2", area_name=VALLE_DOSES))
+    lines = report_text.daily_rate_lines(reports.daily_rate_per_centre(summary, centres))
+    assert [r["line"] for r in lines.orderBy("line_no").collect()] == [
+        "('January', 'Abruzzo', 16.0)", "('February', 'Abruzzo', 33.0)",
+        "('January', \"Valle d'Aosta / Vall\\xc3\\xa9e d'Aoste\", 12.0)",
+        "('February', \"Valle d'Aosta / Vall\\xc3\\xa9e d'Aoste\", 20.0)",
+    ]
+
+
+def test_demographic_text_line_format(spark):
+    from dosewise.plans import report_text
+
+    lines = report_text.demographic_lines(reports.demographic_monthly_stats(_feed(spark)))
+    assert [r["line"] for r in lines.orderBy("line_no").collect()] == [
+        "('January', '20-29', 'Lazio', 7, 50, 25.0)", "('January', '30-39', 'Lazio', 9, 9, 9.0)",
+    ]
