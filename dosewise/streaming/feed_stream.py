@@ -97,7 +97,7 @@ class CurrentStateSink:
             on_time = F.unix_micros("reported_at") < day_start_micros("admin_day", self.on_time_days)
             write_batch_partition(typed.where(~on_time), self.late_path, batch_id)
             typed = typed.where(on_time)
-        typed = typed.checkpoint()
+        # ``typed`` is a filter over the checkpointed batch, so using it twice re-reads the checkpoint only.
         stored = feed_table.stored_for(spark, self.state_path, typed)
         changes = feed_table.pending_changes(stored, typed).checkpoint()
         if changes.isEmpty():
