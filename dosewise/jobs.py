@@ -441,6 +441,12 @@ def approx_distinct_sites_per_area_month(spark: SparkSession, tables_dir: str) -
     return feed_metrics.approx_distinct_sites_per_area_month(*_read(spark, tables_dir, "site_doses"))
 
 
+def approx_distinct_sites_by_zone_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reporting sites per zone and month, merged from per-area sketches."""
+    feed, areas = _read(spark, tables_dir, "site_doses", "areas")
+    return feed_metrics.approx_distinct_sites_by_zone_month(feed_metrics.site_sketches_by_area_month(feed), areas)
+
+
 def approx_daily_dose_percentiles_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of area-day doses per zone."""
     return feed_metrics.approx_daily_dose_percentiles_by_zone(*_read(spark, tables_dir, "daily_summary", "areas"))

@@ -224,3 +224,28 @@ ACTIVE_SITES_PER_AREA_MONTH_SQL = _with_state("""
 ), r AS (SELECT area_code, count(DISTINCT site_code)::BIGINT AS registered_sites FROM sites GROUP BY 1)
 SELECT m.*, coalesce(r.registered_sites, 0)::BIGINT AS registered_sites FROM m LEFT JOIN r USING (area_code)
 """)
+
+
+def site_sketches_by_area_month(site_doses: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Mergeable HLL sketches of reporting site codes per area and month, with row counts.
+
+    Stored once, the sketches answer distinct-site questions at any coarser
+    grain (zone, quarter, country) by union, without reading the feed again.
+    """
+    day = admin_day("admin_date", strict=False)
+    rows = site_doses.select("area_code", month_start(day).alias("month_start"), "site_code")
+    rows = rows.where(F.col("month_start").isNotNull())
+    return rows.groupBy("area_code", "month_start").agg(
+        F.hll_sketch_agg("site_code", lg_config_k).alias("sites_sketch"), F.count(F.lit(1)).alias("feed_rows")
+    )
+
+
+def approx_distinct_sites_by_zone_month(sketches: DataFrame, areas: DataFrame) -> DataFrame:
+    """Distinct reporting sites per zone and month, by union of the per-area sketches."""
+    zones = areas.groupBy("area_code").agg(F.max("zone").alias("zone"))
+    zoned = sketches.join(zones, "area_code", "left")
+    return zoned.groupBy("zone", "month_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sites_sketch")).cast("double").alias("approx_sites"),
+        F.count(F.lit(1)).alias("areas"),
+        F.sum("feed_rows").alias("feed_rows"),
+    )

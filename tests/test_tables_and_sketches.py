@@ -149,3 +149,18 @@ def test_writers_refuse_to_replace_foreign_folders(spark, small_tables):
     ours = os.path.join(tempfile.mkdtemp(prefix="dosewise-own-"), "report")
     first = jobs.daily_rate_per_centre(spark, small_tables, ours).count()
     assert jobs.daily_rate_per_centre(spark, small_tables, ours).count() == first
+
+
+def test_sketch_union_by_zone_within_error(spark, tables):
+    feed, areas = read_table(spark, tables, "site_doses"), read_table(spark, tables, "areas")
+    approx = feed_metrics.approx_distinct_sites_by_zone_month(feed_metrics.site_sketches_by_area_month(feed), areas)
+    zones = areas.groupBy("area_code").agg(F.max("zone").alias("zone"))
+    month = F.trunc(F.substring("admin_date", 1, 10).cast("date"), "month").alias("month_start")
+    exact = feed.join(zones, "area_code", "left").groupBy("zone", month).agg(F.countDistinct("site_code").alias("exact"))
+    exact = exact.withColumnRenamed("zone", "z").withColumnRenamed("month_start", "m")
+    cond = approx["zone"].eqNullSafe(exact["z"]) & (approx["month_start"] == exact["m"])
+    joined = approx.join(exact, cond, "full_outer").collect()
+    assert joined and all(r["approx_sites"] is not None and r["exact"] is not None for r in joined)
+    for r in joined:
+        tolerance = 0 if r["exact"] < 20 else 0.05 * r["exact"]
+        assert abs(r["approx_sites"] - r["exact"]) <= tolerance
