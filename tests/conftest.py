@@ -42,11 +42,13 @@ def spark(work_dir):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        .config("spark.checkpoint.dir", os.path.join(work_dir, "checkpoints"))
         .config("dosewise.output.dir", os.path.join(work_dir, "outputs"))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    sc = session.sparkContext
+    if not (sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)):
+        sc.setCheckpointDir(os.path.join(work_dir, "checkpoints"))
     yield session
     session.stop()
