@@ -380,7 +380,15 @@ def days_to_half_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- per-site feed metrics -------------------------------------------------------------
 
 
+FEED_STATE_CONF = "dosewise.feed_state.path"
+
+
 def _feed_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's current state: the stored table named by ``dosewise.feed_state.path``
+    (written by ``export_current_state_by_month``), else computed from the raw feed."""
+    stored = spark.conf.get(FEED_STATE_CONF, None)
+    if stored:
+        return feed_table.read_state(spark, stored)
     (feed,) = _read(spark, tables_dir, "site_doses")
     return ingest.site_doses_current_state(feed)
 

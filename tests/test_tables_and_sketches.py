@@ -164,3 +164,15 @@ def test_sketch_union_by_zone_within_error(spark, tables):
     for r in joined:
         tolerance = 0 if r["exact"] < 20 else 0.05 * r["exact"]
         assert abs(r["approx_sites"] - r["exact"]) <= tolerance
+
+
+def test_feed_metrics_can_read_a_stored_state(spark, small_tables):
+    path = os.path.join(tempfile.mkdtemp(prefix="dosewise-stored-state-"), "state")
+    jobs.export_current_state_by_month(spark, small_tables, path)
+    computed = jobs.monthly_doses_by_supplier(spark, small_tables)
+    spark.conf.set(jobs.FEED_STATE_CONF, path)
+    try:
+        stored = jobs.monthly_doses_by_supplier(spark, small_tables)
+        _same(computed, stored)
+    finally:
+        spark.conf.unset(jobs.FEED_STATE_CONF)
