@@ -46,6 +46,8 @@ def read_csv(
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     reader = spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE")
+    # Leading and trailing blanks are part of the text (legacy spellings differ by them).
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if quote_aware:
         reader = reader.option("quote", '"').option("escape", '"')
     else:

@@ -68,3 +68,19 @@ def test_report_from_csv_equals_report_from_parquet(spark, small_tables):
                                                  read_table(spark, small_tables, "sites"))
     assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
     assert from_csv.count() > 0
+
+
+def test_jobs_run_on_csv_tables(spark, small_tables):
+    from dosewise import jobs
+    from dosewise.schemas import TABLES
+
+    folder = tempfile.mkdtemp(prefix="dosewise-csv-folder-")
+    for name in TABLES:
+        writer = read_table(spark, small_tables, name).write.option("header", True)
+        # Blanks are part of names here; the CSV writer trims them unless told not to.
+        writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        # Published files double inner quotes; Spark's writer escapes with a backslash by default.
+        writer.option("escape", '"').csv(os.path.join(folder, f"{name}.csv"))
+    for job in (jobs.monthly_doses_by_area, jobs.coverage_by_area, jobs.site_register_gaps, jobs.drop_header_lines):
+        a, b = job(spark, folder), job(spark, small_tables)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, job.__name__
