@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from dosewise.schemas import REGISTER_TEXT_COLUMNS
 
-# A CSV field: double-quoted (inner quotes doubled) or bare text with no comma or quote.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# A CSV field after its comma: double-quoted (inner quotes doubled) or bare text with no
+# comma or quote. Lines get a leading comma, so every match consumes at least one character.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +62,7 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     number in 64-bit range. Rejected lines keep ``line_no``, ``line`` and a
     ``reason``.
     """
-    fields = F.regexp_extract_all(F.col("line"), F.lit(_CSV_FIELD), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_CSV_FIELD), 1)
     staged = lines.select("line_no", "line", fields.alias("_f"))
     well_formed = F.array_join(F.col("_f"), ",") == F.col("line")
     values = {name: _unquote(F.get(F.col("_f"), i)) for i, name in enumerate(REGISTER_TEXT_COLUMNS)}

@@ -50,3 +50,11 @@ def test_parsed_register_equals_sites_table(spark, tables):
     assert rejected.count() == 0
     assert parsed.select(*cols).exceptAll(sites).count() == 0
     assert sites.exceptAll(parsed.select(*cols)).count() == 0
+
+
+def test_empty_first_field_keeps_the_following_fields(spark):
+    parsed, rejected = parse_csv_lines(rows.lines(spark, ",plain,,N,N1,8,Molise,X2", ',"a,b",,N,N1,9,Lazio,X3'))
+    got = {r["line_no"]: r for r in parsed.collect()}
+    assert rejected.count() == 0
+    assert (got[1]["area_code"], got[1]["site_name"], got[1]["site_code"]) == ("", "plain", "X2")
+    assert (got[2]["area_code"], got[2]["site_name"], got[2]["istat_code"]) == ("", "a,b", 9)
