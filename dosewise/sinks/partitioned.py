@@ -50,12 +50,19 @@ def read_by_month(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(full).parquet(path)
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch's rows in their own ``batch_id`` folder, replacing a replayed batch.
+def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    return path_exists(spark, f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, keep_existing: bool = False) -> None:
+    """Store one micro-batch's rows in their own ``batch_id`` folder.
 
     Writing the same batch again replaces its folder, so a replayed batch is
-    never counted twice.
+    never counted twice; with ``keep_existing`` a folder already written for
+    the batch is left as it is.
     """
+    if keep_existing and batch_written(df.sparkSession, path, batch_id):
+        return
     claim(df.sparkSession, path)
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -102,8 +102,10 @@ class CurrentStateSink:
         changes = feed_table.pending_changes(stored, typed).checkpoint()
         if changes.isEmpty():
             return
+        # Deltas are complete before the state changes; a replay keeps the first attempt's
+        # deltas, which were computed against the state as it was before this batch.
         for total in self.totals:
-            write_batch_partition(_deltas(changes, total), total.path, batch_id)
+            write_batch_partition(_deltas(changes, total), total.path, batch_id, keep_existing=True)
         feed_table.apply_changes(spark, self.state_path, changes)
 
 

@@ -118,3 +118,25 @@ def test_quarantine_stream_keeps_reasons(spark):
     assert got.columns == ["admin_date", "site_code", "reported_at", "reason"]
     assert sorted(r["reason"] for r in got.collect()) == ["bad_date", "missing_value", "negative_count"]
     assert spark.read.parquet(os.path.join(root, "work", "valid")).count() == 1
+
+
+def test_replay_after_a_partial_state_update_keeps_the_deltas(spark):
+    from dosewise.plans.feed_table import read_state
+    from dosewise.streaming.feed_stream import RunningTotal, read_running_total
+
+    root = tempfile.mkdtemp(prefix="dosewise-partial-")
+    total = RunningTotal(os.path.join(root, "totals"), ["area_code"], {"first_doses": lambda p: F.col(p + "first_doses")})
+    sink = CurrentStateSink(state_path=os.path.join(root, "state"), quarantine_path=os.path.join(root, "q"),
+                            totals=[total])
+    at = dt.datetime(2021, 7, 2, tzinfo=UTC)
+    # Made-up batch with keys in two months, so a failed commit could leave one month updated.
+    batch = rows.site_doses(spark, dict(admin_date="2021-06-30", reported_at=at, first_doses=3),
+                            dict(admin_date="2021-07-01", reported_at=at, first_doses=4))
+    sink(batch, 0)
+    # Simulate a replay after a commit that replaced June but not July: July's folder goes missing.
+    import shutil  # the damage is made up for the test, on a folder the test created
+
+    shutil.rmtree(os.path.join(sink.state_path, "month_start=2021-07-01"))
+    sink(batch, 0)
+    assert read_running_total(spark, total).collect()[0]["first_doses"] == 7
+    assert sorted(r["first_doses"] for r in read_state(spark, sink.state_path).collect()) == [3, 4]
