@@ -180,10 +180,15 @@ def ingest_site_doses(spark: SparkSession, tables_dir: str, output_path: str | N
 
 
 def site_doses_current_state(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Latest version of every feed key (day, site, supplier, age band), stored as a table."""
+    """Latest version of every feed key (day, site, supplier, age band), stored by month.
+
+    The table has the layout the merge, the streams and ``dosewise.feed_state.path``
+    use, so it can serve directly as the stored current state.
+    """
     (feed,) = _read(spark, tables_dir, "site_doses")
-    state = ingest.site_doses_current_state(feed)
-    return write_table(state, _out(spark, "site_doses_current_state", output_path))
+    path = _out(spark, "site_doses_current_state", output_path)
+    feed_table.export(ingest.site_doses_current_state(feed), path)
+    return feed_table.read_state(spark, path)
 
 
 def daily_summary_current_state(spark: SparkSession, tables_dir: str, output_path: str | None = None,

@@ -40,7 +40,7 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-# Range-partition on the whole key, so even a month and site holding a third of the rows splits.
+# Order of rows inside each written file: by site, then day, so readers filtering a site skip row groups.
 _CLUSTER = ["site_code", "admin_day", "supplier", "age_band"]
 
 

@@ -1,9 +1,10 @@
 """Tables stored as one folder per calendar month, replaced month by month.
 
 A rerun or a merge rewrites only the month folders it touches (dynamic
-partition overwrite); every other folder stays as it is. Rows are range
-partitioned on (month, key) before writing, so each task writes into one
-or two month folders and a busy month spreads over many tasks.
+partition overwrite); every other folder stays as it is. Rows are written
+from the partitions they already have, with no shuffle of their own: every
+task writes one file per month it holds, so a busy month spreads over all
+tasks and the number of files per month follows the job's parallelism.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ MONTH_COL = "month_start"
 def write_by_month(df: DataFrame, path: str, day_col: str, cluster_cols: list[str]) -> None:
     """Store ``df`` with one folder per month of ``day_col``, replacing only those months."""
     claim(df.sparkSession, path)
+    # No extra shuffle: each task writes its rows month by month, sorted by key inside the month.
     staged = df.withColumn(MONTH_COL, month_start(day_col))
-    staged = staged.repartitionByRange(F.col(MONTH_COL), *[F.col(c) for c in cluster_cols])
+    staged = staged.sortWithinPartitions(F.col(MONTH_COL), *[F.col(c) for c in cluster_cols])
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
