@@ -1,14 +1,15 @@
 """Group near-duplicate documents with b-bit MinHash and exact confirmation.
 
 Each document's shingle set gets 128 minima. Four minima at a time make a band
-key; documents that share one are candidates. Two low bits of every minimum
-are packed into a short signature, from whose bit counts the similarity of a
-pair is estimated, corrected for bits that agree by chance. Pairs that may be
-similar enough are confirmed on their full sets.
-
-Pairs are first made with the smallest document of each band key. Only where a
-key still joins documents of different groups are the pairs across groups
-looked at, so a large group of copies never expands into all its pairs.
+key; documents that share one are candidates. Candidates get a longer
+signature: the two low bits of 1,024 minima. From its bit counts the
+similarity of a pair is estimated, corrected for bits that agree by chance.
+Pairs that may be similar enough are confirmed on their full sets.
+
+Pairs are first made with two documents of each band key, the one that shares
+most keys with others and the one with the smallest id. Only where a key still
+joins documents of different groups are the pairs across groups looked at, so
+a large group of copies does not expand into all its pairs.
 """
 
 from __future__ import annotations
@@ -24,9 +25,15 @@ from dosewise.llm.components import connected_components
 from dosewise.llm.text_arrays import hash_runs, hash_words, mix, slices
 from dosewise.session import checkpoint_dir
 
-MINIMA, BAND_ROWS = 128, 4
-#: Pairs below this estimate are dropped: at a true similarity of 0.8 it lies 6 standard deviations down.
-LEAST_ESTIMATE = 0.55
+BANDS, BAND_ROWS = 32, 4
+#: Part of a band key that is kept to tell which keys a pair shares.
+SHORT = 0x7FFFFFFF
+#: Minima whose low bits make a signature.
+MINIMA = 1024
+#: Pairs below this estimate are dropped: at a true similarity of 0.8 it lies 5.5 standard deviations down.
+LEAST_ESTIMATE = 0.72
+#: The same for the first 128 minima alone.
+ROUGH_ESTIMATE = 0.55
 
 _RANDOM = np.random.Generator(np.random.PCG64(128))
 _FACTORS = _RANDOM.integers(1, 1 << 63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -47,24 +54,31 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Packed low bits (4 numbers a set) and band keys of sets that are not empty."""
+def minima(sets: list[np.ndarray], n: int) -> np.ndarray:
+    """The first ``n`` minima of each set; no set may be empty."""
     every = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    minima = np.stack([np.minimum.reduceat(every * factor, starts) for factor in _FACTORS], axis=1)
-    spread = mix(minima)
-    planes = [np.packbits((spread >> np.uint64(b)).astype(np.uint8) & 1, axis=1).view(np.int64) for b in (0, 1)]
-    rows = minima.reshape(len(sets), -1, BAND_ROWS)
-    keys = np.zeros(rows.shape[:2], np.uint64) + np.arange(rows.shape[1], dtype=np.uint64)
+    return np.stack([np.minimum.reduceat(every * factor, starts) for factor in _FACTORS[:n]], axis=1)
+
+
+def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+    rows = minima(sets, BANDS * BAND_ROWS).reshape(len(sets), BANDS, BAND_ROWS)
+    keys = np.zeros(rows.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for k in range(BAND_ROWS):
         keys = mix(keys ^ rows[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
-    return np.hstack(planes), keys.view(np.int64)
+    return keys.view(np.int64)
+
+
+def low_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """Two low bits of every minimum, first all lowest bits, then all second ones, in 64-bit numbers."""
+    spread = mix(minima(sets, MINIMA))
+    planes = [np.packbits((spread >> np.uint64(b)).astype(np.uint8) & 1, axis=1).view(np.int64) for b in (0, 1)]
+    return np.hstack(planes)
 
 
 def _signed(size: int):
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-         ("bits", pa.list_(pa.int64())), ("bands", pa.list_(pa.int64()))]
+        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,15 +86,13 @@ def _signed(size: int):
             for at, texts in slices(batch["text"]):
                 sets = shingle_sets(texts, size)
                 full = [i for i, s in enumerate(sets) if len(s)]
-                bits, bands, marks = [None] * len(sets), [None] * len(sets), np.zeros((len(sets), 2), np.int64)
-                if full:
-                    for i, b, k in zip(full, *signatures([sets[i] for i in full]), strict=True):
-                        bits[i], bands[i] = b, k
-                        marks[i] = [np.bitwise_xor.reduce(mix(sets[i])).view(np.int64), sets[i].sum().view(np.int64)]
+                bands, marks = [None] * len(sets), np.zeros((len(sets), 2), np.int64)
+                for i, keys in zip(full, band_keys([sets[i] for i in full]) if full else (), strict=True):
+                    bands[i] = keys
+                    marks[i] = [np.bitwise_xor.reduce(mix(sets[i])).view(np.int64), sets[i].sum().view(np.int64)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(at, len(texts)).cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(marks[:, 0]), pa.array(marks[:, 1]),
-                     pa.array(bits, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
+                     pa.array(marks[:, 0]), pa.array(marks[:, 1]), pa.array(bands, pa.list_(pa.int64()))],
                     schema=schema,
                 )
 
@@ -91,21 +103,33 @@ def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in slices(batch["text"]):
-                sets = [s.view(np.int64) for s in shingle_sets(texts, size)]
+                # Only texts with words have band keys and get here.
+                sets = shingle_sets(texts, size)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(at, len(texts)).cast(pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                    names=["id", "shingles"],
+                    [batch["doc_id"].slice(at, len(texts)).cast(pa.int64()),
+                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                     pa.array(list(low_bits(sets)), pa.list_(pa.int64())),
+                     pa.array(list((band_keys(sets) & SHORT).astype(np.int32)), pa.list_(pa.int32()))],
+                    names=["id", "shingles", "bits", "keys"],
                 )
 
     return run
 
 
-def estimate(x: Column, y: Column) -> Column:
-    """Similarity of two signatures: the share of equal 2-bit values, less the quarter equal by chance."""
-    unequal = sum(
-        (F.bit_count(x[i].bitwiseXOR(y[i]).bitwiseOR(x[i + 2].bitwiseXOR(y[i + 2]))) for i in (0, 1)), F.lit(0)
-    )
-    return ((1 - unequal / MINIMA) - 0.25) / 0.75
+def estimate(x: Column, y: Column, numbers: int) -> Column:
+    """Similarity by the first ``numbers`` * 64 minima: the share of equal 2-bit values, less the quarter equal by chance."""
+    half = MINIMA // 64
+    unequal = F.lit(0)
+    for i in range(numbers):
+        unequal += F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i))).bitwiseOR(
+            F.get(x, F.lit(i + half)).bitwiseXOR(F.get(y, F.lit(i + half)))))
+    return ((1 - unequal / (64 * numbers)) - 0.25) / 0.75
+
+
+def maybe_alike(x: Column, y: Column) -> Column:
+    """Whether two signatures may belong to similar sets; most pairs fail on their first numbers."""
+    rough = estimate(x, y, 2) >= ROUGH_ESTIMATE
+    return F.when(rough, estimate(x, y, MINIMA // 64) >= LEAST_ESTIMATE).otherwise(False)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -122,7 +146,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     signed = texts.mapInArrow(
-        _signed(shingle), "doc_id long, n_shingles long, set_a long, set_b long, bits array<long>, bands array<long>"
+        _signed(shingle), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
     ).checkpoint()
 
     # Equal sets have one representative; only it is compared with others.
@@ -131,34 +155,40 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         .agg(F.min("doc_id").alias("rep")).checkpoint()
     )
     members = signed.join(same, (F.col("set_a") == F.col("_a")) & (F.col("set_b") == F.col("_b")))
-    firsts = members.where("doc_id = rep").select("rep", "bits", "bands")
+    firsts = members.where("doc_id = rep").select("rep", "bands")
     rows = firsts.select("rep", F.explode("bands").alias("band"))
-    smallest = (
-        rows.groupBy(F.col("band").alias("_band")).agg(F.min("rep").alias("low"), F.max("rep").alias("_high"))
-        .where("low < _high").select("_band", "low").checkpoint()
+    crowds = (
+        rows.groupBy(F.col("band").alias("_band")).agg(F.min("rep").alias("low"), F.count(F.lit(1)).alias("crowd"))
+        .where("crowd > 1").checkpoint()
     )
-    shared = rows.join(smallest, F.col("band") == F.col("_band")).select("band", "rep", "low").checkpoint()
+    shared = rows.join(crowds, F.col("band") == F.col("_band")).select("band", "rep", "low", "crowd").checkpoint()
 
-    involved = shared.select(F.col("rep").alias("_id")).distinct()
-    bits = firsts.select(F.col("rep").alias("id"), "bits").join(involved, F.col("id") == F.col("_id")).select("id", "bits").checkpoint()
+    involved = shared.groupBy(F.col("rep").alias("_id")).agg(F.sum("crowd").alias("company")).checkpoint()
     sets = (
         texts.join(involved, F.col("doc_id") == F.col("_id")).select("doc_id", "text")
-        .mapInArrow(_sets(shingle), "id long, shingles array<long>").checkpoint()
+        .mapInArrow(_sets(shingle), "id long, shingles array<long>, bits array<long>, keys array<int>").checkpoint()
     )
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        of = lambda side: bits.select(F.col("id").alias(f"_{side}"), F.col("bits").alias(f"bits_{side}"))
-        both = pairs.join(of("a"), F.col("a") == F.col("_a")).join(of("b"), F.col("b") == F.col("_b"))
-        return both.where(estimate(F.col("bits_a"), F.col("bits_b")) >= LEAST_ESTIMATE).select("a", "b")
-
     def linked(pairs: DataFrame) -> DataFrame:
-        of = lambda side: sets.select(F.col("id").alias(f"_{side}"), F.col("shingles").alias(f"set_{side}"))
-        both = pairs.join(of("a"), F.col("a") == F.col("_a")).join(of("b"), F.col("b") == F.col("_b"))
-        common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-        return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
-
-    stars = shared.where("low < rep").select(F.col("low").alias("a"), F.col("rep").alias("b")).distinct()
-    links = linked(alike(stars)).distinct().checkpoint()
+        of = lambda side: sets.select(F.col("id").alias(side), F.struct("shingles", "bits").alias(f"of_{side}"))
+        both = pairs.join(of("a"), "a").join(of("b"), "b")
+        common = F.size(F.array_intersect("of_a.shingles", "of_b.shingles")).cast("long")
+        total = F.size("of_a.shingles") + F.size("of_b.shingles") - common
+        near = maybe_alike(F.col("of_a.bits"), F.col("of_b.bits"))
+        return both.where(F.when(near, 100 * common >= percent * total).otherwise(False)).select("a", "b")
+
+    # The document with most company is the likeliest to be close to all copies of its kind.
+    hubs = (
+        shared.join(involved, F.col("rep") == F.col("_id")).groupBy(F.col("band").alias("_band"))
+        .agg(F.max(F.struct("company", (-F.col("rep")).alias("id"))).alias("best"))
+        .select("_band", (-F.col("best.id")).alias("hub")).checkpoint()
+    )
+    centred = shared.join(hubs, F.col("band") == F.col("_band"))
+    stars = (
+        centred.select("rep", F.explode(F.array("low", "hub")).alias("centre")).where("rep != centre")
+        .select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")).distinct()
+    )
+    links = linked(stars).distinct().checkpoint()
     groups = connected_components(links)
 
     # Band keys whose documents are in several groups may hide links between them.
@@ -170,13 +200,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         .where("_x < _y").select("_band").checkpoint()
     )
     across = (
-        grouped.join(open_bands, F.col("band") == F.col("_band")).join(bits, F.col("rep") == F.col("id"))
-        .select("band", "rep", "root", "bits").checkpoint()
+        grouped.join(open_bands, F.col("band") == F.col("_band")).join(sets, F.col("rep") == F.col("id"))
+        .select("band", "rep", "root", "bits", "keys").checkpoint()
     )
     x, y = across.alias("x"), across.alias("y")
+    # A pair that shares several keys is made at the first one only.
+    first = F.get(F.filter(F.zip_with("x.keys", "y.keys", lambda i, j: F.when(i == j, i)), lambda i: i.isNotNull()), F.lit(0))
+    near = maybe_alike(F.col("x.bits"), F.col("y.bits"))
     more = (
         x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
-               & (estimate(F.col("x.bits"), F.col("y.bits")) >= LEAST_ESTIMATE))
+               & F.when(near, first == F.col("x.band").bitwiseAND(F.lit(SHORT)).cast("int")).otherwise(False))
         .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
     )
     found = linked(more).checkpoint()
