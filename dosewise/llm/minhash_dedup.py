@@ -26,6 +26,8 @@ from dosewise.llm.text_arrays import hash_runs, hash_words, mix, slices
 from dosewise.session import checkpoint_dir
 
 BANDS, BAND_ROWS = 32, 4
+#: Part of a band key that is kept to tell which keys a pair shares.
+SHORT = 0x7FFFFFFF
 #: Minima whose low bits make a signature.
 MINIMA = 1024
 #: Pairs below this estimate are dropped: at a true similarity of 0.8 it lies 5.5 standard deviations down.
@@ -106,8 +108,9 @@ def _sets(size: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(at, len(texts)).cast(pa.int64()),
                      pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                     pa.array(list(low_bits(sets)), pa.list_(pa.int64()))],
-                    names=["id", "shingles", "bits"],
+                     pa.array(list(low_bits(sets)), pa.list_(pa.int64())),
+                     pa.array(list((band_keys(sets) & SHORT).astype(np.int32)), pa.list_(pa.int32()))],
+                    names=["id", "shingles", "bits", "keys"],
                 )
 
     return run
@@ -163,7 +166,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     involved = shared.groupBy(F.col("rep").alias("_id")).agg(F.sum("crowd").alias("company")).checkpoint()
     sets = (
         texts.join(involved, F.col("doc_id") == F.col("_id")).select("doc_id", "text")
-        .mapInArrow(_sets(shingle), "id long, shingles array<long>, bits array<long>").checkpoint()
+        .mapInArrow(_sets(shingle), "id long, shingles array<long>, bits array<long>, keys array<int>").checkpoint()
     )
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -198,12 +201,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     )
     across = (
         grouped.join(open_bands, F.col("band") == F.col("_band")).join(sets, F.col("rep") == F.col("id"))
-        .select("band", "rep", "root", "bits")
+        .select("band", "rep", "root", "bits", "keys")
     )
     x, y = across.alias("x"), across.alias("y")
+    # A pair that shares several keys is made at the first one only.
+    first = F.get(F.filter(F.zip_with("x.keys", "y.keys", lambda i, j: F.when(i == j, i)), lambda i: i.isNotNull()), F.lit(0))
+    here = first == F.col("x.band").bitwiseAND(F.lit(SHORT)).cast("int")
     more = (
         x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
-               & maybe_alike(F.col("x.bits"), F.col("y.bits")))
+               & F.when(maybe_alike(F.col("x.bits"), F.col("y.bits")), here).otherwise(False))
         .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
     )
     found = linked(more).checkpoint()
