@@ -10,6 +10,7 @@ back from storage.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,10 +184,12 @@ def site_doses_current_state(spark: SparkSession, tables_dir: str, output_path:
     """Latest version of every feed key (day, site, supplier, age band), stored by month.
 
     The table has the layout the merge, the streams and ``dosewise.feed_state.path``
-    use, so it can serve directly as the stored current state.
+    use, so it can serve directly as the stored current state. Without an
+    output path each run gets a folder of its own, so no month of an earlier
+    run shows up in the result.
     """
     (feed,) = _read(spark, tables_dir, "site_doses")
-    path = _out(spark, "site_doses_current_state", output_path)
+    path = _out(spark, f"site_doses_current_state/{uuid.uuid4().hex}", output_path)
     feed_table.export(ingest.site_doses_current_state(feed), path)
     return feed_table.read_state(spark, path)
 

@@ -26,11 +26,6 @@ def daily_summary_current_state(daily_summary: DataFrame) -> tuple[DataFrame, Da
     return summary_current_state(typed)
 
 
-def deduplicated_summary(daily_summary: DataFrame) -> DataFrame:
-    """Daily summary rows with exact repeats counted once."""
-    return daily_summary.dropDuplicates()
-
-
 _DAY = "strptime(substr(admin_date, 1, 10), '%Y-%m-%d')::DATE"
 _TRY_DAY = "try_strptime(substr(admin_date, 1, 10), '%Y-%m-%d')::DATE"
 

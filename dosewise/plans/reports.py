@@ -87,16 +87,21 @@ def daily_rate_per_centre(
 def demographic_monthly_stats(
     site_doses: DataFrame, start=REPORT_START, end=REPORT_END, threshold: int = 1
 ) -> DataFrame:
-    """Min, max and floored mean of ``female_doses`` per feed row above ``threshold``."""
+    """Min, max and floored mean of ``female_doses`` per feed row above ``threshold``.
+
+    The threshold applies inside the aggregates: as a filter it would reach the
+    scan and skip rows whose malformed date has to fail the job.
+    """
     day = admin_day("admin_date")
     rows = site_doses.select(day.alias("day"), "age_band", "area_name", "female_doses")
-    rows = rows.where(_in_window(F.col("day"), start, end) & (F.col("female_doses") > threshold))
+    rows = rows.where(_in_window(F.col("day"), start, end))
+    counted = F.when(F.col("female_doses") > threshold, F.col("female_doses"))
     stats = rows.groupBy(month_start("day").alias("month_start"), "age_band", "area_name").agg(
-        F.min("female_doses").alias("min_doses"),
-        F.max("female_doses").alias("max_doses"),
-        F.sum("female_doses").alias("_sum"),
-        F.count("female_doses").alias("_n"),
-    )
+        F.min(counted).alias("min_doses"),
+        F.max(counted).alias("max_doses"),
+        F.sum(counted).alias("_sum"),
+        F.count(counted).alias("_n"),
+    ).where(F.col("_n") > 0)
     return stats.select(
         "month_start", month_name("month_start").alias("month_name"), "age_band", "area_name",
         "min_doses", "max_doses", floor_div("_sum", "_n").cast("double").alias("mean_doses"),

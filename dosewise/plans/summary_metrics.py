@@ -172,10 +172,11 @@ def week_over_week_change_by_area(daily_summary: DataFrame) -> DataFrame:
 
 def booster_uptake_by_area_month(daily_summary: DataFrame) -> DataFrame:
     rows = with_day(daily_summary, "area_code", "total_doses", "booster_doses", distinct=True)
-    rows = rows.where(F.col("booster_doses").isNotNull())
+    # Unpublished boosters are left out inside the sums, so that every row's date is parsed.
+    published = F.when(F.col("booster_doses").isNotNull(), F.col("total_doses"))
     monthly = rows.groupBy("area_code", month_start("day").alias("month_start")).agg(
-        F.sum("booster_doses").alias("booster_doses"), F.sum("total_doses").alias("total_doses")
-    )
+        F.sum("booster_doses").alias("booster_doses"), F.sum(published).alias("total_doses")
+    ).where(F.col("booster_doses").isNotNull())
     w = Window.partitionBy("area_code").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.select(
         "area_code", "month_start", "booster_doses", "total_doses",

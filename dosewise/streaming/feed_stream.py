@@ -221,9 +221,6 @@ def start_quarantine(spark: SparkSession, source_dir: str, checkpoint: str, sink
 
 
 QUARANTINE_SCHEMA = T.StructType(list(SITE_DOSES.fields) + [T.StructField("reason", T.StringType())])
-TYPED_FEED_SCHEMA = T.StructType(
-    [T.StructField("admin_day", T.DateType()) if f.name == "admin_date" else f for f in SITE_DOSES.fields]
-)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from dosewise.plans import reports
 from tests import rows
 
@@ -158,3 +160,12 @@ def test_demographic_text_line_format(spark):
     assert [r["line"] for r in lines.orderBy("line_no").collect()] == [
         "('January', '20-29', 'Lazio', 7, 50, 25.0)", "('January', '30-39', 'Lazio', 9, 9, 9.0)",
     ]
+
+
+def test_a_malformed_date_fails_even_where_no_dose_counts(spark, tmp_path):
+    # Each row has a file of its own, so a filter pushed into the scan would skip the bad one.
+    for n, (date, doses) in enumerate([("2021-03-01", 5), ("2021-13-01", 0)]):
+        row = spark.createDataFrame([(date, "20-29", "Nova", doses)], "admin_date string, age_band string, area_name string, female_doses long")
+        row.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed"))
+    with pytest.raises(Exception, match="(?i)date"):
+        reports.demographic_monthly_stats(spark.read.parquet(str(tmp_path / "feed"))).collect()
