@@ -11,13 +11,15 @@ character always is such a boundary, and each word is searched once.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 
 from dosewise.llm.text_arrays import slices
@@ -29,9 +31,12 @@ _MARK = "▁"
 
 
 class Vocabulary(NamedTuple):
-    """Pieces with blanks in place of the model's blank mark; ``fallback`` is the first byte's id."""
+    """Pieces with blanks in place of the model's blank mark; ``fallback`` is the first byte's id.
 
-    pieces: dict[str, tuple[float, int]]
+    ``pieces`` finds all pieces in a text in one pass, each with its length, score and id.
+    """
+
+    pieces: Automaton
     texts: list[bytes]
     fallback: int | None
     unknown: int
@@ -63,7 +68,11 @@ def load_vocabulary(model_file: str) -> Vocabulary:
             pieces[text] = (model.get_score(i), i)
             texts.append(text.encode())
     least = min((s for s, _ in pieces.values() if s > -1e8), default=0.0) - 10
-    return Vocabulary(pieces, texts, fallback, model.unk_id(), max(map(len, pieces), default=1), least)
+    found = Automaton()
+    for text, (score, i) in pieces.items():
+        found.add_word(text, (len(text), score, i))
+    found.make_automaton()
+    return Vocabulary(found, texts, fallback, model.unk_id(), max(map(len, pieces), default=1), least)
 
 
 def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
@@ -89,52 +98,72 @@ def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
             to = begin
         return ids[::-1]
 
-    for end in range(1, len(text) + 1):
-        top, begin, chosen = best[end - 1 - base] + least, end - 1, -1
-        single = pieces.get(text[end - 1])
-        if single is not None:
-            top, chosen = best[end - 1 - base] + single[0], single[1]
-        for start in range(end - 2, max(base, end - longest) - 1, -1):
-            piece = pieces.get(text[start:end])
-            if piece is not None and best[start - base] + piece[0] >= top:
-                top, begin, chosen = best[start - base] + piece[0], start, piece[1]
-        best.append(top)
-        back.append(begin)
-        last.append(chosen)
-        if end - base >= 4 * longest and end % longest == 0:
-            # Follow the open paths back until they meet.
-            ends = set(range(end - longest + 1, end + 1))
-            while len(ends) > 1:
-                furthest = max(ends)
-                ends.remove(furthest)
-                ends.add(back[furthest - base])
-            met = ends.pop()
-            if met > base:
-                yield from path(base, met)
-                best, back, last = best[met - base :], back[met - base :], last[met - base :]
-                base = met
+    reached = 0
+    # All pieces in the text, by their last character and the longest first; a mark stands for the end.
+    for at, (size, score, piece) in chain(pieces.iter(text), [(len(text) - 1, (0, 0.0, -1))]):
+        while reached <= at:
+            if reached - base >= 4 * longest and reached % longest == 0:
+                # Follow the open paths back until they meet.
+                ends = set(range(reached - longest + 1, reached + 1))
+                while len(ends) > 1:
+                    furthest = max(ends)
+                    ends.remove(furthest)
+                    ends.add(back[furthest - base])
+                met = ends.pop()
+                if met > base:
+                    yield from path(base, met)
+                    best, back, last = best[met - base :], back[met - base :], last[met - base :]
+                    base = met
+            best.append(best[-1] + least)
+            back.append(reached)
+            last.append(-1)
+            reached += 1
+        total = best[-1 - size] + score
+        if total > best[-1] or last[-1] < 0 <= piece:
+            best[-1], back[-1], last[-1] = total, reached - size, piece
     yield from path(base, len(text))
 
 
 _remembered: dict[str, bytes] = {}
-_WORD = re.compile(" *[^ ]+| +")
-
-
-def _ids(text: str, vocabulary: Vocabulary) -> bytes:
-    """Ids of ``text`` as 32-bit numbers."""
-    if not text:
-        return b""
-    parts = []
-    for word in _WORD.findall(" " + text):
-        known = _remembered.get(word)
-        if known is None:
-            known = array("i", segment(word, vocabulary)).tobytes()
-            if len(word) <= LONGEST:
-                if len(_remembered) >= REMEMBERED:
-                    _remembered.clear()
-                _remembered[word] = known
-        parts.append(known)
-    return b"".join(parts)
+
+
+def _word_ids(word: str, vocabulary: Vocabulary) -> bytes:
+    """Ids of ``word``, with the blanks before it, as 32-bit numbers."""
+    known = _remembered.get(word)
+    if known is None:
+        known = array("i", segment(word, vocabulary)).tobytes()
+        if len(word) <= LONGEST:
+            if len(_remembered) >= REMEMBERED:
+                _remembered.clear()
+            _remembered[word] = known
+    return known
+
+
+def _joined(parts: pa.Array) -> tuple[memoryview | bytes, np.ndarray]:
+    """Bytes of all ``parts`` behind each other, and where each part begins, then the end."""
+    _, ends, data = parts.buffers()
+    ends = np.frombuffer(ends, np.int64)[parts.offset : parts.offset + len(parts) + 1] if len(parts) else np.zeros(1, np.int64)
+    return memoryview(data or b"")[ends[0] : ends[-1]], ends - ends[0]
+
+
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """Lists of ids. Every different word is searched once; the rest is copying."""
+    texts = texts.cast(pa.large_string())
+    # The model puts a blank before a text that is not empty.
+    blank, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    led = pc.if_else(pc.equal(texts, nothing), texts, pc.binary_join_element_wise(blank, texts, nothing))
+    data, bounds = _joined(pc.fill_null(led, ""))
+    is_blank = np.frombuffer(data, np.uint8) == ord(" ")
+    begins = is_blank.copy()
+    begins[1:] &= ~is_blank[:-1]
+    begins[bounds[:-1][bounds[:-1] < len(is_blank)]] = True
+    starts = np.flatnonzero(begins)
+    edges = pa.py_buffer(np.append(starts, len(is_blank)))
+    words = pa.LargeStringArray.from_buffers(len(starts), edges, pa.py_buffer(data)).dictionary_encode()
+    known = pa.array([_word_ids(w, vocabulary) for w in words.dictionary.to_pylist()], pa.large_binary())
+    ids, ends = _joined(known.take(words.indices))
+    sizes = ends[np.searchsorted(starts, bounds)] // 4
+    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(ids, np.int32)), mask=texts.is_null())
 
 
 def _schema(df: DataFrame, added: str) -> str:
@@ -154,14 +183,8 @@ def encode(docs: DataFrame, *keep: str, model_file: str | None = None) -> DataFr
         vocabulary = held.value
         for batch in batches:
             for at, texts in slices(batch["_text"]):
-                found = [None if t is None else _ids(t, vocabulary) for t in texts.to_pylist()]
-                sizes = np.cumsum([0] + [len(f or b"") // 4 for f in found], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(
-                    pa.array(sizes), pa.array(np.frombuffer(b"".join(f or b"" for f in found), np.int32)),
-                    mask=pa.array([f is None for f in found]),
-                )
                 part = batch.slice(at, len(texts))
-                yield pa.RecordBatch.from_arrays([part[c] for c in keep] + [ids], names=[*keep, "ids"])
+                yield pa.RecordBatch.from_arrays([part[c] for c in keep] + [_encoded(texts, vocabulary)], names=[*keep, "ids"])
 
     read = docs.select(*keep, docs["text"].alias("_text"))
     return read.mapInArrow(run, _schema(read.drop("_text"), "ids array<int>"))
@@ -176,19 +199,20 @@ def decode(encoded: DataFrame, *keep: str, model_file: str | None = None) -> Dat
     held = spark.sparkContext.broadcast(load_vocabulary(model_file or default_model()).texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = held.value
+        # The piece behind the last one stands for ids outside the vocabulary.
+        known = pa.array([*held.value, b"\xff"], pa.large_binary())
 
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                ids = part["_ids"]
-                # One lookup for all ids of the part; each text is a stretch of the joined pieces.
-                numbers = ids.flatten().fill_null(-1).to_pylist()
-                pieces = [known[i] if 0 <= i < len(known) else b"\xff" for i in numbers]
+                numbers = part["_ids"].flatten().fill_null(-1).to_numpy()
+                numbers = np.where((numbers < 0) | (numbers >= len(known)), len(known) - 1, numbers)
+                # Each text is a stretch of the joined pieces.
+                data, ends = _joined(known.take(pa.array(numbers)))
                 texts, end = [], 0
-                for size in ids.value_lengths().to_pylist():
+                for size in part["_ids"].value_lengths().to_pylist():
                     begin, end = end, end + (size or 0)
-                    joined = b"".join(pieces[begin:end])
+                    joined = bytes(data[ends[begin] : ends[end]])
                     texts.append(None if size is None else joined.removeprefix(b" ").decode("utf-8", "replace"))
                 yield pa.RecordBatch.from_arrays([part[c] for c in keep] + [pa.array(texts, pa.string())], names=[*keep, "text"])
 
