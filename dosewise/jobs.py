@@ -183,14 +183,14 @@ def ingest_site_doses(spark: SparkSession, tables_dir: str, output_path: str | N
 def site_doses_current_state(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Latest version of every feed key (day, site, supplier, age band), stored by month.
 
-    The table has the layout the merge, the streams and ``dosewise.feed_state.path``
-    use, so it can serve directly as the stored current state. Without an
-    output path each run gets a folder of its own, so no month of an earlier
-    run shows up in the result.
+    The table has the layout that the merge, the streams and the feed metrics
+    read, so it can serve directly as the stored current state. It replaces
+    the whole table of an earlier run at ``output_path``; without a path each
+    run gets a folder of its own.
     """
     (feed,) = _read(spark, tables_dir, "site_doses")
     path = _out(spark, f"site_doses_current_state/{uuid.uuid4().hex}", output_path)
-    feed_table.export(ingest.site_doses_current_state(feed), path)
+    feed_table.export(ingest.site_doses_current_state(feed), path, whole=True)
     return feed_table.read_state(spark, path)
 
 
@@ -388,68 +388,74 @@ def days_to_half_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- per-site feed metrics -------------------------------------------------------------
 
 
-FEED_STATE_CONF = "dosewise.feed_state.path"
-
-
-def _feed_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed's current state: the stored table named by ``dosewise.feed_state.path``
-    (written by ``export_current_state_by_month``), else computed from the raw feed."""
-    stored = spark.conf.get(FEED_STATE_CONF, None)
-    if stored:
-        return feed_table.read_state(spark, stored)
+def _feed_state(spark: SparkSession, tables_dir: str, state_path: str | None, *columns: str) -> DataFrame:
+    """``columns`` of the feed's current state: from the table at ``state_path`` (written by
+    ``export_current_state_by_month``) if one is given, else from the raw feed."""
+    if state_path:
+        return feed_table.read_state(spark, state_path)
     (feed,) = _read(spark, tables_dir, "site_doses")
-    return ingest.site_doses_current_state(feed)
+    return ingest.latest_feed_columns(feed, *columns)
 
 
-def top_sites_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_sites_per_area(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """The five sites with the most doses in each area."""
-    return feed_metrics.top_sites_per_area(_feed_state(spark, tables_dir))
+    state = _feed_state(spark, tables_dir, state_path, "area_code", "male_doses", "female_doses")
+    return feed_metrics.top_sites_per_area(state)
 
 
-def site_mean_daily_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def site_mean_daily_doses(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Mean doses per active day for every site, with its first and last active day."""
-    return feed_metrics.site_mean_daily_doses(_feed_state(spark, tables_dir))
+    state = _feed_state(spark, tables_dir, state_path, "area_code", "male_doses", "female_doses")
+    return feed_metrics.site_mean_daily_doses(state)
 
 
-def age_band_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def age_band_month_pivot(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """National monthly doses with one column per age band."""
-    return feed_metrics.age_band_month_pivot(_feed_state(spark, tables_dir))
+    state = _feed_state(spark, tables_dir, state_path, "male_doses", "female_doses")
+    return feed_metrics.age_band_month_pivot(state)
 
 
-def monthly_doses_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_doses_by_supplier(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Doses per supplier and month."""
-    return feed_metrics.monthly_doses_by_supplier(_feed_state(spark, tables_dir))
+    state = _feed_state(spark, tables_dir, state_path, "male_doses", "female_doses", "first_doses", "second_doses", "booster_doses")
+    return feed_metrics.monthly_doses_by_supplier(state)
 
 
-def supplier_share_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+def supplier_share_by_area(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Share of each supplier in each area's doses."""
-    return feed_metrics.supplier_share_by_area(_feed_state(spark, tables_dir))
+    state = _feed_state(spark, tables_dir, state_path, "area_code", "male_doses", "female_doses")
+    return feed_metrics.supplier_share_by_area(state)
 
 
-def doses_by_age_band_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def doses_by_age_band_month(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Doses per area, age band and month by sex and dose number."""
-    return feed_metrics.doses_by_age_band_month(_feed_state(spark, tables_dir))
+    state = _feed_state(spark, tables_dir, state_path, "area_code", "male_doses", "female_doses", "first_doses", "second_doses", "booster_doses")
+    return feed_metrics.doses_by_age_band_month(state)
 
 
-def female_share_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+def female_share_by_age_band(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Share of doses given to women in each age band."""
-    return feed_metrics.female_share_by_age_band(_feed_state(spark, tables_dir))
+    state = _feed_state(spark, tables_dir, state_path, "male_doses", "female_doses")
+    return feed_metrics.female_share_by_age_band(state)
 
 
-def second_dose_completion_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+def second_dose_completion_by_area(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Second doses against first doses per area, by age band and overall."""
-    return feed_metrics.second_dose_completion_by_area(_feed_state(spark, tables_dir))
+    state = _feed_state(spark, tables_dir, state_path, "area_code", "first_doses", "second_doses")
+    return feed_metrics.second_dose_completion_by_area(state)
 
 
-def approx_median_doses_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_median_doses_by_age_band(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Approximate median doses per feed row by age band and month."""
-    return feed_metrics.approx_median_doses_by_age_band(_feed_state(spark, tables_dir))
+    state = _feed_state(spark, tables_dir, state_path, "male_doses", "female_doses")
+    return feed_metrics.approx_median_doses_by_age_band(state)
 
 
-def active_sites_per_area_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def active_sites_per_area_month(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Sites reporting and active per area and month, against the sites registered."""
     (sites,) = _read(spark, tables_dir, "sites")
-    return feed_metrics.active_sites_per_area_month(_feed_state(spark, tables_dir), sites)
+    state = _feed_state(spark, tables_dir, state_path, "area_code", "male_doses", "female_doses")
+    return feed_metrics.active_sites_per_area_month(state, sites)
 
 
 def approx_distinct_sites_per_area_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -509,10 +515,11 @@ def restated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.restated_keys(typed)
 
 
-def reconcile_summary_with_site_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reconcile_summary_with_site_feed(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Area-days where the daily summary and the feed's current state disagree."""
     (summary,) = _read(spark, tables_dir, "daily_summary")
-    return quality.reconcile_summary_with_site_feed(summary, _feed_state(spark, tables_dir))
+    state = _feed_state(spark, tables_dir, state_path, "area_code", "male_doses", "female_doses")
+    return quality.reconcile_summary_with_site_feed(summary, state)
 
 
 # --- stored current-state table ----------------------------------------------------

@@ -44,6 +44,17 @@ def latest_versions(typed_feed: DataFrame) -> DataFrame:
     )
 
 
+def latest_columns(typed_feed: DataFrame, *columns: str) -> DataFrame:
+    """The feed key and only ``columns`` of each key's latest version, in one aggregate.
+
+    Metrics need a few of the feed's columns, so only those move. Exact
+    repeats do not matter for the latest version and are not removed first.
+    All values of a key come from the same row; if different rows tie at the
+    latest instant, which one is left open.
+    """
+    return typed_feed.groupBy(*FEED_KEY).agg(*[F.max_by(c, "reported_at").alias(c) for c in columns])
+
+
 def summary_current_state(typed_summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(clean, conflicts)`` for the daily summary keyed by day and area.
 

@@ -20,7 +20,7 @@ def _pct(doses: str, residents: str = "residents"):
     return round_ratio_half_up(F.col(doses) * F.lit(100), F.col(residents), 2)
 
 
-def coverage_by_area(daily_summary: DataFrame, population: DataFrame, aliases: DataFrame, areas: DataFrame) -> DataFrame:
+def _area_coverage(daily_summary: DataFrame, population: DataFrame, aliases: DataFrame, areas: DataFrame) -> DataFrame:
     normalized, _ = normalize_population(population, aliases, areas)
     residents = normalized.where("resolved").select("area_name", "residents")
     doses = daily_summary.dropDuplicates().groupBy("area_name").agg(
@@ -28,17 +28,21 @@ def coverage_by_area(daily_summary: DataFrame, population: DataFrame, aliases: D
         F.coalesce(F.sum("booster_doses"), F.lit(0)).alias("booster_doses"),
     )
     joined = residents.join(doses, "area_name", "inner").join(zone_by_name(areas), "area_name", "left")
-    scored = joined.select(
+    return joined.select(
         "area_name", "zone", "residents", "first_doses", "second_doses", "booster_doses",
         _pct("first_doses").alias("first_pct"), _pct("second_doses").alias("second_pct"),
         _pct("booster_doses").alias("booster_pct"),
     )
+
+
+def coverage_by_area(daily_summary: DataFrame, population: DataFrame, aliases: DataFrame, areas: DataFrame) -> DataFrame:
+    scored = _area_coverage(daily_summary, population, aliases, areas)
     ranked = number_rows(scored, [F.desc("first_pct"), F.asc("area_name")], name="position")
     return ranked.select(*scored.columns, "position")
 
 
 def coverage_by_zone(daily_summary: DataFrame, population: DataFrame, aliases: DataFrame, areas: DataFrame) -> DataFrame:
-    per_area = coverage_by_area(daily_summary, population, aliases, areas)
+    per_area = _area_coverage(daily_summary, population, aliases, areas)
     per_zone = per_area.groupBy("zone").agg(
         F.count(F.lit(1)).alias("areas"), F.sum("residents").alias("residents"),
         F.sum("first_doses").alias("first_doses"), F.sum("second_doses").alias("second_doses"),

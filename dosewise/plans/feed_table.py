@@ -44,13 +44,14 @@ STATE_SCHEMA = T.StructType(
 _CLUSTER = ["site_code", "admin_day", "supplier", "age_band"]
 
 
-def export(state: DataFrame, path: str) -> DataFrame:
+def export(state: DataFrame, path: str, whole: bool = False) -> DataFrame:
     """Write the current state by month; return rows and doses per month folder of the table.
 
-    The summary is read from the stored table, so the state is not computed
-    a second time.
+    Months that ``state`` does not hold stay in the table unless it is
+    replaced as a ``whole``. The summary is read from the stored table, so
+    the state is not computed a second time.
     """
-    write_by_month(state.select(*FEED_STATE_COLUMNS), path, "admin_day", _CLUSTER)
+    write_by_month(state.select(*FEED_STATE_COLUMNS), path, "admin_day", _CLUSTER, whole)
     stored = read_by_month(state.sparkSession, path, STATE_SCHEMA)
     return month_summary(stored).select(MONTH_COL, "feed_rows", "doses")
 
@@ -73,19 +74,21 @@ def pending_changes(stored: DataFrame, typed_increment: DataFrame) -> DataFrame:
     """Increment keys whose latest version is newer than the stored row, or that are new.
 
     Takes validated rows. ``versions`` of an updated key adds the
-    increment's distinct versions to the stored count. The stored row's
-    values come along as ``prev_*`` columns (null for a new key), so callers
-    can turn a change into deltas of running totals.
+    increment's distinct newer versions to the stored count, so stored rows
+    that the increment repeats do not count again. The stored row's values
+    come along as ``prev_*`` columns (null for a new key), so callers can
+    turn a change into deltas of running totals.
     """
-    incoming = latest_versions(typed_increment)
+    stored_at = stored.select(*FEED_KEY, F.col("reported_at").alias("_stored_at"))
+    newer = typed_increment.join(stored_at, list(FEED_KEY), "left").where(
+        F.col("_stored_at").isNull() | (F.col("reported_at") > F.col("_stored_at"))
+    )
     current = stored.select(
         *FEED_KEY, *[F.col(c).alias(PREVIOUS_PREFIX + c) for c in FEED_STATE_COLUMNS if c not in FEED_KEY]
     )
-    joined = incoming.join(current, list(FEED_KEY), "left")
-    stored_at = F.col(PREVIOUS_PREFIX + "reported_at")
-    newer = stored_at.isNull() | (F.col("reported_at") > stored_at)
+    joined = latest_versions(newer).join(current, list(FEED_KEY), "left")
     versions = (F.col("versions") + F.coalesce(F.col(PREVIOUS_PREFIX + "versions"), F.lit(0))).cast("int")
-    return joined.where(newer).withColumn("versions", versions)
+    return joined.withColumn("versions", versions)
 
 
 def apply_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from dosewise.operators.current_state import latest_versions, summary_current_state
+from dosewise.operators.current_state import latest_columns, latest_versions, summary_current_state
 from dosewise.operators.validation import validate_daily_summary, validate_site_doses
 
 
@@ -20,6 +20,12 @@ def site_doses_current_state(site_doses: DataFrame) -> DataFrame:
     return latest_versions(typed)
 
 
+def latest_feed_columns(site_doses: DataFrame, *columns: str) -> DataFrame:
+    """Key and ``columns`` of the current state, for metrics that need no more."""
+    typed, _ = validate_site_doses(site_doses)
+    return latest_columns(typed, *columns)
+
+
 def daily_summary_current_state(daily_summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(clean, conflicts)`` of the validated daily summary, keyed by day and area."""
     typed, _ = validate_daily_summary(daily_summary)

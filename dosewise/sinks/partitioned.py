@@ -1,10 +1,10 @@
 """Tables stored as one folder per calendar month, replaced month by month.
 
 A rerun or a merge rewrites only the month folders it touches (dynamic
-partition overwrite); every other folder stays as it is. Rows are written
-from the partitions they already have, with no shuffle of their own: every
-task writes one file per month it holds, so a busy month spreads over all
-tasks and the number of files per month follows the job's parallelism.
+partition overwrite); every other folder stays as it is. Rows are brought
+together by month before they are written, and a busy month is split over
+several tasks, so the number of files follows the size of the table and not
+the job's parallelism.
 """
 
 from __future__ import annotations
@@ -20,15 +20,18 @@ from dosewise.session import checkpoint_dir
 MONTH_COL = "month_start"
 
 
-def write_by_month(df: DataFrame, path: str, day_col: str, cluster_cols: list[str]) -> None:
-    """Store ``df`` with one folder per month of ``day_col``, replacing only those months."""
+def write_by_month(df: DataFrame, path: str, day_col: str, cluster_cols: list[str], whole: bool = False) -> None:
+    """Store ``df`` with one folder per month of ``day_col``, replacing only those months.
+
+    With ``whole`` the table is replaced and no other month stays.
+    """
     claim(df.sparkSession, path)
-    # No extra shuffle: each task writes its rows month by month, sorted by key inside the month.
-    staged = df.withColumn(MONTH_COL, month_start(day_col))
+    # Small months share a task and large ones are split, so files have a useful size.
+    staged = df.withColumn(MONTH_COL, month_start(day_col)).hint("rebalance", F.col(MONTH_COL))
     staged = staged.sortWithinPartitions(F.col(MONTH_COL), *[F.col(c) for c in cluster_cols])
     (
         staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(MONTH_COL)
         .parquet(path)
     )

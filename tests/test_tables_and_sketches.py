@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from dosewise import jobs
 from dosewise.plans import feed_metrics, feed_table, ingest
+from dosewise.sinks.files import write_table
+from dosewise.sinks.guard import claim
 from dosewise.sources.tables import read_table
 
 CUTOFF = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
@@ -170,9 +172,32 @@ def test_feed_metrics_can_read_a_stored_state(spark, small_tables):
     path = os.path.join(tempfile.mkdtemp(prefix="dosewise-stored-state-"), "state")
     jobs.export_current_state_by_month(spark, small_tables, path)
     computed = jobs.monthly_doses_by_supplier(spark, small_tables)
-    spark.conf.set(jobs.FEED_STATE_CONF, path)
-    try:
-        stored = jobs.monthly_doses_by_supplier(spark, small_tables)
-        _same(computed, stored)
-    finally:
-        spark.conf.unset(jobs.FEED_STATE_CONF)
+    _same(computed, jobs.monthly_doses_by_supplier(spark, small_tables, path))
+
+
+def test_a_killed_write_can_be_repeated(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="dosewise-killed-"), "table")
+    claim(spark, path)
+    # What a run leaves that is killed while it writes.
+    os.makedirs(os.path.join(path, "_temporary", "0"))
+    assert write_table(spark.range(3), path).count() == 3
+    assert write_table(spark.range(2), path).count() == 2
+    assert not glob.glob(os.path.join(os.path.dirname(path), ".*"))
+
+
+def test_whole_state_replaces_months_of_an_earlier_run(spark, small_tables):
+    path = os.path.join(tempfile.mkdtemp(prefix="dosewise-whole-"), "state")
+    state = ingest.site_doses_current_state(read_table(spark, small_tables, "site_doses")).checkpoint()
+    feed_table.export(state, path)
+    month = state.where("admin_day >= '2021-03-01' AND admin_day < '2021-04-01'")
+    feed_table.export(month, path, whole=True)
+    _same(feed_table.read_state(spark, path), month)
+
+
+def test_repeated_stored_rows_do_not_count_as_versions(spark, small_tables):
+    feed = read_table(spark, small_tables, "site_doses")
+    path = os.path.join(tempfile.mkdtemp(prefix="dosewise-repeat-"), "state")
+    feed_table.export(ingest.site_doses_current_state(feed.where(F.col("reported_at") < F.lit(CUTOFF))), path)
+    # The later release holds all rows again, not only the new ones.
+    merged = feed_table.merge_increment(spark, path, feed)
+    _same(merged, ingest.site_doses_current_state(feed))
