@@ -196,19 +196,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         "band", "rep", F.coalesce("root", "rep").alias("root")
     ).checkpoint()
     open_bands = (
-        grouped.groupBy(F.col("band").alias("_band")).agg(F.min("root").alias("_x"), F.max("root").alias("_y"))
-        .where("_x < _y").select("_band").checkpoint()
+        grouped.groupBy(F.col("band").alias("_band"), "root").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("_band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("root", F.struct("n", "root")).alias("main"))
+        .where("groups > 1").select("_band", "main").checkpoint()
     )
     across = (
         grouped.join(open_bands, F.col("band") == F.col("_band")).join(sets, F.col("rep") == F.col("id"))
-        .select("band", "rep", "root", "bits", "keys")
+        .select("band", "rep", "root", "main", "bits", "keys")
     )
-    x, y = across.alias("x"), across.alias("y")
+    # One side leaves out the key's largest group, whose documents need not meet each other.
+    x, y = across.where("root != main").alias("x"), across.alias("y")
+    apart = (F.col("y.root") == F.col("y.main")) | (F.col("x.root") < F.col("y.root"))
     # A pair that shares several keys is made at the first one only.
     first = F.get(F.filter(F.zip_with("x.keys", "y.keys", lambda i, j: F.when(i == j, i)), lambda i: i.isNotNull()), F.lit(0))
     here = first == F.col("x.band").bitwiseAND(F.lit(SHORT)).cast("int")
     more = (
-        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
+        x.join(y, (F.col("x.band") == F.col("y.band")) & apart
                & F.when(maybe_alike(F.col("x.bits"), F.col("y.bits")), here).otherwise(False))
         .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
     )
