@@ -14,8 +14,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dosewise.operators.names import normalize_population as _normalize_population
+from dosewise.operators.names import resolve_spellings
 from dosewise.operators.validation import validate_daily_summary, validate_site_doses
 from dosewise.plans import (
     clustering,
@@ -24,6 +26,7 @@ from dosewise.plans import (
     feed_table,
     forecasting,
     ingest,
+    planning,
     population,
     quality,
     register,
@@ -31,6 +34,7 @@ from dosewise.plans import (
     reports,
     summary_metrics,
 )
+from dosewise.sources.csv_files import read_positional_csv
 from dosewise.sources.register_text import drop_header_lines as _drop_header_lines
 from dosewise.sources.register_text import split_positional
 from dosewise.session import output_dir as _default_output
@@ -153,6 +157,43 @@ def run_published_reports(spark: SparkSession, tables_dir: str, output_root: str
     return result
 
 
+#: Where the published files hold the columns that the reports read, counted from 0.
+PUBLISHED_POSITIONS = {
+    "daily_summary": {"admin_date": (0, T.StringType()), "total_doses": (2, T.LongType()),
+                      "first_doses": (5, T.LongType()), "area_name": (11, T.StringType())},
+    "sites": {"area_name": (6, T.StringType())},
+    "site_doses": {"admin_date": (0, T.StringType()), "age_band": (3, T.StringType()),
+                   "female_doses": (5, T.LongType()), "area_name": (12, T.StringType())},
+    "population": {"area_name": (0, T.StringType()), "residents": (1, T.LongType())},
+}
+
+
+def reports_from_published_files(spark: SparkSession, files: dict[str, str], areas: DataFrame, output_root: str | None = None,
+                                 positions: dict[str, dict] = PUBLISHED_POSITIONS) -> DataFrame:
+    """The three text reports straight from the published text files, read by position.
+
+    ``files`` maps daily_summary, sites, site_doses and population to their
+    paths. Each report goes to its own folder under ``output_root``. Empty
+    fields are missing values; other text that is no number or date fails the
+    job.
+    """
+    root = _out(spark, "reports_from_published_files", output_root)
+    summary, sites, feed, people = (
+        read_positional_csv(spark, files[name], positions[name], empty_is_null=True)
+        for name in ("daily_summary", "sites", "site_doses", "population")
+    )
+    written = {
+        "daily_rate": report_text.daily_rate_lines(reports.daily_rate_per_centre(summary, sites)),
+        "demographic": report_text.demographic_lines(reports.demographic_monthly_stats(feed)),
+        "top_coverage": report_text.top_coverage_lines(reports.top_coverage_by_zone(summary, people, areas)),
+    }
+    result = None
+    for name, lines in written.items():
+        report = _text_report(lines, posixpath.join(root, name)).select(F.lit(name).alias("report_name"), "line_no", "line")
+        result = report if result is None else result.unionByName(report)
+    return result
+
+
 # --- ingestion and current state -------------------------------------------------------
 
 
@@ -262,6 +303,11 @@ def unmatched_population_names(spark: SparkSession, tables_dir: str) -> DataFram
     return population.unmatched_population_names(people, aliases, areas)
 
 
+def resolve_area_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The official area behind each legacy spelling, listed as an alias or not."""
+    return resolve_spellings(*_read(spark, tables_dir, "population", "area_aliases", "areas"))
+
+
 # --- daily summary metrics --------------------------------------------------------------
 
 
@@ -522,6 +568,29 @@ def reconcile_summary_with_site_feed(spark: SparkSession, tables_dir: str, state
     return quality.reconcile_summary_with_site_feed(summary, state)
 
 
+# --- planning --------------------------------------------------------------------------
+
+
+def site_capacity_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doses per site and day against the site's declared capacity, to find overloaded and idle sites."""
+    return planning.site_capacity_utilisation(*_read(spark, tables_dir, "site_doses", "site_capacity"))
+
+
+def supplier_stock_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of supply left per area and supplier, to plan shipments."""
+    return planning.supplier_stock_days(*_read(spark, tables_dir, "site_doses", "deliveries"))
+
+
+def second_dose_lag_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical days between first and second doses per supplier and area."""
+    return planning.second_dose_lag_by_supplier(*_read(spark, tables_dir, "dose_cohorts"))
+
+
+def nowcast_recent_doses_by_area(spark: SparkSession, tables_dir: str, release=planning.DEFAULT_RELEASE) -> DataFrame:
+    """What each area's latest daily doses will come to once late site reports are in."""
+    return planning.nowcast_recent_doses_by_area(*_read(spark, tables_dir, "site_doses"), release)
+
+
 # --- stored current-state table ----------------------------------------------------
 
 

@@ -6,7 +6,7 @@ changed upstream file fails loudly instead of shifting columns.
 
 from pyspark.sql import types as T
 
-_S, _L, _TS = T.StringType(), T.LongType(), T.TimestampType()
+_S, _L, _TS, _D = T.StringType(), T.LongType(), T.TimestampType(), T.DateType()
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -44,6 +44,16 @@ SITE_DOSES = _struct(
     ("site_code", _S), ("reported_at", _TS),
 )
 
+SITE_CAPACITY = _struct(("site_code", _S), ("daily_capacity", _L), ("valid_from", _D), ("valid_to", _D))
+
+DELIVERIES = _struct(
+    ("area_code", _S), ("supplier", _S), ("delivery_day", _D), ("doses_delivered", _L), ("delivery_id", _L),
+)
+
+DOSE_COHORTS = _struct(
+    ("area_code", _S), ("supplier", _S), ("first_dose_week", _D), ("second_dose_week", _D), ("persons", _L),
+)
+
 TABLES: dict[str, T.StructType] = {
     "areas": AREAS,
     "population": POPULATION,
@@ -52,6 +62,9 @@ TABLES: dict[str, T.StructType] = {
     "site_register_lines": SITE_REGISTER_LINES,
     "daily_summary": DAILY_SUMMARY,
     "site_doses": SITE_DOSES,
+    "site_capacity": SITE_CAPACITY,
+    "deliveries": DELIVERIES,
+    "dose_cohorts": DOSE_COHORTS,
 }
 
 # Column order of the published site register text (one header per chunk).

@@ -74,18 +74,29 @@ def read_positional_csv(
     spark: SparkSession,
     path: str,
     positions: dict[str, tuple[int, T.DataType]],
+    empty_is_null: bool = False,
 ) -> DataFrame:
-    """Pick fields by zero-based position from a headed, comma-split text file.
+    """Pick fields by zero-based position from a headed, comma-split text file or folder of files.
 
     Lines are split at every comma, ignoring quotes, as positional readers
     do; every line equal to the header line and every empty line drop. The
-    header is the first line of the file.
+    header is the first line of the first file by name. A line without one of
+    the positions fails the job, and so does an empty number or date unless
+    ``empty_is_null``.
     """
     lines = spark.read.text(path)
-    header = spark.read.text(path).limit(1).select(F.col("value").alias("_header"))
-    data = lines.join(F.broadcast(header), F.col("value") == F.col("_header"), "left_anti")
-    data = data.where(F.col("value") != "")
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    header = lines.select("value", place.alias("_place")).agg(F.min_by("value", "_place").alias("_header"))
+    # Plain conditions stay ahead of later ones, which may fail on the text of a header.
+    data = lines.where((F.col("value") != "") & (F.col("value") != header.scalar()))
     pieces = F.split(F.col("value"), ",", -1)
-    return data.select(
-        *[_checked_cast(F.get(pieces, pos), name, dtype, True) for name, (pos, dtype) in positions.items()]
-    )
+
+    def field(name: str, position: int, dtype: T.DataType) -> Column:
+        text = F.get(pieces, position)
+        if not empty_is_null:
+            return _checked_cast(text, name, dtype, True)
+        value = _checked_cast(F.when(text != "", text), name, dtype, False)
+        message = F.concat(F.lit(f"no column {name} in line: "), F.col("value"))
+        return F.when(text.isNull(), F.raise_error(message)).otherwise(value).alias(name)
+
+    return data.select(*[field(name, position, dtype) for name, (position, dtype) in positions.items()])

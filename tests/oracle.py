@@ -10,6 +10,7 @@ import duckdb
 
 TABLE_NAMES = (
     "areas", "population", "area_aliases", "sites", "site_register_lines", "daily_summary", "site_doses",
+    "site_capacity", "deliveries", "dose_cohorts",
 )
 
 

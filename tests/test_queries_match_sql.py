@@ -11,7 +11,7 @@ import os
 import pytest
 
 from dosewise import jobs
-from dosewise.plans import coverage, feed_metrics, feed_table, ingest, population, quality, register, report_text, reports
+from dosewise.plans import coverage, feed_metrics, feed_table, ingest, planning, population, quality, register, report_text, reports
 from dosewise.plans import summary_metrics as sm
 from tests.oracle import assert_matches_sql
 
@@ -81,6 +81,10 @@ CASES = {
     "restated_keys": (jobs.restated_keys, quality.RESTATED_KEYS_SQL),
     "reconcile_summary_with_site_feed": (
         jobs.reconcile_summary_with_site_feed, quality.RECONCILE_SUMMARY_WITH_SITE_FEED_SQL),
+    "site_capacity_utilisation": (jobs.site_capacity_utilisation, planning.SITE_CAPACITY_UTILISATION_SQL),
+    "supplier_stock_days": (jobs.supplier_stock_days, planning.SUPPLIER_STOCK_DAYS_SQL),
+    "second_dose_lag_by_supplier": (jobs.second_dose_lag_by_supplier, planning.SECOND_DOSE_LAG_BY_SUPPLIER_SQL),
+    "nowcast_recent_doses_by_area": (jobs.nowcast_recent_doses_by_area, planning.NOWCAST_RECENT_DOSES_BY_AREA_SQL),
 }
 
 
