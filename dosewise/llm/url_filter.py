@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.llm.columns import ascii_lower, bind
+from dosewise.llm.labelled_urls import labelled_urls
 
-#: Labelled addresses the classifier learns from at most, and the size of its feature space.
+#: Labelled addresses the classifier learns from at most, and the size of its feature space. In a
+#: smaller one, n-grams of harmless names fall on those of blocked ones.
 TRAINING_ROWS = 20_000
-FEATURES = 1 << 12
+FEATURES = 1 << 16
 GRAM = 4
 
 
@@ -58,9 +60,9 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def _grams(text: Column, mark: str) -> Column:
-    """Character n-grams with a start and end sign, marked as host or path."""
+    """Character n-grams with a start and end sign, marked as host or path; all digits count as 0, as page numbers mean nothing."""
     return bind(
-        F.split(F.concat(F.lit("^"), text, F.lit("$$$")), ""),
+        F.split(F.concat(F.lit("^"), F.translate(text, "123456789", "0" * 9), F.lit("$$$")), ""),
         lambda c: F.transform(
             F.sequence(F.lit(0), F.greatest(F.size(c) - GRAM, F.lit(0))),
             lambda i: F.concat(F.lit(mark), F.array_join(F.slice(c, i + 1, GRAM), "")),
@@ -105,8 +107,9 @@ def filter_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None
     Returns page_id, host, path, rule (the longest fitting rule, else null),
     verdict (``allow`` or ``block``) and block_score (the classifier's
     probability; null where a rule decides or nothing could be learned).
-    ``labelled`` has host, path and blocked; by default the addresses that the
-    rules decide are the labelled ones. Null urls and urls without ``://``
+    ``labelled`` has host, path and blocked; by default it is the library's own
+    table. Addresses that the rules decide are not learned from: they would
+    only teach the rules' hosts and paths again. Null urls and urls without ``://``
     have an empty host and path and go to the classifier; without a
     classifier they are allowed. Repeated rows stay repeated.
     """
@@ -115,8 +118,9 @@ def filter_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None
         "_hit", longest_rule(F.col("host"), F.col("path"), rules)
     )
     if labelled is None:
-        decided = parts.where(F.col("_hit").isNotNull())
-        labelled = decided.withColumn("blocked", (F.col("_hit.verdict") == "block").cast("int"))
+        labelled = pages.sparkSession.createDataFrame(
+            labelled_urls(), "name string, host string, path string, blocked int"
+        )
     model = fit_url_classifier(labelled)
     if model is None:
         scored = parts.withColumn("_p", F.lit(None).cast("double"))
