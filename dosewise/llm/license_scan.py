@@ -1,11 +1,13 @@
-"""Find licence notices: exact phrases, and text lines that contain a notice almost completely.
-
-Near-complete notices are found by an exact set-similarity join of text lines
-with notice templates. Tokens are ordered by how many documents hold them,
-rarest first. A line that shares enough tokens with a template must share one
-of the template's few rarest (prefix filter), must hold enough template tokens
-at all (length filter), and enough must remain after the first shared one
-(positional filter). Lines that pass are compared in full.
+"""Find licence notices: exact phrases, and stretches of text that contain a notice almost completely.
+
+Near-complete notices are found by an exact set-similarity join of overlapping
+word windows with notice templates. Windows run across line ends and are
+little longer than the template, so wrapped notices are found and words
+scattered over a long text are not. Tokens are ordered by how many documents
+hold them, rarest first. A window that shares enough tokens with a template
+must share one of the template's few rarest (prefix filter), so only windows
+around those words are made. Where the words around one hold enough template
+tokens at all (length filter), its windows are compared in full.
 """
 
 from __future__ import annotations
@@ -70,41 +72,50 @@ def order_tokens(docs: DataFrame, tokens: list[str]) -> dict[str, int]:
 
 
 def similar_notices(docs: DataFrame, templates: dict[str, list[str]], threshold: float) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) that hold at least ``threshold`` of a template's tokens.
+    """Places in ``docs`` (doc_id, text) where a word window holds at least ``threshold`` of a template's tokens.
 
-    Returns doc_id, text_hash, label and score (the share of the template's
-    tokens in the line), one row for each matching line and template.
+    A window has as many words as the template, and room for added ones: the
+    template's length over ``threshold``. Returns doc_id, text_hash, label and
+    score (the highest share of the template's tokens in a window), one row
+    for each template and each of its rare words there.
     """
     spark = SparkSession.active()
-    sets = [(label, sorted(set(t.split()))) for label, notices in templates.items() for t in notices]
-    rank = order_tokens(docs, sorted({t for _, s in sets for t in s}))
-    by_rank = sorted(rank, key=rank.get)
+    notices = [(label, t.split()) for label, listed in templates.items() for t in listed]
+    rank = order_tokens(docs, sorted({t for _, notice in notices for t in notice}))
     prefixes = []
-    for label, tokens in sets:
-        ordered = sorted(rank[t] for t in tokens)
-        need = math.ceil(threshold * len(ordered) - 1e-9)
-        for at, first in enumerate(ordered[: len(ordered) - need + 1]):
-            prefixes.append((first, at, label, ordered, need))
-    table = spark.createDataFrame(prefixes, "first int, at int, label string, template array<int>, need int")
-
-    rare = sorted({by_rank[p[0]] for p in prefixes})
+    for label, notice in notices:
+        tokens = sorted(set(notice), key=rank.get)
+        need = math.ceil(threshold * len(tokens) - 1e-9)
+        window = math.ceil(len(notice) / threshold - 1e-9)
+        prefixes += [(first, label, tokens, need, window) for first in tokens[: len(tokens) - need + 1]]
+    table = spark.createDataFrame(prefixes, "first string, label string, template array<string>, need int, window int")
+
+    rare = sorted({p[0] for p in prefixes})
+    reach = max(p[4] for p in prefixes) - 1
     word = rf"(?i)(?:^|{GAP[:-1]})(?:{'|'.join(rare)})(?:$|{GAP[:-1]})"
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(
-        F.filter(F.split("text", "\n"), lambda line: line.rlike(word))
-    ).alias("line"))
-    ranks = F.array(*map(F.lit, by_rank))
-    known = F.filter(
-        F.transform(F.array_distinct(F.transform(words(F.col("line")), ascii_lower)), lambda w: F.array_position(ranks, w).cast("int") - 1),
-        lambda r: r >= 0,
+
+    def surroundings(w: Column) -> Column:
+        """Each rare word with the words up to ``reach`` before and after it."""
+        found = F.filter(F.transform(w, lambda x, i: F.when(ascii_lower(x).isin(rare), i)), lambda i: i.isNotNull())
+        return F.transform(found, lambda i: F.struct(
+            ascii_lower(F.get(w, i)).alias("first"),
+            F.least(i, F.lit(reach)).alias("at"),
+            F.transform(F.slice(w, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + 1 + reach), ascii_lower).alias("near"),
+        ))
+
+    starts = docs.where(F.col("text").rlike(word)).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.inline(bind(words(F.col("text")), surroundings))
     )
-    blocks = lines.select("doc_id", "text_hash", F.sort_array(known).alias("block"))
-    starts = blocks.select("*", F.posexplode("block").alias("pos", "first"))
+    begin = F.greatest(F.col("at") - F.col("window") + 1, F.lit(0))
+    around = F.slice("near", begin + 1, F.col("at") - begin + F.col("window"))
+    shared = lambda tokens: F.size(F.array_intersect(tokens, F.col("template")))
+    most = lambda near: F.array_max(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(near) - F.col("window") + 1, F.lit(1))),
+        lambda i: shared(F.slice(near, i, F.col("window"))),
+    ))
     # The templates are a parameter of the scan, not data that grows.
-    joined = starts.join(F.broadcast(table), "first").where(
-        (F.size("block") >= F.col("need"))
-        & (1 + F.least(F.size("block") - F.col("pos"), F.size("template") - F.col("at")) - 1 >= F.col("need"))
-    )
-    overlap = F.size(F.array_intersect("block", "template"))
+    joined = starts.join(F.broadcast(table), "first")
+    overlap = bind(around, lambda near: F.when(shared(near) >= F.col("need"), most(near)).otherwise(0))
     return (
         joined.withColumn("overlap", overlap).where(F.col("overlap") >= F.col("need"))
         .select("doc_id", "text_hash", "label", (F.col("overlap") / F.size("template")).alias("score"))
@@ -119,7 +130,7 @@ def scan_licenses(
     Returns doc_id, n_words, places (``struct(at, label)`` for every place of
     a phrase, words counted from 0), labels (distinct and sorted, from phrases
     and similar notices) and score: 1 where a phrase stands, else the highest
-    share of a notice found in one line, 0 without any. Null and empty texts
+    share of a notice found in one word window, 0 without any. Null and empty texts
     have no words and no labels. Repeated rows stay repeated.
     """
     phrases = PHRASES if phrases is None else phrases
