@@ -90,14 +90,14 @@ def _best_sum(text, vocabulary):
         options = [best[end - 1] + vocabulary.least] if text[end - 1] not in vocabulary.pieces else []
         for start in range(max(0, end - vocabulary.longest), end):
             if text[start:end] in vocabulary.pieces:
-                options.append(best[start] + vocabulary.pieces[text[start:end]][0])
+                options.append(best[start] + vocabulary.pieces.get(text[start:end])[1])
         best.append(max(options))
     return best[-1]
 
 
 def test_streamed_segmentation_is_the_best_one():
     vocabulary = load_vocabulary(default_model())
-    score = {i: s for s, i in vocabulary.pieces.values()}
+    score = {i: s for _, s, i in vocabulary.pieces.values()}
     draw = random.Random(3)
     for length in (1, 7, 63, 64, 65, 900):
         text = "".join(draw.choice("aeinrst") for _ in range(length))
