@@ -31,9 +31,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; texts without words stay."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """Keep the first row of each group of near copies, whatever the ids; texts without words stay.
+
+    Rows are stored with a key of their own first, since ids can repeat or be
+    missing and a key made while reading could change from one pass to the next.
+    """
+    stored = output_dir(spark, f"corpus_pipeline/{uuid.uuid4().hex}/keyed")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    keyed = spark.read.parquet(stored)
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_copy"))
+    return keyed.join(copies, F.col("_row") == F.col("_copy"), "left_anti").drop("_row")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from dosewise.llm.language_id import fit_language_model, predict_language
 from dosewise.llm.minhash_dedup import near_duplicates
 from dosewise.llm.nearest_neighbours import nearest
@@ -48,6 +49,14 @@ def test_near_duplicate_groups(docs, shingle):
     assert found == brute.near_duplicate_groups(rows, shingle)
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    # Repeated ids, missing ids, and one id on two different texts.
+    rows = [(1, one), (1, one), (None, one), (None, one + " more"), (2, one), (2, two), (3, ""), (3, None)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text or "")[:2] for r in kept) == ["", "", "a0", "b0"]
+
+
 def test_repeated_passages(docs):
     rows = {r.doc_id: r.text for r in docs.collect()}
     want = dict(zip(rows, brute.kept_after_repeats(rows.values(), 35), strict=True))
