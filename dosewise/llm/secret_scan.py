@@ -25,8 +25,11 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Least entropy in bits a character that counts as random, for hexadecimal strings and all others.
 HEX_BITS, OTHER_BITS = 3.1, 3.8
-#: Harmless strings that look random: UUIDs, numbers, and words that mark a sample value.
-ALLOWED = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9_=+/-]+$|(?i:example|placeholder|changeme)"
+#: Harmless strings that look random: UUIDs and numbers.
+ALLOWED = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9_=+/-]+$"
+#: Words that mark a sample value; they excuse only the part between separators that they stand in.
+SAMPLE = r"(?i:example|placeholder|changeme)"
+PART_END = r"(?<=[=_/-])"
 
 
 def known_secrets(text: Column) -> Column:
@@ -78,13 +81,21 @@ def peak_entropy(token: Column) -> Column:
     return bind(F.split(token, ""), slide)
 
 
+def _without_samples(token: Column) -> Column:
+    """``token`` without the parts that are marked as sample values."""
+    others = F.filter(F.split(token, PART_END), lambda part: ~part.rlike(SAMPLE))
+    return F.when(token.rlike(SAMPLE), F.array_join(others, "")).otherwise(token)
+
+
 def random_strings(text: Column) -> Column:
     """Spans of candidate strings with a random-looking window, allowed strings left out."""
     mixed = lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]") & ~m.rlike(ALLOWED)
     least = lambda m: F.when(m.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(OTHER_BITS))
     return match_spans(
         text, CANDIDATE, "entropy", 3,
-        lambda m: F.when(mixed(m), peak_entropy(m) >= least(m)).otherwise(F.lit(False)),
+        lambda m: bind(
+            _without_samples(m), lambda v: F.when(mixed(v), peak_entropy(v) >= least(v)).otherwise(F.lit(False))
+        ),
     )
 
 
