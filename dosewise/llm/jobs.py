@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dosewise.llm.collocations import collocations
 from dosewise.llm.columns import span_text
 from dosewise.llm.language_id import fit_language_model, predict_language
 from dosewise.llm.license_scan import scan_licenses
 from dosewise.llm.minhash_dedup import near_duplicates
 from dosewise.llm.nearest_neighbours import nearest
+from dosewise.llm.ngram_join import linked_documents
 from dosewise.llm.quality_rules import judge_quality
 from dosewise.llm.repeated_passages import remove_repeats
 from dosewise.llm.secret_scan import scan_secrets
@@ -115,3 +117,14 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document without the passages of 35 and more words that stand elsewhere too."""
     cleaned = remove_repeats(_table(spark, tables_dir, "documents"), 35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def linked_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document, joined by similar sets of five-word n-grams."""
+    return linked_documents(_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    found = collocations(_table(spark, tables_dir, "documents"))
+    return found.select("lang", *_longs("rank"), "phrase", *_longs("a", "l", "r", "n", "score"))

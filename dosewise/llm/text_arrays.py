@@ -72,17 +72,28 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         at = upto
 
 
-def hash_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Hash the words between ASCII white space; null texts have none. ``lower`` folds A-Z."""
+class Found(NamedTuple):
+    """Words of several texts: where each starts and stops in ``data``, and its hash."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    hashes: np.ndarray
+
+
+def find_words(texts: pa.Array, gaps: np.ndarray = _SPACE, lower: bool = False) -> Found:
+    """Words between bytes marked in ``gaps``; null texts have none. ``lower`` folds A-Z in the hashes."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     buffers = texts.buffers()
     bounds = np.frombuffer(buffers[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     size = int(bounds[-1] - bounds[0])
     if not size:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        none = np.zeros(0, np.int64)
+        return Found(none.astype(np.uint8), bounds - bounds[0], none, none, none.view(np.uint64))
     data = np.frombuffer(buffers[2], np.uint8, size, int(bounds[0]))
     bounds = bounds - bounds[0]
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = bounds[:-1][bounds[:-1] < size]
@@ -96,7 +107,13 @@ def hash_words(texts: pa.Array, lower: bool = False) -> Words:
     sums = np.empty(size + 1, np.uint64)
     sums[0] = 0
     np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * up[:size], out=sums[1:])
-    return Words(mix((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, bounds))
+    return Found(data, bounds, starts, stops, mix((sums[stops] - sums[starts]) * down[starts]))
+
+
+def hash_words(texts: pa.Array, lower: bool = False) -> Words:
+    """Hash the words between ASCII white space; null texts have none. ``lower`` folds A-Z."""
+    found = find_words(texts, lower=lower)
+    return Words(found.hashes, np.searchsorted(found.starts, found.bounds))
 
 
 def hash_runs(words: np.ndarray, size: int) -> np.ndarray:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LICENSE_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -95,5 +96,51 @@ def near_duplicate_groups(rows, size, percent=80):
     return {i: (len(sets[i]), find(i)) for i in ids}
 
 
+def collocations(rows, least, most):
+    """(lang, rank, phrase, a, l, r, n, score) for rows of (text, lang)."""
+    counts, total, found = defaultdict(Counter), Counter(), []
+    for text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            total[lang or "und"] += len(words)
+            for k in range(1, 5):
+                counts[lang or "und"].update(tuple(words[i : i + k]) for i in range(len(words) - k + 1))
+    for lang, places in counts.items():
+        phrases = {p: a for p, a in places.items() if len(p) > 1 and a >= least}
+        inner = {
+            p[i : i + k] for p, a in phrases.items() for k in range(2, len(p)) for i in range(len(p) - k + 1)
+            if 100 * a >= 80 * places[p[i : i + k]]
+        }
+        ranked = []
+        for p in phrases.keys() - inner:
+            a = places[p]
+            cuts = [(2_000_000 * a // (places[p[:k]] + places[p[k:]]), k, places[p[:k]], places[p[k:]]) for k in range(1, len(p))]
+            score, _, left, right = min(cuts)
+            ranked.append((-score, -a, " ".join(p).encode(), left, right))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(ranked)[:most], 1):
+            found.append((lang, rank, phrase.decode(), -a, left, right, total[lang], -score))
+    return sorted(found)
+
+
+def hard_negatives(rows, anchors, positives=5, negatives=10):
+    """(anchor, positive, rank, negative, positive score, negative score) for rows of (vec_id, label, embedding)."""
+    known = {
+        i: (label, [math.floor(256 * x) for x in vector])
+        for i, label, vector in rows
+        if label is not None and vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+    }
+    found = []
+    for anchor in sorted(known.keys() & set(anchors)):
+        label, vector = known[anchor]
+        scores = {
+            i: sum(x * y for x, y in zip(vector, v, strict=True)) for i, (_, v) in known.items() if i != anchor and len(v) == len(vector)
+        }
+        order = sorted(scores, key=lambda i: (-scores[i], i))
+        for p in [i for i in order if known[i][0] == label][:positives]:
+            fits = [i for i in order if known[i][0] != label and 30 * scores[p] <= 100 * scores[i] <= 90 * scores[p]]
+            found += [(anchor, p, rank, i, scores[p], scores[i]) for rank, i in enumerate(fits[:negatives], 1)]
+    return sorted(found)
+
+
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
