@@ -29,14 +29,16 @@ from dosewise.session import checkpoint_dir
 #: Most words in a phrase. They are packed into one number, 16 bits each, so a shard has fewer different words than that holds.
 LONGEST, SYMBOLS = 4, (1 << 16) - 1
 #: Places in a shard, and bytes of text behind one range.
-SHARD, RANGE = 1 << 21, 8 << 20
+SHARD, RANGE = 1 << 21, 16 << 20
+#: Pairs with more places than this may have their paths in several ranges. One text in ``SAMPLED`` tells which these are.
+CROWDED, SAMPLED = 500_000, 16
 
 _GAPS = np.zeros(256, bool)
 _GAPS[[*b" \t.,;:!?", *range(10, 14)]] = True
 _BREAKS = _GAPS.copy()
 _BREAKS[[*b" \t"]] = False
 
-_PIECE = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("shortest", pa.int32()), ("symbols", pa.list_(pa.string())),
+_PIECE = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("shortest", pa.int32()), ("longest", pa.int32()), ("symbols", pa.list_(pa.string())),
                     ("paths", pa.list_(pa.int64())), ("weights", pa.list_(pa.int32()))])
 _PATH = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("places", pa.int64())])
 
@@ -67,19 +69,19 @@ class Shard:
         self.joined.append(joined)
         self.size += len(joined)
 
-    def pieces(self, lang: str, parts: int) -> Iterator[pa.RecordBatch]:
+    def pieces(self, lang: str, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
         """The transducer of the words so far, cut by range."""
         if self.size:
-            yield from _cut(np.concatenate(self.words), np.concatenate(self.joined), self.size, self.names, lang, parts)
+            yield from _cut(np.concatenate(self.words), np.concatenate(self.joined), self.size, self.names, lang, parts, common)
 
 
-def _cut(words: np.ndarray, joined: np.ndarray, places: int, names: dict, lang: str, parts: int) -> Iterator[pa.RecordBatch]:
+def _cut(words: np.ndarray, joined: np.ndarray, places: int, names: dict, lang: str, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pieces for the first ``places`` words; those after them only end phrases."""
     known, ids = np.unique(words, return_inverse=True)
     if len(known) >= SYMBOLS:
         half = places // 2
-        yield from _cut(words[: half + LONGEST - 1], joined[: half + LONGEST - 1], half, names, lang, parts)
-        yield from _cut(words[half:], joined[half:], places - half, names, lang, parts)
+        yield from _cut(words[: half + LONGEST - 1], joined[: half + LONGEST - 1], half, names, lang, parts, common)
+        yield from _cut(words[half:], joined[half:], places - half, names, lang, parts, common)
         return
     # Symbols count from 1, so that 0 can stand behind the end of a piece.
     path, whole = np.zeros(places, np.uint64), np.ones(places, bool)
@@ -92,15 +94,15 @@ def _cut(words: np.ndarray, joined: np.ndarray, places: int, names: dict, lang:
     path.sort()
     every, counts = _sums(path, np.ones(places, np.int64))
     hashes, strings = np.r_[np.uint64(0), known], pa.array(["", *(names[h] for h in known.tolist())])
-    for shortest, length in ((1, 1), (2, 2), (3, LONGEST)):
-        cut = np.uint64(16 * (LONGEST - length))
-        paths, weights = _sums(every >> cut << cut, counts)
+    pair = _route(every, hashes, 2)
+    often = np.isin(pair, common)
+    # A range has all paths of a pair; those of a very common pair are cut by their third word too, and the pair is counted apart.
+    for shortest, longest, on in ((1, 1, slice(None)), (2, LONGEST, ~often), (2, 2, often), (3, LONGEST, often)):
+        cut = np.uint64(16 * (LONGEST - longest))
+        paths, weights = _sums(every[on] >> cut << cut, counts[on])
         reaches = _symbols(paths, shortest - 1) > 0
         paths, weights = paths[reaches], weights[reaches]
-        key = np.zeros(len(paths), np.uint64)
-        for k in range(shortest):
-            key = mix(key + hashes[_symbols(paths, k)])
-        range_ = (key % np.uint64(parts)).astype(np.int32)
+        range_ = (_route(paths, hashes, shortest) % np.uint64(parts)).astype(np.int32)
         order = np.argsort(range_, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(range_[order])) + 1) if len(order) else ():
             levels = [_symbols(paths[own], k) for k in range(LONGEST)]
@@ -112,11 +114,19 @@ def _cut(words: np.ndarray, joined: np.ndarray, places: int, names: dict, lang:
             packed = np.zeros(len(own), np.uint64)
             for level in levels:
                 packed = packed << np.uint64(16) | number[level].astype(np.uint64)
-            row = [range_[own[:1]], [lang], [shortest], _one(strings.take(pa.array(np.flatnonzero(used)))),
+            row = [range_[own[:1]], [lang], [shortest], [longest], _one(strings.take(pa.array(np.flatnonzero(used)))),
                    _one(pa.array(packed.view(np.int64))), _one(pa.array(weights[own].astype(np.int32)))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) if not isinstance(c, pa.Array) else c for c, t in zip(row, _PIECE.types, strict=True)], schema=_PIECE)
 
 
+def _route(paths: np.ndarray, hashes: np.ndarray, words: int) -> np.ndarray:
+    """A number for the first ``words`` words of each path; ``hashes`` has those of the symbols."""
+    key = np.zeros(len(paths), np.uint64)
+    for k in range(words):
+        key = mix(key + hashes[_symbols(paths, k)])
+    return key
+
+
 def _one(values: pa.Array) -> pa.Array:
     """One list of all ``values``."""
     return pa.ListArray.from_arrays([0, len(values)], values)
@@ -124,6 +134,8 @@ def _one(values: pa.Array) -> pa.Array:
 
 def _sums(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different numbers of a sorted array, with the sum of their weights."""
+    if not len(values):
+        return values, weights
     first = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
     return values[first], np.add.reduceat(weights, first)
 
@@ -132,7 +144,7 @@ def _symbols(paths: np.ndarray, k: int) -> np.ndarray:
     return (paths >> np.uint64(16 * (LONGEST - 1 - k)) & np.uint64(SYMBOLS)).astype(np.int64)
 
 
-def _shards(parts: int):
+def _shards(parts: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards: dict[str, Shard] = {}
         for batch in batches:
@@ -141,9 +153,9 @@ def _shards(parts: int):
                     shard = shards.setdefault(lang, Shard())
                     shard.add(texts)
                     if shard.size >= SHARD:
-                        yield from shards.pop(lang).pieces(lang, parts)
+                        yield from shards.pop(lang).pieces(lang, parts, common)
         for lang, shard in shards.items():
-            yield from shard.pieces(lang, parts)
+            yield from shard.pieces(lang, parts, common)
 
     return run
 
@@ -152,17 +164,17 @@ def _union(least: int):
     """Paths with at least ``least`` places in the united transducers of all shards, and the number of all words as the empty path."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, int], list] = {}
+        held: dict[tuple, list] = {}
         for batch in batches:
-            for lang, shortest, *piece in zip(*batch.columns[1:], strict=True):
-                held.setdefault((lang.as_py(), shortest.as_py()), []).append([p.values for p in piece])
-        for (lang, shortest), pieces in held.items():
-            yield from _walk(lang, shortest, pieces, least)
+            for *kind, symbols, paths, weights in zip(*batch.columns[1:], strict=True):
+                held.setdefault(tuple(x.as_py() for x in kind), []).append([symbols.values, paths.values, weights.values])
+        for kind, pieces in held.items():
+            yield from _walk(*kind, pieces, least)
 
     return run
 
 
-def _walk(lang: str, shortest: int, pieces: list, least: int) -> Iterator[pa.RecordBatch]:
+def _walk(lang: str, shortest: int, longest: int, pieces: list, least: int) -> Iterator[pa.RecordBatch]:
     symbols = pa.concat_arrays([s for s, _, _ in pieces]).dictionary_encode()
     offsets = np.cumsum([0, *(len(s) for s, _, _ in pieces)])[:-1]
     # Each piece's first symbol is the empty one.
@@ -179,7 +191,7 @@ def _walk(lang: str, shortest: int, pieces: list, least: int) -> Iterator[pa.Rec
     if shortest == 1:
         yield rows(0, pa.array([""]), weights.sum(keepdims=True, dtype=np.int64))
     state, phrases = np.zeros(len(paths), np.int64), []
-    for k in range(LONGEST if shortest == 3 else shortest):
+    for k in range(longest):
         symbol = number[_symbols(paths, k) + offsets]
         on = symbol != nothing
         if not on.all():
@@ -199,15 +211,35 @@ def _walk(lang: str, shortest: int, pieces: list, least: int) -> Iterator[pa.Rec
         yield rows(k + 1, pc.binary_join_element_wise(*(symbols.dictionary.take(pa.array(p)) for p in phrases), " "), places[frequent])
 
 
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word pairs that stand several times in the texts of a slice."""
+    for batch in batches:
+        for _, texts in slices(batch["text"]):
+            words = find_words(pc.ascii_lower(texts), _GAPS).hashes
+            pairs, times = np.unique(mix(mix(words[:-1]) + words[1:]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[times > 1].view(np.int64)), pa.array(times[times > 1])], names=["pair", "times"])
+
+
+def _common_pairs(texts: DataFrame) -> np.ndarray:
+    """Pairs whose paths are too many for one range; at most 100,000. They steer which task counts what, not the result."""
+    some = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0).select("text")
+    often = some.mapInArrow(_pairs, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times")).checkpoint()
+    total = often.agg(F.sum("times")).first()[0] or 0
+    rows = often.where(F.col("times") >= max(CROWDED // SAMPLED, total // 100_000 + 1)).select("pair").collect()
+    return np.array([r[0] for r in rows], np.int64).view(np.uint64)
+
+
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """lang, words, phrase and places of phrases of up to four words that stand ``least`` times, and of the empty one."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shuffle = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(shuffle, size // RANGE + 1)
-    # More ranges than tasks even out the tasks.
-    pieces = texts.mapInArrow(_shards(3 * tasks), "part int, lang string, shortest int, symbols array<string>, paths array<long>, weights array<int>")
-    return pieces.repartition(tasks, "part").mapInArrow(_union(least), "lang string, words int, phrase string, places long")
+    pieces = texts.mapInArrow(
+        _shards(tasks, _common_pairs(texts)),
+        "part int, lang string, shortest int, longest int, symbols array<string>, paths array<long>, weights array<int>",
+    )
+    return pieces.repartitionById(tasks, "part").mapInArrow(_union(least), "lang string, words int, phrase string, places long")
 
 
 def collocations(docs: DataFrame, least: int = 30, most: int = 2000, covered: int = 80) -> DataFrame:

@@ -71,6 +71,11 @@ def test_collocations_are_those_of_brute_force(spark, monkeypatch):
     # Small shards of few different words, as with very many texts.
     monkeypatch.setattr(phrases, "SHARD", 500)
     assert _rows(phrases.collocations(df, most=25)) == expected
+    # Common pairs, whose paths several ranges share.
+    monkeypatch.setattr(phrases, "CROWDED", 200)
+    monkeypatch.setattr(phrases, "SAMPLED", 1)
+    assert len(phrases._common_pairs(df)) > 10
+    assert _rows(phrases.collocations(df, most=25)) == expected
     assert _rows(phrases.collocations(df.where("false"))) == []
 
 
