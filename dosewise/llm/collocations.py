@@ -2,11 +2,11 @@
 
 Texts are read in shards. The words from each place on, four at most, are
 sorted, and equal ones join with their number: a count transducer, whose
-symbols are the shard's own words. It is cut into ranges by leading words, and
-the pieces of all shards that fall in one range are united: symbols are
-matched, paths walked level by level, and weights summed. The weight of a
-state is the number of places where its path's words stand. Paths that are too
-rare end there, since longer ones can only be rarer.
+symbols are words, common ones with fixed symbols. It is cut into ranges by
+leading words, and the pieces of all shards that fall in one range are united:
+symbols are matched, paths walked level by level, and weights summed. The
+weight of a state is the number of places where its path's words stand. Paths
+that are too rare end there, since longer ones can only be rarer.
 
 A phrase's score compares it with its two parts. Their weights stand in
 other ranges, so they are looked up by composing the phrases' parts with the
@@ -16,6 +16,7 @@ united paths, as a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,9 @@ from dosewise.session import checkpoint_dir
 LONGEST, SYMBOLS = 4, (1 << 16) - 1
 #: Places in a shard, and bytes of text behind one range.
 SHARD, RANGE = 1 << 21, 16 << 20
-#: Pairs with more places than this may have their paths in several ranges. One text in ``SAMPLED`` tells which these are.
-CROWDED, SAMPLED = 500_000, 16
+#: So many common words have fixed symbols. Pairs with more than ``CROWDED`` places may have their paths in several ranges. One text in
+#: ``SAMPLED`` tells which words and pairs these are.
+FIXED, CROWDED, SAMPLED = 1 << 15, 500_000, 16
 
 _GAPS = np.zeros(256, bool)
 _GAPS[[*b" \t.,;:!?", *range(10, 14)]] = True
@@ -43,6 +45,14 @@ _PIECE = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("shortest", pa
 _PATH = pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("places", pa.int64())])
 
 
+class Common(NamedTuple):
+    """Hashes of very common words, in order, with the words themselves, and of very common pairs."""
+
+    words: np.ndarray
+    names: pa.Array
+    pairs: np.ndarray
+
+
 class Shard:
     """Words of one language, in order, until they are many enough for a transducer."""
 
@@ -69,33 +79,38 @@ class Shard:
         self.joined.append(joined)
         self.size += len(joined)
 
-    def pieces(self, lang: str, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def pieces(self, lang: str, parts: int, common: Common) -> Iterator[pa.RecordBatch]:
         """The transducer of the words so far, cut by range."""
         if self.size:
             yield from _cut(np.concatenate(self.words), np.concatenate(self.joined), self.size, self.names, lang, parts, common)
 
 
-def _cut(words: np.ndarray, joined: np.ndarray, places: int, names: dict, lang: str, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _cut(words: np.ndarray, joined: np.ndarray, places: int, names: dict, lang: str, parts: int, common: Common) -> Iterator[pa.RecordBatch]:
     """Pieces for the first ``places`` words; those after them only end phrases."""
     known, ids = np.unique(words, return_inverse=True)
-    if len(known) >= SYMBOLS:
+    fixed = np.isin(known, common.words)
+    own = known[~fixed]
+    if len(own) + len(common.words) >= SYMBOLS:
         half = places // 2
         yield from _cut(words[: half + LONGEST - 1], joined[: half + LONGEST - 1], half, names, lang, parts, common)
         yield from _cut(words[half:], joined[half:], places - half, names, lang, parts, common)
         return
-    # Symbols count from 1, so that 0 can stand behind the end of a piece.
+    # 0 stands behind the end of a piece. Common words come first, with the same symbols everywhere, then the shard's own ones.
+    symbol = np.zeros(len(known), np.uint64)
+    symbol[fixed] = 1 + np.searchsorted(common.words, known[fixed])
+    symbol[~fixed] = 1 + len(common.words) + np.arange(len(own))
     path, whole = np.zeros(places, np.uint64), np.ones(places, bool)
     for k in range(LONGEST):
         reach = max(0, min(places, len(ids) - k))
         path <<= np.uint64(16)
-        path[:reach] |= np.where(whole[:reach], ids[k : k + reach] + 1, 0).astype(np.uint64)
+        path[:reach] |= np.where(whole[:reach], symbol[ids[k : k + reach]], np.uint64(0))
         whole[:reach] &= joined[k : k + reach]
         whole[reach:] = False
     path.sort()
     every, counts = _sums(path, np.ones(places, np.int64))
-    hashes, strings = np.r_[np.uint64(0), known], pa.array(["", *(names[h] for h in known.tolist())])
+    hashes, strings = np.r_[np.uint64(0), common.words, own], pa.array([names[h] for h in own.tolist()], pa.string())
     pair = _route(every, hashes, 2)
-    often = np.isin(pair, common)
+    often = np.isin(pair, common.pairs)
     # A range has all paths of a pair; those of a very common pair are cut by their third word too, and the pair is counted apart.
     for shortest, longest, on in ((1, 1, slice(None)), (2, LONGEST, ~often), (2, 2, often), (3, LONGEST, often)):
         cut = np.uint64(16 * (LONGEST - longest))
@@ -104,18 +119,18 @@ def _cut(words: np.ndarray, joined: np.ndarray, places: int, names: dict, lang:
         paths, weights = paths[reaches], weights[reaches]
         range_ = (_route(paths, hashes, shortest) % np.uint64(parts)).astype(np.int32)
         order = np.argsort(range_, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(range_[order])) + 1) if len(order) else ():
-            levels = [_symbols(paths[own], k) for k in range(LONGEST)]
+        for dealt in np.split(order, np.flatnonzero(np.diff(range_[order])) + 1) if len(order) else ():
+            levels = [_symbols(paths[dealt], k) for k in range(LONGEST)]
             used = np.zeros(len(hashes), bool)
             for level in levels:
                 used[level] = True
-            used[0] = True
+            used[: 1 + len(common.words)] = True
             number = np.cumsum(used) - 1
-            packed = np.zeros(len(own), np.uint64)
+            packed = np.zeros(len(dealt), np.uint64)
             for level in levels:
                 packed = packed << np.uint64(16) | number[level].astype(np.uint64)
-            row = [range_[own[:1]], [lang], [shortest], [longest], _one(strings.take(pa.array(np.flatnonzero(used)))),
-                   _one(pa.array(packed.view(np.int64))), _one(pa.array(weights[own].astype(np.int32)))]
+            row = [range_[dealt[:1]], [lang], [shortest], [longest], _one(strings.filter(pa.array(used[1 + len(common.words) :]))),
+                   _one(pa.array(packed.view(np.int64))), _one(pa.array(weights[dealt].astype(np.int32)))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) if not isinstance(c, pa.Array) else c for c, t in zip(row, _PIECE.types, strict=True)], schema=_PIECE)
 
 
@@ -144,7 +159,7 @@ def _symbols(paths: np.ndarray, k: int) -> np.ndarray:
     return (paths >> np.uint64(16 * (LONGEST - 1 - k)) & np.uint64(SYMBOLS)).astype(np.int64)
 
 
-def _shards(parts: int, common: np.ndarray):
+def _shards(parts: int, common: Common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards: dict[str, Shard] = {}
         for batch in batches:
@@ -160,7 +175,7 @@ def _shards(parts: int, common: np.ndarray):
     return run
 
 
-def _union(least: int):
+def _union(least: int, names: pa.Array):
     """Paths with at least ``least`` places in the united transducers of all shards, and the number of all words as the empty path."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,16 +184,18 @@ def _union(least: int):
             for *kind, symbols, paths, weights in zip(*batch.columns[1:], strict=True):
                 held.setdefault(tuple(x.as_py() for x in kind), []).append([symbols.values, paths.values, weights.values])
         for kind, pieces in held.items():
-            yield from _walk(*kind, pieces, least)
+            yield from _walk(*kind, pieces, least, names)
 
     return run
 
 
-def _walk(lang: str, shortest: int, longest: int, pieces: list, least: int) -> Iterator[pa.RecordBatch]:
-    symbols = pa.concat_arrays([s for s, _, _ in pieces]).dictionary_encode()
+def _walk(lang: str, shortest: int, longest: int, pieces: list, least: int, names: pa.Array) -> Iterator[pa.RecordBatch]:
+    own = pa.concat_arrays([s for s, _, _ in pieces]).dictionary_encode()
+    # Common words keep their symbols; the others of a piece are looked up from ``offsets`` on.
+    fixed = len(names)
+    names = pa.concat_arrays([pa.array([""]), names, own.dictionary])
+    number = np.r_[np.arange(fixed + 1), own.indices.to_numpy() + fixed + 1]
     offsets = np.cumsum([0, *(len(s) for s, _, _ in pieces)])[:-1]
-    # Each piece's first symbol is the empty one.
-    number, nothing = symbols.indices.to_numpy(), symbols.indices[0].as_py()
     offsets = np.repeat(offsets, [len(p) for _, p, _ in pieces])
     paths = np.concatenate([p.to_numpy().view(np.uint64) for _, p, _ in pieces])
     weights = np.concatenate([w.to_numpy() for _, _, w in pieces])
@@ -192,8 +209,9 @@ def _walk(lang: str, shortest: int, longest: int, pieces: list, least: int) -> I
         yield rows(0, pa.array([""]), weights.sum(keepdims=True, dtype=np.int64))
     state, phrases = np.zeros(len(paths), np.int64), []
     for k in range(longest):
-        symbol = number[_symbols(paths, k) + offsets]
-        on = symbol != nothing
+        symbol = _symbols(paths, k)
+        symbol = number[np.where(symbol > fixed, symbol + offsets, symbol)]
+        on = symbol > 0
         if not on.all():
             paths, offsets, weights, state, symbol = (x[on] for x in (paths, offsets, weights, state, symbol))
         arcs, state = np.unique(state << 32 | symbol, return_inverse=True)
@@ -208,25 +226,37 @@ def _walk(lang: str, shortest: int, longest: int, pieces: list, least: int) -> I
         phrases = [p[frequent] for p in phrases]
         if not frequent.any():
             return
-        yield rows(k + 1, pc.binary_join_element_wise(*(symbols.dictionary.take(pa.array(p)) for p in phrases), " "), places[frequent])
+        yield rows(k + 1, pc.binary_join_element_wise(*(names.take(pa.array(p)) for p in phrases), " "), places[frequent])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word pairs that stand several times in the texts of a slice."""
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of a slice, and pairs of words that stand in it several times."""
+    schema = pa.schema([("word", pa.string()), ("hash", pa.int64()), ("times", pa.int64())])
     for batch in batches:
         for _, texts in slices(batch["text"]):
-            words = find_words(pc.ascii_lower(texts), _GAPS).hashes
-            pairs, times = np.unique(mix(mix(words[:-1]) + words[1:]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[times > 1].view(np.int64)), pa.array(times[times > 1])], names=["pair", "times"])
+            found = find_words(pc.ascii_lower(texts), _GAPS)
+            words, first, times = np.unique(found.hashes, return_index=True, return_counts=True)
+            names = [found.data[found.starts[i] : found.stops[i]].tobytes().decode() for i in first]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(words.view(np.int64)), pa.array(times)], schema=schema)
+            pairs, times = np.unique(mix(mix(found.hashes[:-1]) + found.hashes[1:]), return_counts=True)
+            pairs, times = pairs[times > 1], times[times > 1]
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(pairs), pa.string()), pa.array(pairs.view(np.int64)), pa.array(times)], schema=schema)
 
 
-def _common_pairs(texts: DataFrame) -> np.ndarray:
-    """Pairs whose paths are too many for one range; at most 100,000. They steer which task counts what, not the result."""
+def common_words(texts: DataFrame) -> Common:
+    """The ``FIXED`` most common words, and pairs whose paths are too many for one range, at most 100,000.
+
+    They come from a part of the texts and steer how paths are written and
+    dealt out; results do not depend on them.
+    """
     some = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0).select("text")
-    often = some.mapInArrow(_pairs, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times")).checkpoint()
-    total = often.agg(F.sum("times")).first()[0] or 0
-    rows = often.where(F.col("times") >= max(CROWDED // SAMPLED, total // 100_000 + 1)).select("pair").collect()
-    return np.array([r[0] for r in rows], np.int64).view(np.uint64)
+    often = some.mapInArrow(_repeated, "word string, hash long, times long").groupBy("word", "hash").agg(F.sum("times").alias("times")).checkpoint()
+    words = sorted((r.hash % (1 << 64), r.word) for r in often.where("word is not null").orderBy(F.desc("times"), "word").limit(FIXED).collect())
+    pairs = often.where("word is null")
+    total = pairs.agg(F.sum("times")).first()[0] or 0
+    crowded = pairs.where(F.col("times") >= max(CROWDED // SAMPLED, total // 100_000 + 1)).select("hash").collect()
+    return Common(np.array([h for h, _ in words], np.uint64), pa.array([w for _, w in words], pa.string()),
+                  np.array([r.hash for r in crowded], np.int64).view(np.uint64))
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
@@ -235,11 +265,12 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shuffle = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(shuffle, size // RANGE + 1)
+    common = common_words(texts)
     pieces = texts.mapInArrow(
-        _shards(tasks, _common_pairs(texts)),
+        _shards(tasks, common),
         "part int, lang string, shortest int, longest int, symbols array<string>, paths array<long>, weights array<int>",
     )
-    return pieces.repartitionById(tasks, "part").mapInArrow(_union(least), "lang string, words int, phrase string, places long")
+    return pieces.repartitionById(tasks, "part").mapInArrow(_union(least, common.names), "lang string, words int, phrase string, places long")
 
 
 def collocations(docs: DataFrame, least: int = 30, most: int = 2000, covered: int = 80) -> DataFrame:

@@ -74,7 +74,9 @@ def test_collocations_are_those_of_brute_force(spark, monkeypatch):
     # Common pairs, whose paths several ranges share.
     monkeypatch.setattr(phrases, "CROWDED", 200)
     monkeypatch.setattr(phrases, "SAMPLED", 1)
-    assert len(phrases._common_pairs(df)) > 10
+    assert len(phrases.common_words(df).pairs) > 10
+    assert _rows(phrases.collocations(df, most=25)) == expected
+    monkeypatch.setattr(phrases, "FIXED", 3)
     assert _rows(phrases.collocations(df, most=25)) == expected
     assert _rows(phrases.collocations(df.where("false"))) == []
 
