@@ -2,9 +2,11 @@
 
 ``export`` writes the current state with one folder per administration
 month. ``merge_increment`` upserts a later release of the feed: a key takes
-the increment's latest version when it is newer than the stored row, new
-keys are inserted, and only the months holding such keys are rewritten. A
-second merge of the same increment finds nothing newer and writes nothing.
+the increment's latest version when it is newer than the stored row, and new
+keys are inserted. Only such rows are written, as the table's next version
+(see :mod:`dosewise.sinks.versions`). A second merge of the same increment
+finds nothing newer and writes nothing. ``load_release`` does the same for
+named releases, each of which makes a version.
 """
 
 from __future__ import annotations
@@ -15,15 +17,10 @@ from pyspark.sql import types as T
 
 from dosewise.operators.current_state import FEED_KEY, FEED_STATE_COLUMNS, latest_versions
 from dosewise.operators.validation import validate_site_doses
-from dosewise.sinks.partitioned import (
-    MONTH_COL,
-    month_summary,
-    months_of,
-    read_by_month,
-    read_months,
-    replace_months,
-    write_by_month,
-)
+from dosewise.session import checkpoint_dir
+from dosewise.sinks.files import write_table
+from dosewise.sinks.partitioned import MONTH_COL, month_summary, months_of, read_by_month, write_by_month
+from dosewise.sinks.versions import VersionedTable
 
 STATE_SCHEMA = T.StructType(
     [
@@ -56,15 +53,19 @@ def export(state: DataFrame, path: str, whole: bool = False) -> DataFrame:
     return month_summary(stored).select(MONTH_COL, "feed_rows", "doses")
 
 
-def read_state(spark: SparkSession, path: str, months: list | None = None) -> DataFrame:
-    """The stored current state, or only its folders for ``months``."""
-    table = read_by_month(spark, path, STATE_SCHEMA) if months is None else read_months(spark, path, STATE_SCHEMA, months)
-    return table.select(*FEED_STATE_COLUMNS)
+def state_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored current state with its versions."""
+    return VersionedTable(spark, path, STATE_SCHEMA, FEED_KEY, "admin_day")
+
 
+def read_state(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The stored current state, or an earlier version of it."""
+    return state_table(spark, path).read(version)
 
-def stored_for(spark: SparkSession, path: str, typed_rows: DataFrame) -> DataFrame:
+
+def stored_for(table: VersionedTable, typed_rows: DataFrame) -> DataFrame:
     """The stored rows that incoming rows can replace: only the months those rows fall in."""
-    return read_state(spark, path, months_of(typed_rows, "admin_day"))
+    return table.read(months=months_of(typed_rows, "admin_day"))
 
 
 PREVIOUS_PREFIX = "prev_"
@@ -91,19 +92,48 @@ def pending_changes(stored: DataFrame, typed_increment: DataFrame) -> DataFrame:
     return joined.withColumn("versions", versions)
 
 
-def apply_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
-    """Rewrite the month folders holding changed keys with the new versions in place."""
-    replace_months(spark, path, STATE_SCHEMA, changes.select(*FEED_STATE_COLUMNS), list(FEED_KEY), "admin_day")
-
-
 def merge_increment(spark: SparkSession, path: str, increment_feed: DataFrame) -> DataFrame:
     """Upsert an increment of raw feed rows into the stored current state; return the table."""
     typed, _ = validate_site_doses(increment_feed)
-    typed = typed.checkpoint()
-    changes = pending_changes(stored_for(spark, path, typed), typed).checkpoint()
+    table = state_table(spark, path)
+    changes = _changes(table, typed)
     if not changes.isEmpty():
-        apply_changes(spark, path, changes)
-    return read_state(spark, path)
+        table.load(changes)
+    return table.read()
+
+
+def _changes(table: VersionedTable, typed: DataFrame) -> DataFrame:
+    checkpoint_dir(table.spark)
+    typed = typed.checkpoint()
+    return pending_changes(stored_for(table, typed), typed).checkpoint()
+
+
+def load_release(spark: SparkSession, path: str, release_feed: DataFrame, release: str, quarantine_path: str) -> int:
+    """Load the raw rows of one release as the next version of the stored state; return its number.
+
+    Loading the latest release again changes nothing, and completes it if it
+    was stopped. A release without new rows makes a version too. Failing rows
+    go to a folder of the release in ``quarantine_path``.
+    """
+    table = state_table(spark, path)
+    latest = table.version()
+    if latest.label == release:
+        return latest.number
+    typed, bad = validate_site_doses(release_feed)
+    write_table(bad, f"{quarantine_path.rstrip('/')}/{release}")
+    changes = _changes(table, typed)
+    return table.load(None if changes.isEmpty() else changes, release)
+
+
+def describe_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Keys, doses and changed keys of every stored version, read from the table."""
+    table = state_table(spark, path)
+    named = spark.createDataFrame([(n, table.version(n).label) for n in table.numbers()], "version int, release string")
+    counted = table.read_all().groupBy("version").agg(
+        F.count(F.lit(1)).alias("feed_keys"), F.sum(F.col("male_doses") + F.col("female_doses")).alias("doses"),
+        F.count_if("changed").alias("changed_keys"),
+    )
+    return named.join(counted, "version", "left").na.fill(0, ["feed_keys", "doses", "changed_keys"])
 
 
 def _export_sql() -> str:

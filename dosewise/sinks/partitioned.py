@@ -1,7 +1,7 @@
 """Tables stored as one folder per calendar month, replaced month by month.
 
-A rerun or a merge rewrites only the month folders it touches (dynamic
-partition overwrite); every other folder stays as it is. Rows are brought
+A rerun rewrites only the month folders it touches (dynamic partition
+overwrite); every other folder stays as it is. Rows are brought
 together by month before they are written, and a busy month is split over
 several tasks, so the number of files follows the size of the table and not
 the job's parallelism.
@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from dosewise.functions import month_start
 from dosewise.sinks.guard import claim, mark
-from dosewise.session import checkpoint_dir
 
 MONTH_COL = "month_start"
 
@@ -26,6 +25,8 @@ def write_by_month(df: DataFrame, path: str, day_col: str, cluster_cols: list[st
     With ``whole`` the table is replaced and no other month stays.
     """
     claim(df.sparkSession, path)
+    if not whole and path_exists(df.sparkSession, f"{path.rstrip('/')}/_versions"):
+        raise FileExistsError(f"{path} has versions, which keep its month folders; load changes into it or replace it as a whole")
     # Small months share a task and large ones are split, so files have a useful size.
     staged = df.withColumn(MONTH_COL, month_start(day_col)).hint("rebalance", F.col(MONTH_COL))
     staged = staged.sortWithinPartitions(F.col(MONTH_COL), *[F.col(c) for c in cluster_cols])
@@ -55,19 +56,12 @@ def read_by_month(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(full).parquet(path)
 
 
-def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/batch_id={batch_id}")
-
-
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, keep_existing: bool = False) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch's rows in their own ``batch_id`` folder.
 
     Writing the same batch again replaces its folder, so a replayed batch is
-    never counted twice; with ``keep_existing`` a folder already written for
-    the batch is left as it is.
+    never counted twice.
     """
-    if keep_existing and batch_written(df.sparkSession, path, batch_id):
-        return
     claim(df.sparkSession, path)
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -90,30 +84,3 @@ def month_summary(table: DataFrame) -> DataFrame:
 def months_of(df: DataFrame, day_col: str) -> list:
     """Distinct calendar months of ``day_col``; at most one value per month of the campaign."""
     return [r[0] for r in df.select(month_start(day_col).alias("m")).distinct().collect()]
-
-
-def read_months(spark: SparkSession, path: str, schema: T.StructType, months: list) -> DataFrame:
-    """Only the given month folders of a month-partitioned table (partition pruning)."""
-    return read_by_month(spark, path, schema).where(F.col(MONTH_COL).isin(months))
-
-
-def replace_months(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    changed: DataFrame,
-    key: list[str],
-    day_col: str,
-) -> None:
-    """Upsert ``changed`` rows by ``key`` into the month folders they fall in.
-
-    Only the months holding a changed row are read and rewritten. The new
-    content of those months is checkpointed first, which detaches it from
-    the files it replaces.
-    """
-    checkpoint_dir(spark)
-    changed = changed.withColumn(MONTH_COL, month_start(day_col))
-    touched = read_months(spark, path, schema, months_of(changed, day_col))
-    kept = touched.join(changed.select(*key), key, "left_anti")
-    content = kept.unionByName(changed.select(*kept.columns)).checkpoint()
-    write_by_month(content.drop(MONTH_COL), path, day_col, key)

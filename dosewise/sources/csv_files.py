@@ -39,23 +39,26 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed CSV file (or folder) with a declared schema.
 
-    Fields are read as text and converted afterwards. Every line equal to
-    the header is dropped, wherever it stands, and blank lines are skipped.
+    Fields are read as text and converted afterwards. Columns go by position,
+    whatever the header calls them. Every line equal to the header is dropped,
+    wherever it stands, and blank lines are skipped.
     ``quote_aware=False`` splits at every comma, quotes being ordinary
     characters.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    reader = spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.schema(text_schema).option("mode", "PERMISSIVE")
     # Leading and trailing blanks are part of the text (legacy spellings differ by them).
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if quote_aware:
         reader = reader.option("quote", '"').option("escape", '"')
     else:
         reader = reader.option("quote", "\u0000")
-    raw = reader.csv(path)
-    # A repeated header reads as a row whose fields equal the column names.
-    header_copy = reduce(lambda a, b: a & b, [F.col(n) == F.lit(n) for n in raw.columns])
-    raw = raw.where(~F.coalesce(header_copy, F.lit(False)))
+    raw = reader.option("header", True).csv(path)
+    header = reader.option("header", False).csv(path).where(F.col("_metadata.file_block_start") == 0).first()
+    if header:
+        # Copies of the header further down read as rows with its fields.
+        copy = reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.lit(v)) for n, v in header.asDict().items()])
+        raw = raw.where(~copy)
     return raw.select(*[_checked_cast(F.col(f.name), f.name, f.dataType, f.name in required) for f in schema.fields])
 
 

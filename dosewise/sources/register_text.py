@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from dosewise.schemas import REGISTER_TEXT_COLUMNS
 
-# A CSV field after its comma: double-quoted (inner quotes doubled) or bare text with no
-# comma or quote. Lines get a leading comma, so every match consumes at least one character.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+_FIELDS = ", ".join(f"{name} string" for name in (*REGISTER_TEXT_COLUMNS, "_wrong"))
+#: Quotes inside quotes are doubled, blanks count, and fields may have any length. ``_wrong`` has lines with more or fewer fields.
+_CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+        "maxCharsPerColumn": "-1", "maxColumns": "1000000", "columnNameOfCorruptRecord": "_wrong"}
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -49,43 +50,28 @@ def split_positional(lines: DataFrame, width: int = 8) -> DataFrame:
     return lines.select("line_no", F.size(pieces).cast("int").alias("n_fields"), *fields)
 
 
-def _unquote(field):
-    inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
-    return F.when(F.startswith(field, F.lit('"')), inner).otherwise(field)
-
-
 def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse register data lines as quoted CSV into typed rows.
 
-    Returns ``(parsed, rejected)``. A line parses when its fields re-join to
-    the exact line, there are exactly 8 of them and ``istat_code`` is a whole
-    number in 64-bit range. Rejected lines keep ``line_no``, ``line`` and a
+    Returns ``(parsed, rejected)``. A line parses when every quoted field
+    ends with a quote, there are exactly 8 fields and ``istat_code`` is a whole
+    number in 64-bit range. In a field that does not start with a quote,
+    quotes are ordinary text. A line with a million commas has too many fields,
+    wherever they stand. Rejected lines keep ``line_no``, ``line`` and a
     ``reason``.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_CSV_FIELD), 1)
-    staged = lines.select("line_no", "line", fields.alias("_f"))
-    well_formed = F.array_join(F.col("_f"), ",") == F.col("line")
-    values = {name: _unquote(F.get(F.col("_f"), i)) for i, name in enumerate(REGISTER_TEXT_COLUMNS)}
+    values = {name: F.coalesce(F.col(f"_f.{name}"), F.lit("")) for name in REGISTER_TEXT_COLUMNS}
     istat = F.when(values["istat_code"].rlike("^[+-]?[0-9]+$"), values["istat_code"].try_cast("long"))
-    staged = staged.select(
-        "line_no", "line", "_f",
-        F.when(~well_formed, F.lit("bad_quoting"))
-        .when(F.size("_f") != len(REGISTER_TEXT_COLUMNS), F.lit("wrong_field_count"))
+    # A quote that is never closed takes in the rest of the line.
+    last = F.replace(values[REGISTER_TEXT_COLUMNS[-1]], F.lit('"'), F.lit('""'))
+    count = lambda char: F.length("line") - F.length(F.translate("line", char, ""))
+    wrong = F.col("_f").isNull() | F.col("_f._wrong").isNotNull()
+    reason = (
+        F.when(wrong & (count('"') % 2 == 1) | F.endswith("line", F.concat(F.lit(',"'), last)), F.lit("bad_quoting"))
+        .when(wrong, F.lit("wrong_field_count"))
         .when(istat.isNull(), F.lit("bad_istat_code"))
-        .alias("reason"),
-        *[
-            (F.when(v == "", F.lit(None).cast("string")).otherwise(v) if name == "site_type" else v).alias(name)
-            for name, v in values.items()
-            if name != "istat_code"
-        ],
-        istat.alias("_istat"),
-    )
-    parsed = staged.where(F.col("reason").isNull()).select(
-        "line_no",
-        *[
-            (F.col("_istat").alias(n) if n == "istat_code" else F.col(n))
-            for n in REGISTER_TEXT_COLUMNS
-        ],
     )
-    rejected = staged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-    return parsed, rejected
+    staged = lines.select("line_no", "line", F.when(count(",") < int(_CSV["maxColumns"]), F.from_csv("line", _FIELDS, _CSV)).alias("_f")).withColumn("reason", reason)
+    typed = {**values, "istat_code": istat, "site_type": F.nullif(values["site_type"], F.lit(""))}
+    parsed = staged.where(F.col("reason").isNull()).select("line_no", *[typed[n].alias(n) for n in REGISTER_TEXT_COLUMNS])
+    return parsed, staged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")

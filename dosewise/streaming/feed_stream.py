@@ -28,7 +28,8 @@ from dosewise.operators.validation import FEED_COUNTS, FEED_REQUIRED, failure_re
 from dosewise.plans import feed_table
 from dosewise.schemas import SITE_DOSES
 from dosewise.session import checkpoint_dir
-from dosewise.sinks.partitioned import path_exists, replace_months, write_batch_partition
+from dosewise.sinks.partitioned import path_exists, write_batch_partition
+from dosewise.sinks.versions import VersionedTable
 
 QUARANTINE_COLUMNS = ("admin_date", "site_code", "reported_at", "reason")
 
@@ -76,9 +77,10 @@ class CurrentStateSink:
     ``on_time_days`` set, a row counts only when reported before
     ``admin_day + on_time_days`` at 00:00 UTC, and other rows go to
     ``late_path``. Keys with a newer version are found against the stored
-    state; their deltas are written per batch before the state is updated,
-    so a replay after a failure recomputes exactly the same deltas, and a
-    replay after success finds nothing newer and writes nothing.
+    state and written as its next version, which readers see once it is
+    complete. A batch that stops before that is replayed against the same
+    state, and a replay after success finds nothing newer and writes nothing.
+    After ``most_folders`` batches the state is written as a whole again.
     """
 
     state_path: str
@@ -86,6 +88,7 @@ class CurrentStateSink:
     late_path: str | None = None
     on_time_days: int | None = None
     totals: list[RunningTotal] = field(default_factory=list)
+    most_folders: int | None = 100
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -98,15 +101,16 @@ class CurrentStateSink:
             write_batch_partition(typed.where(~on_time), self.late_path, batch_id)
             typed = typed.where(on_time)
         # ``typed`` is a filter over the checkpointed batch, so using it twice re-reads the checkpoint only.
-        stored = feed_table.stored_for(spark, self.state_path, typed)
-        changes = feed_table.pending_changes(stored, typed).checkpoint()
+        table = feed_table.state_table(spark, self.state_path)
+        changes = feed_table.pending_changes(feed_table.stored_for(table, typed), typed).checkpoint()
         if changes.isEmpty():
             return
-        # Deltas are complete before the state changes; a replay keeps the first attempt's
-        # deltas, which were computed against the state as it was before this batch.
+        # Deltas belong to the version that this batch publishes, and count from then on.
         for total in self.totals:
-            write_batch_partition(_deltas(changes, total), total.path, batch_id, keep_existing=True)
-        feed_table.apply_changes(spark, self.state_path, changes)
+            write_batch_partition(_deltas(changes, total), total.path, table.version().number + 1)
+        table.load(changes)
+        if self.most_folders and len(table.version().folders) > self.most_folders:
+            table.compact()
 
 
 def _deltas(changes: DataFrame, total: RunningTotal) -> DataFrame:
@@ -125,9 +129,10 @@ def _deltas(changes: DataFrame, total: RunningTotal) -> DataFrame:
     )
 
 
-def read_running_total(spark: SparkSession, total: RunningTotal) -> DataFrame:
-    """Current value of a running total: the sum of all batch deltas per group."""
-    deltas = spark.read.parquet(total.path)
+def read_running_total(spark: SparkSession, total: RunningTotal, state_path: str) -> DataFrame:
+    """Current value of a running total: the sum per group of all deltas up to the published state."""
+    published = feed_table.state_table(spark, state_path).version().number
+    deltas = spark.read.parquet(total.path).where(F.col("batch_id") <= published)
     summed = deltas.groupBy(*total.group_cols).agg(
         *[F.sum(n).alias(n) for n in total.measures], F.sum("feed_keys").alias("feed_keys")
     )
@@ -144,9 +149,21 @@ def start_current_state(spark: SparkSession, source_dir: str, checkpoint: str, s
 # --- hourly arrival monitor ---------------------------------------------------------
 
 
+HOUR_SCHEMA = T.StructType([
+    T.StructField("hour_start", T.TimestampType()), T.StructField("feed_rows", T.LongType()),
+    T.StructField("doses_received", T.LongType()), T.StructField("late_rows", T.LongType()),
+    T.StructField("hour_day", T.DateType()),
+])
+
+
+def hour_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Counts per hour; a version holds the hours that its batch changed."""
+    return VersionedTable(spark, path, HOUR_SCHEMA, ("hour_start",), "hour_day")
+
+
 @dataclass
 class HourlySink:
-    """Upserts each batch's updated hour counts into a month-partitioned hour table."""
+    """Adds each batch's updated hour counts to the hour table; rows of other hours stay as they are."""
 
     path: str
 
@@ -156,14 +173,7 @@ class HourlySink:
         rows = batch.select(
             F.col("window.start").alias("hour_start"), "feed_rows", "doses_received", "late_rows"
         ).withColumn("hour_day", utc_date("hour_start"))
-        replace_months(batch.sparkSession, self.path, HOUR_SCHEMA, rows, ["hour_start"], "hour_day")
-
-
-HOUR_SCHEMA = T.StructType([
-    T.StructField("hour_start", T.TimestampType()), T.StructField("feed_rows", T.LongType()),
-    T.StructField("doses_received", T.LongType()), T.StructField("late_rows", T.LongType()),
-    T.StructField("hour_day", T.DateType()),
-])
+        hour_table(batch.sparkSession, self.path).load(rows)
 
 
 def hourly_counts(stream: DataFrame) -> DataFrame:
@@ -193,8 +203,7 @@ def start_hourly_monitor(spark: SparkSession, source_dir: str, checkpoint: str,
 
 
 def read_hours(spark: SparkSession, hours_path: str) -> DataFrame:
-    table = spark.read.schema(HOUR_SCHEMA).parquet(hours_path)
-    return table.select("hour_start", "feed_rows", "doses_received", "late_rows")
+    return hour_table(spark, hours_path).read().select("hour_start", "feed_rows", "doses_received", "late_rows")
 
 
 # --- quarantine of failing rows ----------------------------------------------------

@@ -54,7 +54,7 @@ def running_first_doses_stream(spark: SparkSession, source_dir: str, work_dir: s
     total = RunningTotal(totals, ["area_code"], {"first_doses": lambda p: F.col(p + "first_doses")})
     sink = CurrentStateSink(state_path=state, quarantine_path=quarantine, totals=[total])
     start_current_state(spark, source_dir, checkpoint, sink, max_files_per_trigger).awaitTermination()
-    return read_running_total(spark, total).select("area_code", "first_doses", F.col("feed_keys").cast("long"))
+    return read_running_total(spark, total, state).select("area_code", "first_doses", F.col("feed_keys").cast("long"))
 
 
 def daily_doses_stream(spark: SparkSession, source_dir: str, work_dir: str,
@@ -65,7 +65,7 @@ def daily_doses_stream(spark: SparkSession, source_dir: str, work_dir: str,
     sink = CurrentStateSink(state_path=state, quarantine_path=quarantine, late_path=late,
                             on_time_days=ON_TIME_DAYS, totals=[total])
     start_current_state(spark, source_dir, checkpoint, sink, max_files_per_trigger).awaitTermination()
-    return read_running_total(spark, total).select("area_code", "admin_day", "doses", F.col("feed_keys").cast("long"))
+    return read_running_total(spark, total, state).select("area_code", "admin_day", "doses", F.col("feed_keys").cast("long"))
 
 
 def doses_by_report_hour_stream(spark: SparkSession, source_dir: str, work_dir: str,

@@ -33,6 +33,11 @@ def test_repeated_header_is_dropped(spark):
     assert read_csv(spark, path, SCHEMA).count() == 2
 
 
+def test_repeated_header_is_dropped_whatever_its_names(spark):
+    path = _file('Name,"Residents, all"\nLazio,1\nName,"Residents, all"\nMolise,2\n')
+    assert sorted(tuple(r) for r in read_csv(spark, path, SCHEMA).collect()) == [("Lazio", 1), ("Molise", 2)]
+
+
 def test_quoted_comma_is_one_field_unless_quotes_are_ignored(spark):
     # A made-up region name holding a comma.
     path = _file('region,population\n"Trento, city",7\n')

@@ -58,3 +58,14 @@ def test_empty_first_field_keeps_the_following_fields(spark):
     assert rejected.count() == 0
     assert (got[1]["area_code"], got[1]["site_name"], got[1]["site_code"]) == ("", "plain", "X2")
     assert (got[2]["area_code"], got[2]["site_name"], got[2]["istat_code"]) == ("", "a,b", 9)
+
+
+def test_long_fields_and_quotes_inside_plain_text(spark):
+    # Made-up site names: quotes in plain text, an unclosed quote at the end, and very long quoted ones.
+    long, doubled = "y," * 60_000, 'a"' * 50_000
+    parsed, rejected = parse_csv_lines(rows.lines(
+        spark, 'A,Hub "Nord" x,T,N,N1,1,Lazio,X1', 'A,12" pipe,,N,N1,2,Lazio,', f'A,"{long}",T,N,N1,3,Lazio,X3',
+        f"""A,"{doubled.replace('"', '""')}",T,N,N1,4,Lazio,X4""", 'A,b,T,N,N1,5,Lazio,"X', "A" + "," * 30_000, "A,b,T,N,N1,6,Lazio,X,"))
+    got = {r["line_no"]: (r["site_name"], r["site_code"]) for r in parsed.collect()}
+    assert got == {1: ('Hub "Nord" x', "X1"), 2: ('12" pipe', ""), 3: (long, "X3"), 4: (doubled, "X4")}
+    assert {r["line_no"]: r["reason"] for r in rejected.collect()} == {5: "bad_quoting", 6: "wrong_field_count", 7: "wrong_field_count"}

@@ -120,23 +120,37 @@ def test_quarantine_stream_keeps_reasons(spark):
     assert spark.read.parquet(os.path.join(root, "work", "valid")).count() == 1
 
 
-def test_replay_after_a_partial_state_update_keeps_the_deltas(spark):
+@pytest.mark.parametrize("stop", ["_write", "_publish"])
+def test_a_batch_that_stops_before_it_is_published_loses_nothing(spark, monkeypatch, stop):
     from dosewise.plans.feed_table import read_state
+    from dosewise.sinks.versions import VersionedTable
     from dosewise.streaming.feed_stream import RunningTotal, read_running_total
 
     root = tempfile.mkdtemp(prefix="dosewise-partial-")
     total = RunningTotal(os.path.join(root, "totals"), ["area_code"], {"first_doses": lambda p: F.col(p + "first_doses")})
-    sink = CurrentStateSink(state_path=os.path.join(root, "state"), quarantine_path=os.path.join(root, "q"),
-                            totals=[total])
+    sink = CurrentStateSink(state_path=os.path.join(root, "state"), quarantine_path=os.path.join(root, "q"), totals=[total], most_folders=2)
     at = dt.datetime(2021, 7, 2, tzinfo=UTC)
-    # Made-up batch with keys in two months, so a failed commit could leave one month updated.
-    batch = rows.site_doses(spark, dict(admin_date="2021-06-30", reported_at=at, first_doses=3),
-                            dict(admin_date="2021-07-01", reported_at=at, first_doses=4))
-    sink(batch, 0)
-    # Simulate a replay after a commit that replaced June but not July: July's folder goes missing.
-    import shutil  # the damage is made up for the test, on a folder the test created
-
-    shutil.rmtree(os.path.join(sink.state_path, "month_start=2021-07-01"))
-    sink(batch, 0)
-    assert read_running_total(spark, total).collect()[0]["first_doses"] == 7
-    assert sorted(r["first_doses"] for r in read_state(spark, sink.state_path).collect()) == [3, 4]
+    state = lambda: sorted((r["site_code"], r["first_doses"]) for r in read_state(spark, sink.state_path).collect())
+    first_doses = lambda: read_running_total(spark, total, sink.state_path).collect()[0]["first_doses"]
+    # Made-up batches; the second has rows in a month that already holds older ones.
+    sink(rows.site_doses(spark, dict(admin_date="2021-06-30", reported_at=at, first_doses=3), dict(admin_date="2021-07-01", reported_at=at, first_doses=4)), 0)
+    batch = rows.site_doses(spark, dict(admin_date="2021-07-01", site_code="X2", reported_at=at, first_doses=5),
+                            dict(admin_date="2021-07-01", reported_at=at.replace(day=3), first_doses=6))
+    working = getattr(VersionedTable, stop)
+
+    def stopped(self, *args):
+        if stop == "_write":
+            working(self, *args)
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, stop, stopped)
+        sink(batch, 1)
+    assert state() == [("X1", 3), ("X1", 4)] and first_doses() == 7
+    sink(batch, 1)
+    sink(batch, 1)
+    assert state() == [("X1", 3), ("X1", 6), ("X2", 5)] and first_doses() == 14
+    # A third folder is one too many, so the state is written as a whole.
+    sink(rows.site_doses(spark, dict(admin_date="2021-08-01", reported_at=at, first_doses=1)), 2)
+    assert state() == [("X1", 1), ("X1", 3), ("X1", 6), ("X2", 5)] and first_doses() == 15
+    assert len(VersionedTable(spark, sink.state_path, None, (), "").version().folders) == 1
