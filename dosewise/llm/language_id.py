@@ -34,10 +34,13 @@ class LanguageModel(NamedTuple):
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all n-grams and the row each belongs to, texts lower-cased and framed by blanks."""
+    """Buckets of all n-grams and the row each belongs to, texts lower-cased and framed by blanks.
+
+    Two blanks part the texts, so no n-gram has characters of two of them.
+    """
     joined = pc.utf8_lower(pc.fill_null(texts, ""))
-    lengths = pc.utf8_length(joined).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-    text = " " + " ".join(joined.to_pylist()) + " "
+    lengths = pc.utf8_length(joined).to_numpy(zero_copy_only=False).astype(np.int64) + 2
+    text = "".join(["  " + t for t in joined.to_pylist()]) + "  "
     chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     rows = np.repeat(np.arange(len(texts)), lengths)
     found = []

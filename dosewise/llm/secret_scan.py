@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.columns import bind, match_spans
+from dosewise.llm.columns import before, bind, match_spans, replace_matches
 
 ASSIGNMENT = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -32,18 +32,20 @@ SAMPLE = r"(?i:example|placeholder|changeme)"
 PART_END = r"(?<=[=_/-])"
 
 
-def known_secrets(text: Column) -> Column:
-    """Spans of assignments (value of 6+ characters), access keys (20+) and hex strings (24+)."""
-    value = lambda m: F.length(F.regexp_extract(m, ASSIGNMENT, 1)) >= 6
-    return F.concat(
-        match_spans(text, ASSIGNMENT, "assign", 0, value),
-        match_spans(text, ACCESS_KEY, "access", 1, lambda m: F.length(m) >= 20),
-        match_spans(text, HEX_RUN, "hex", 2, lambda m: F.length(m) >= 24),
-    )
+#: What a character adds to the sum of ``c * log2(c)`` over a window's counts when it is there for the n-th time.
+GAINS = [0.0] + [n * math.log2(n) - (n - 1) * math.log2(max(n - 1, 1)) for n in range(1, WINDOW + 2)]
 
+#: Known formats in the order of their rank, each with the test of a match.
+KNOWN = {
+    "assign": (ASSIGNMENT, lambda m: F.length(F.regexp_extract(m, ASSIGNMENT, 1)) >= 6),
+    "access": (ACCESS_KEY, lambda m: F.length(m) >= 20),
+    "hex": (HEX_RUN, lambda m: F.length(m) >= 24),
+}
 
-def _weight(n: Column) -> Column:
-    return F.when(n > 0, n * F.log2(n)).otherwise(F.lit(0.0))
+
+def known_secrets(text: Column) -> Column:
+    """Spans of assignments (value of 6+ characters), access keys (20+) and hex strings (24+)."""
+    return F.concat(*[match_spans(text, pattern, kind, rank, accept) for rank, (kind, (pattern, accept)) in enumerate(KNOWN.items())])
 
 
 def peak_entropy(token: Column) -> Column:
@@ -54,23 +56,18 @@ def peak_entropy(token: Column) -> Column:
     """
 
     def slide(chars: Column) -> Column:
-        count = lambda i, c: F.size(F.filter(F.slice(chars, F.greatest(i - WINDOW + 1, F.lit(1)), F.least(i, F.lit(WINDOW))), lambda x: x == c)).cast("double")
+        gain = lambda n: F.element_at(F.array(*[F.lit(g) for g in GAINS]), n + 1)
 
         def step(state: Column, i: Column) -> Column:
-            # The window before this step holds characters i-WINDOW .. i-1 (from 1).
+            # The window holds characters i-WINDOW+1 .. i, counted from 1.
+            window = F.array_join(F.slice(chars, F.greatest(i - WINDOW + 1, F.lit(1)), F.least(i, F.lit(WINDOW))), "")
+            count = lambda c: F.least(i, F.lit(WINDOW)) - F.length(F.replace(window, c, F.lit("")))
             entering, leaving = F.get(chars, i - 1), F.get(chars, i - 1 - WINDOW)
-            after = count(i, entering)
-            before_in = after - 1 + F.when(leaving == entering, 1.0).otherwise(0.0)
-            grown = state["sum"] + F.when(
-                leaving == entering, F.lit(0.0)
-            ).otherwise(_weight(after) - _weight(before_in) + F.when(
-                leaving.isNotNull(), _weight(count(i, leaving)) - _weight(count(i, leaving) + 1)
-            ).otherwise(F.lit(0.0)))
-            full = i >= WINDOW
-            return F.struct(
-                grown.alias("sum"),
-                F.when(full, F.least(state["least"], grown)).otherwise(state["least"]).alias("least"),
+            change = F.when(leaving.isNull(), gain(count(entering))).when(leaving == entering, 0.0).otherwise(
+                gain(count(entering)) - gain(count(leaving) + 1)
             )
+            grown = state["sum"] + change
+            return F.struct(grown.alias("sum"), F.when(i >= WINDOW, F.least(state["least"], grown)).otherwise(state["least"]).alias("least"))
 
         start = F.struct(F.lit(0.0).alias("sum"), F.lit(1e9).alias("least"))
         return F.aggregate(
@@ -87,16 +84,25 @@ def _without_samples(token: Column) -> Column:
     return F.when(token.rlike(SAMPLE), F.array_join(others, "")).otherwise(token)
 
 
-def random_strings(text: Column) -> Column:
-    """Spans of candidate strings with a random-looking window, allowed strings left out."""
+def looks_random(token: Column) -> Column:
+    """Whether a candidate string has a random-looking window and is not allowed."""
     mixed = lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]") & ~m.rlike(ALLOWED)
     least = lambda m: F.when(m.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(OTHER_BITS))
-    return match_spans(
-        text, CANDIDATE, "entropy", 3,
-        lambda m: bind(
-            _without_samples(m), lambda v: F.when(mixed(v), peak_entropy(v) >= least(v)).otherwise(F.lit(False))
-        ),
-    )
+    return bind(_without_samples(token), lambda v: F.when(mixed(v), peak_entropy(v) >= least(v)).otherwise(F.lit(False)))
+
+
+def _apart(known: Column, random: Column) -> Column:
+    """All ``known`` spans and the ``random`` ones that overlap none of them, in order."""
+    is_known = lambda span: span["rank"] < len(KNOWN)
+
+    def merged(spans: Column) -> Column:
+        reach = before(F.transform(spans, lambda s: F.when(is_known(s), s["end"]).otherwise(0)), lambda a, b: F.greatest(a, b))
+        steps = F.arrays_zip(spans.alias("span"), reach.alias("reach"), F.slice(spans, 2, F.size(spans)).alias("after"))
+        # Random spans never overlap each other, so only the next span can begin in this one.
+        met = lambda i: (i["reach"] > i["span"]["start"]) | F.coalesce(is_known(i["after"]) & (i["after"]["start"] < i["span"]["end"]), F.lit(False))
+        return F.transform(F.filter(steps, lambda i: is_known(i["span"]) | ~met(i)), lambda i: i["span"])
+
+    return F.when(F.size(random) > 0, bind(F.array_sort(F.concat(known, random)), merged)).otherwise(known)
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
@@ -109,33 +115,14 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(
-        "doc_id", F.array_sort(known_secrets(text)).alias("known"), random_strings(text).alias("_random")
-    )
-    apart = lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"]))
-    return found.select(
-        "doc_id", "known", F.array_sort(F.concat("known", F.filter("_random", apart))).alias("spans")
+        "doc_id", F.array_sort(known_secrets(text)).alias("known"),
+        match_spans(text, CANDIDATE, "entropy", len(KNOWN), looks_random).alias("_random"),
     )
+    return found.select("doc_id", "known", _apart(F.col("known"), F.col("_random")).alias("spans"))
 
 
 def redact(text: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every found secret replaced by ``mark``; overlapping ones become one mark."""
-    known = known_secrets(text)
-
-    def cut(spans: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-        def step(state: Column, s: Column) -> Column:
-            gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-            return F.struct(
-                F.greatest(state["at"], s["end"]).alias("at"),
-                F.when(s["start"] >= state["at"], F.concat(state["parts"], F.array(gap, F.lit(mark))))
-                .otherwise(state["parts"])
-                .alias("parts"),
-            )
-
-        return F.aggregate(
-            F.array_sort(spans), start, step,
-            lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))),
-        )
-
-    return bind(F.concat(known, random_strings(text)), lambda s: F.when(F.size(s) > 0, cut(s)).otherwise(text))
+    """``text`` with ``mark`` in place of every secret, assignments with their keyword first, then random-looking strings."""
+    for kind in (KNOWN["assign"], (CANDIDATE, looks_random), KNOWN["access"], KNOWN["hex"]):
+        text = replace_matches(text, *kind, mark)
+    return text

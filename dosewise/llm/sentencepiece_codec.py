@@ -33,7 +33,7 @@ _MARK = "▁"
 class Vocabulary(NamedTuple):
     """Pieces with blanks in place of the model's blank mark; ``fallback`` is the first byte's id.
 
-    ``pieces`` finds all pieces in a text in one pass, each with its length, score and id.
+    ``pieces`` finds all pieces in a text in one pass, each with its length, score and id. ``words`` has ids found earlier.
     """
 
     pieces: Automaton
@@ -42,6 +42,7 @@ class Vocabulary(NamedTuple):
     unknown: int
     longest: int
     least: float
+    words: dict[str, bytes]
 
 
 def default_model() -> str:
@@ -72,7 +73,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     for text, (score, i) in pieces.items():
         found.add_word(text, (len(text), score, i))
     found.make_automaton()
-    return Vocabulary(found, texts, fallback, model.unk_id(), max(map(len, pieces), default=1), least)
+    return Vocabulary(found, texts, fallback, model.unk_id(), max(map(len, pieces), default=1), least, {})
 
 
 def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
@@ -81,7 +82,7 @@ def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
     A character without a piece becomes its UTF-8 bytes, or the unknown id if
     the model has no byte pieces.
     """
-    pieces, _, fallback, unknown, longest, least = vocabulary
+    pieces, _, fallback, unknown, longest, least, _ = vocabulary
     # From the last committed boundary on: best sum, where the last piece began, and its id.
     base, best, back, last = 0, [0.0], [0], [-1]
 
@@ -124,18 +125,15 @@ def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
     yield from path(base, len(text))
 
 
-_remembered: dict[str, bytes] = {}
-
-
 def _word_ids(word: str, vocabulary: Vocabulary) -> bytes:
     """Ids of ``word``, with the blanks before it, as 32-bit numbers."""
-    known = _remembered.get(word)
+    known = vocabulary.words.get(word)
     if known is None:
         known = array("i", segment(word, vocabulary)).tobytes()
         if len(word) <= LONGEST:
-            if len(_remembered) >= REMEMBERED:
-                _remembered.clear()
-            _remembered[word] = known
+            if len(vocabulary.words) >= REMEMBERED:
+                vocabulary.words.clear()
+            vocabulary.words[word] = known
     return known
 
 

@@ -55,18 +55,19 @@ def _random(*columns: Column | str) -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0
+    docs: DataFrame, *keep: str, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0
 ) -> DataFrame:
-    """How often to take each row of ``docs`` (doc_id, text, source); other columns are ignored.
+    """How often to take each row of ``docs`` (doc_id, text, source); of its other columns those in ``keep`` stay.
 
-    Returns doc_id, source, size (words of the text), source_size, target
+    Returns ``keep``, doc_id, source, size (words of the text), source_size, target
     (both of its source, in words), copies (0 .. ceil(most)) and taken
     (copies times size). Null is a source of its own. Null and empty texts
-    have size 0 and are never taken. Repeated rows are drawn apart. The same
-    ``seed`` gives the same mix.
+    have size 0 and are never taken. Rows with the same doc_id and text are drawn
+    alike, but for the last one that a target has room for. The same ``seed``
+    gives the same mix.
     """
     checkpoint_dir(docs.sparkSession)
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), F.xxhash64("text").alias("_text"))
+    sized = docs.select(F.struct(*keep).alias("_kept"), "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), F.xxhash64("text").alias("_text"))
     sized = sized.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, list(weights), share, most).select(
@@ -108,7 +109,7 @@ def mix_sources(
     return (
         placed.join(chosen, F.col("_row") == F.col("_edge"), "left")
         .withColumn("copies", copies)
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("_kept.*", "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 

@@ -6,15 +6,16 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_near_duplicates, mix_by_source
 from dosewise.llm.language_id import fit_language_model, predict_language
 from dosewise.llm.minhash_dedup import near_duplicates
 from dosewise.llm.nearest_neighbours import nearest
 from dosewise.llm.repeated_passages import remove_repeats
-from dosewise.llm.sentencepiece_codec import decode, default_model, encode, load_vocabulary, segment
+from dosewise.llm.sentencepiece_codec import _encoded, decode, default_model, encode, load_vocabulary, segment
 from dosewise.llm.source_mix import mix_sources
 from tests.llm import brute
 
@@ -149,3 +150,35 @@ def test_empty_tables(docs, spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     for result in (near_duplicates(none), remove_repeats(none), mix_sources(none), encode(none, "doc_id"), nearest(vectors, vectors)):
         assert result.count() == 0
+
+
+def test_languages_do_not_depend_on_neighbouring_texts(spark):
+    draw = random.Random(2)
+    texts = [" ".join(draw.choice(["der", "die", "le", "la", "un", "ein", "é"]) for _ in range(draw.randrange(1, 4))) for _ in range(200)]
+    rows = [(i, t, "ab"[i % 2]) for i, t in enumerate(texts)]
+    found = []
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, "doc_id long, text string, lang string").coalesce(1)
+        found.append(sorted(tuple(r) for r in predict_language(df, fit_language_model(df), "doc_id").collect()))
+    assert found[0] == found[1]
+
+
+def test_two_vocabularies_keep_their_own_ids():
+    first = load_vocabulary(default_model())
+    second = first._replace(pieces=load_vocabulary(default_model()).pieces, fallback=None, unknown=7, words={})
+    text = pa.array(["一\U0001f9ff same"])
+    assert _encoded(text, first).to_pylist() != _encoded(text, second).to_pylist()
+    assert _encoded(text, first).to_pylist()[0] == list(segment(" 一\U0001f9ff", first)) + list(segment(" same", first))
+
+
+def test_mixing_by_source_meets_targets_without_ids(spark):
+    rows = [(None if i % 3 else i % 5, f"word{i} " * (1 + i % 4), "ab"[i % 10 == 0]) for i in range(1000)] + [(1, None, "a"), (None, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_by_source(spark, docs, "")
+    assert mixed.columns == docs.columns
+    words = lambda df: {r[0]: r[1] for r in df.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " ")))).collect()}
+    # Weights 5 and 2 would give the second source more than twice its size, so the first takes the rest.
+    total = sum(len((t or "").split()) for _, t, _ in rows)
+    small = sum(len(t.split()) for _, t, s in rows if t and s == "b")
+    found = words(mixed)
+    assert abs(found["b"] - 2 * small) <= 4 and abs(found["a"] - (1.5 * total - 2 * small)) <= 4
