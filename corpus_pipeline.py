@@ -30,15 +30,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return judge_quality(whole, labels, "document", min_words=1).where("kept").select("document.*")
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first row of each group of near copies, whatever the ids; texts without words stay.
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a key of its own for each row, since ids can repeat or be missing.
 
-    Rows are stored with a key of their own first, since ids can repeat or be
-    missing and a key made while reading could change from one pass to the next.
+    The rows are stored, as a key made while reading could change from one pass to the next.
     """
     stored = output_dir(spark, f"corpus_pipeline/{uuid.uuid4().hex}/keyed")
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
-    keyed = spark.read.parquet(stored)
+    return spark.read.parquet(stored)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the first row of each group of near copies, whatever the ids; texts without words stay."""
+    keyed = _keyed(spark, docs)
     groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
     copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_copy"))
     return keyed.join(copies, F.col("_row") == F.col("_copy"), "left_anti").drop("_row")
@@ -51,13 +55,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources have their target sizes."""
-    copies = (
-        mix_sources(docs).where("copies > 0")
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    )
-    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    """Repeat or leave out documents so that the sources have their target sizes, whatever the ids.
+
+    Texts without words add nothing to a source and are left out.
+    """
+    keyed = _keyed(spark, docs)
+    copies = mix_sources(keyed, "_row").where("copies > 0").select(F.col("_row").alias("_taken"), "copies")
+    mixed = keyed.join(copies, F.col("_row") == F.col("_taken"))
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies["copies"]))).select(*[keyed[c] for c in docs.columns])
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
