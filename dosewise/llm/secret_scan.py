@@ -17,8 +17,9 @@ from dosewise.llm.columns import before, bind, match_spans, replace_matches
 ASSIGNMENT = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
-ACCESS_KEY = r"AKIA[A-Z0-9]+"
-HEX_RUN = r"[0-9a-f]+"
+#: Whole runs of characters, so shorter ones need no look: 20 and 24 characters at least.
+ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
+HEX_RUN = r"[0-9a-f]{24,}"
 
 #: Strings that may hold a secret, and the window of characters judged at a time.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
@@ -38,8 +39,8 @@ GAINS = [0.0] + [n * math.log2(n) - (n - 1) * math.log2(max(n - 1, 1)) for n in
 #: Known formats in the order of their rank, each with the test of a match.
 KNOWN = {
     "assign": (ASSIGNMENT, lambda m: F.length(F.regexp_extract(m, ASSIGNMENT, 1)) >= 6),
-    "access": (ACCESS_KEY, lambda m: F.length(m) >= 20),
-    "hex": (HEX_RUN, lambda m: F.length(m) >= 24),
+    "access": (ACCESS_KEY, lambda m: F.lit(True)),
+    "hex": (HEX_RUN, lambda m: F.lit(True)),
 }
 
 
