@@ -1,8 +1,12 @@
 """Encode texts into SentencePiece ids and back, with a Viterbi search that streams over the text.
 
-The best segmentation is the one with the highest sum of piece scores. The
-search keeps scores only as far back as the longest piece reaches. As soon as
-all paths that can still grow run through one boundary, everything before it
+The ids are the model's own. For a unigram model, the best segmentation is the
+one with the highest sum of piece scores. A merge model (BPE) joins neighbouring
+pieces in the order of their scores instead; there, a piece may follow another
+only if the merges would leave the two apart, which one segmentation fulfils.
+
+The search keeps scores only as far back as the longest piece reaches. As soon
+as all paths that can still grow run through one boundary, everything before it
 is final and its ids are committed, so a text of any length needs little
 memory. Pieces hold a blank only in front, hence a blank after another
 character always is such a boundary, and each word is searched once.
@@ -25,15 +29,18 @@ from pyspark.sql import DataFrame
 from dosewise.llm.text_arrays import slices
 
 MODEL_FILE = "piece_bpe_32k.model"
-#: Words whose ids a worker remembers, and the longest that it remembers.
-REMEMBERED, LONGEST = 300_000, 64
+#: Words and pairs of pieces that a worker remembers, and the longest word that it remembers.
+REMEMBERED, LONGEST = 200_000, 64
 _MARK = "▁"
+#: What stands for a text that is no piece: length, score and id.
+_NO_PIECE = (0, -np.inf, -1)
 
 
 class Vocabulary(NamedTuple):
     """Pieces with blanks in place of the model's blank mark; ``fallback`` is the first byte's id.
 
     ``pieces`` finds all pieces in a text in one pass, each with its length, score and id. ``words`` has ids found earlier.
+    ``apart`` has pairs of ids looked at earlier and whether merges leave them apart; it is None for a unigram model.
     """
 
     pieces: Automaton
@@ -43,6 +50,7 @@ class Vocabulary(NamedTuple):
     longest: int
     least: float
     words: dict[str, bytes]
+    apart: dict[int, bool] | None
 
 
 def default_model() -> str:
@@ -73,16 +81,47 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     for text, (score, i) in pieces.items():
         found.add_word(text, (len(text), score, i))
     found.make_automaton()
-    return Vocabulary(found, texts, fallback, model.unk_id(), max(map(len, pieces), default=1), least, {})
+    # Merge models score their pieces by rank: 0, -1, -2 and so on.
+    by_merges = all(score == int(score) for score, _ in pieces.values())
+    return Vocabulary(
+        found, texts, fallback, model.unk_id(), max(map(len, pieces), default=1), least, {}, {} if by_merges else None
+    )
+
+
+def merged(text: str, pieces: Automaton) -> list[str]:
+    """``text`` after all merges: always the neighbours whose joined piece scores best, the leftmost of equal ones."""
+    parts, get = list(text), pieces.get
+    scores = [get(a + b, _NO_PIECE)[1] for a, b in zip(parts, parts[1:])]
+    while scores and (best := max(scores)) > -np.inf:
+        at = scores.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del scores[at]
+        # Only the joined piece has new neighbours.
+        for i in (at - 1, at):
+            if 0 <= i < len(scores):
+                scores[i] = get(parts[i] + parts[i + 1], _NO_PIECE)[1]
+    return parts
+
+
+def _may_follow(before: int, piece: int, vocabulary: Vocabulary) -> bool:
+    """Whether merges make ``piece`` and leave it apart from the piece ``before`` it (-1: none, or no piece)."""
+    key = before * len(vocabulary.texts) + piece
+    known = vocabulary.apart.get(key)
+    if known is None:
+        if len(vocabulary.apart) >= REMEMBERED:
+            vocabulary.apart.clear()
+        pair = [vocabulary.texts[i].decode() for i in (before, piece) if i >= 0]
+        known = vocabulary.apart[key] = merged("".join(pair), vocabulary.pieces) == pair
+    return known
 
 
 def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
-    """Ids of the best segmentation of ``text``; equal sums take the longer last piece.
+    """Ids of the model's segmentation of ``text``; equal sums take the longer last piece.
 
     A character without a piece becomes its UTF-8 bytes, or the unknown id if
     the model has no byte pieces.
     """
-    pieces, _, fallback, unknown, longest, least, _ = vocabulary
+    pieces, _, fallback, unknown, longest, least, _, apart = vocabulary
     # From the last committed boundary on: best sum, where the last piece began, and its id.
     base, best, back, last = 0, [0.0], [0], [-1]
 
@@ -119,6 +158,8 @@ def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
             back.append(reached)
             last.append(-1)
             reached += 1
+        if apart is not None and (piece < 0 or last[-1] >= 0 or not _may_follow(last[-1 - size], piece, vocabulary)):
+            continue
         total = best[-1 - size] + score
         if total > best[-1] or last[-1] < 0 <= piece:
             best[-1], back[-1], last[-1] = total, reached - size, piece

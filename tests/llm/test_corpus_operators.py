@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import drop_near_duplicates, mix_by_source
 from dosewise.llm.language_id import fit_language_model, predict_language
@@ -105,8 +106,24 @@ def _best_sum(text, vocabulary):
     return best[-1]
 
 
-def test_streamed_segmentation_is_the_best_one():
-    vocabulary = load_vocabulary(default_model())
+def test_ids_are_those_of_the_model(spark, tables):
+    documents = spark.read.parquet(os.path.join(tables, "documents.parquet"))
+    model = SentencePieceProcessor(model_file=default_model())
+    texts = {r.doc_id: r.text for r in documents.collect()}
+    for r in encode(documents, "doc_id").collect():
+        assert r.ids == model.encode(texts[r.doc_id])
+
+
+def test_ids_of_random_texts_are_those_of_the_model():
+    vocabulary, model = load_vocabulary(default_model()), SentencePieceProcessor(model_file=default_model())
+    draw = random.Random(8)
+    parts = ["a", "aa", "e", "th", "ing", " ", "  ", "é", "漢", "1", "0", "\n", "😀", ".", "-"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(500)] + ["a" * 3000, "ab1" * 1000]
+    assert _encoded(pa.array(texts), vocabulary).to_pylist() == [model.encode(t) for t in texts]
+
+
+def test_streamed_segmentation_has_the_best_sum_without_merges():
+    vocabulary = load_vocabulary(default_model())._replace(apart=None)
     score = {i: s for _, s, i in vocabulary.pieces.values()}
     draw = random.Random(3)
     for length in (1, 7, 63, 64, 65, 900):
