@@ -1,10 +1,11 @@
 """Mix sources to target weights with fixed-size samples of unequal probability.
 
-Every document of a source is wanted the same number of times: the source's
-target over its size. The whole part of that number is taken for certain; the
-fraction is the document's inclusion probability in a Pareto order sample.
-Documents are ranked by random odds over inclusion odds, and the first ones
-are taken until the source's target is filled.
+A source's target over its size says how often its documents are wanted. The
+whole part of that number is taken for certain. The fraction is the mean
+inclusion probability of a Pareto order sample, in which long documents, with
+more context to learn from, are likelier than short ones. Documents are ranked
+by random odds over inclusion odds, and the first ones are taken until the
+source's target is filled.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from dosewise.session import checkpoint_dir
 
 #: Steps into which the ranking of a source is divided to find where its target is filled.
 STEPS = 1 << 16
+#: Words at which a document counts as half long.
+HALF_LONG = 200
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
@@ -62,29 +65,40 @@ def mix_sources(
     Returns ``keep``, doc_id, source, size (words of the text), source_size, target
     (both of its source, in words), copies (0 .. ceil(most)) and taken
     (copies times size). Null is a source of its own. Null and empty texts
-    have size 0 and are never taken. Rows with the same doc_id and text are drawn
-    alike, but for the last one that a target has room for. The same ``seed``
-    gives the same mix.
+    have size 0 and are never taken. Within a source, long documents are up to
+    three times as likely as short ones to get one copy more. Rows with the same
+    doc_id and text are drawn alike, but for the last one that a target has room
+    for. The same ``seed`` gives the same mix.
     """
     checkpoint_dir(docs.sparkSession)
     sized = docs.select(F.struct(*keep).alias("_kept"), "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), F.xxhash64("text").alias("_text"))
     sized = sized.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, list(weights), share, most).select(
-        F.col("source").alias("_source"), "source_size", "target"
+    # Between 0 and 1, the longer the higher; its mean counts each document as often as it has words.
+    long = F.col("size") / (F.col("size") + HALF_LONG)
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), (F.sum(F.col("size") * long) / F.nullif(F.sum("size"), F.lit(0))).alias("_usual")
     ).checkpoint()
+    targets = (
+        source_targets(totals.select("source", "source_size"), list(weights), share, most).alias("t")
+        .join(totals.alias("u"), F.col("t.source").eqNullSafe(F.col("u.source")))
+        .select(F.col("t.source").alias("_source"), "t.source_size", "t.target", "u._usual").checkpoint()
+    )
 
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(wanted + 1e-12)
     fraction = F.greatest(wanted - whole, F.lit(0.0))
     chance = _random(F.lit(seed), "doc_id", "_text")
-    odds = (chance / (1 - chance)) / (F.col("_fraction") / (1 - F.col("_fraction")))
+    # Probabilities lie around the fraction so that the expected words stay those of the target.
+    mean = F.col("_fraction")
+    inclusion = mean + F.least(mean, 1 - mean) / 2 * (long - F.col("_usual"))
+    odds = (chance / (1 - chance)) / (inclusion / (1 - inclusion))
+    # The odds against the usual ones, as a number between 0 and 1 that is spread almost evenly.
+    against_usual = F.col("_odds") * mean / (1 - mean)
     ranked = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("_source")))
         .withColumns({"_whole": whole.cast("int"), "_fraction": fraction})
         .withColumn("_odds", F.when((F.col("_fraction") > 1e-9) & (F.col("size") > 0), odds))
-        # Equal steps of the random number keep the order of the odds within a source.
-        .withColumn("_step", F.when(F.col("_odds").isNotNull(), F.floor(chance * STEPS).cast("int")))
+        .withColumn("_step", F.floor(against_usual / (1 + against_usual) * STEPS).cast("int"))
         .withColumn("_room", F.col("target") - F.col("_whole") * F.col("source_size"))
     )
 

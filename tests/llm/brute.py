@@ -144,3 +144,19 @@ def hard_negatives(rows, anchors, positives=5, negatives=10):
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def mix_targets(sizes, weights, share, most):
+    """Words wanted of each source: its weight's part, at most ``most`` times its size, the excess shared out again."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    full, left = {}, share * sum(sizes.values())
+    while True:
+        rest = [s for s in order if s not in full]
+        part = {s: left * weight[s] / sum(weight[r] for r in rest) for s in rest}
+        over = [s for s in rest if part[s] > most * sizes[s]]
+        if not over:
+            return full | part
+        for s in over:
+            full[s] = most * sizes[s]
+            left -= full[s]

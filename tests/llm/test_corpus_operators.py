@@ -78,7 +78,15 @@ def test_mix_reaches_its_targets(spark, tables):
         assert abs(sum(r.taken for r in own) - own[0].target) <= largest / 2 + 1
         assert own[0].source_size == sum(r.size for r in own)
     targets = {r.source: r.target for r in rows}
-    assert sum(targets.values()) == pytest.approx(1.5 * sum(r.size for r in rows))
+    assert targets == pytest.approx(brute.mix_targets({r.source: r.source_size for r in rows}, (5, 2, 1), 1.5, 2.0))
+
+
+def test_mix_prefers_long_texts(spark):
+    rows = [(i, "word " * (20 if i % 2 else 2000), "a") for i in range(4000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.5).collect()
+    short, long = ([r.copies for r in mixed if r.size == size] for size in (20, 2000))
+    # The long texts hold nearly all words, so half of them fill the target; short ones come less often.
+    assert np.mean(long) == pytest.approx(0.5, abs=0.03) and 0.2 < np.mean(short) < 0.42
 
 
 def test_mix_of_odd_rows(docs):
