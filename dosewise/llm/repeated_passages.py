@@ -1,16 +1,19 @@
-"""Remove passages that stand elsewhere too, found with suffix trees over small groups of suffixes.
+"""Remove passages that stand elsewhere too, found as deep nodes of suffix trees over small groups of suffixes.
 
 A passage repeats if a window of ``size`` words starts at two places, which is
-an inner node of that depth in the suffix tree of all texts. The tree is never
-built as a whole. Every window holds a leading phrase: of its eight-word
+an inner node of that depth in the suffix tree of all texts. Only the
+nodes of that depth are made, as hashes of the words that lead to them. Every window holds a leading phrase: of its eight-word
 phrases the one with the smallest hash. Equal windows hold equal phrases, so
 the phrase splits the suffixes into groups that share no deep node.
 
 A first pass counts the phrases; windows whose phrase stands only once in the
 corpus cannot repeat and go no further. The other windows are dealt out by
-phrase, or by their whole window where a phrase is very frequent. Each group
-sorts its windows, and those that meet in one node are repeats. Neighbouring
-repeats join into maximal passages.
+phrase. Each group sorts its windows, and those that meet in one node are
+repeats. Neighbouring repeats join into maximal passages.
+
+Windows with a very frequent phrase are dealt out over all groups, so no task
+gets all copies of one. Most copies already meet another one there. Those that
+don't are looked up among the windows that the other groups have seen.
 """
 
 from __future__ import annotations
@@ -79,19 +82,20 @@ def _leading_phrases(size: int):
     return run
 
 
-_WINDOWS = "part int, docs array<long>, starts array<int>, sizes array<int>, twice array<boolean>, paths array<long>"
+_WINDOWS = "part int, docs array<long>, starts array<int>, sizes array<int>, twice array<boolean>, often array<boolean>, paths array<long>"
+_RANGES = "id long, begin int, end int, path long"
 
 
 def _windows(size: int, parts: int):
     """Windows with a repeated phrase, as runs of neighbours with the same phrase, packed by group."""
 
-    def row(part: int, docs, starts, sizes, twice, paths) -> dict:
-        return {"part": part, "docs": docs, "starts": starts, "sizes": sizes, "twice": twice, "paths": paths}
+    def row(part: int, docs, starts, sizes, twice=None, often=None, paths=None) -> dict:
+        return {"part": part, "docs": docs, "starts": starts, "sizes": sizes, "twice": twice, "often": often, "paths": paths}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
             [("part", pa.int32()), ("docs", pa.list_(pa.int64())), ("starts", pa.list_(pa.int32())), ("sizes", pa.list_(pa.int32())),
-             ("twice", pa.list_(pa.bool_())), ("paths", pa.list_(pa.int64()))]
+             ("twice", pa.list_(pa.bool_())), ("often", pa.list_(pa.bool_())), ("paths", pa.list_(pa.int64()))]
         )
         for batch in batches:
             for at, texts in slices(batch["text"]):
@@ -127,13 +131,14 @@ def _windows(size: int, parts: int):
                 settled = times[which] > 1
                 rows = []
                 if settled.any():
-                    rows.append(row(int(whole[0] % np.uint64(parts)), docs[settled], starts[settled], sizes[settled], None, None))
-                group = np.where(often[first], paths[first], lead[first]) % np.uint64(parts)
+                    rows.append(row(int(whole[0] % np.uint64(parts)), docs[settled], starts[settled], sizes[settled]))
+                # Copies of a frequent window go different ways, by document.
+                group = np.where(often[first], mix(paths[first] + mix(docs.astype(np.int64).view(np.uint64))), lead[first]) % np.uint64(parts)
                 order = one[np.argsort(group[one], kind="stable")]
                 for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
                     own = np.concatenate([paths[first[r] : first[r] + sizes[r]] for r in part])
                     rows.append(
-                        row(int(group[part[0]]), docs[part], starts[part], sizes[part], settled[part], own.view(np.int64))
+                        row(int(group[part[0]]), docs[part], starts[part], sizes[part], settled[part], often[first][part], own.view(np.int64))
                     )
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -141,25 +146,35 @@ def _windows(size: int, parts: int):
 
 
 def _repeats(size: int):
-    """Word ranges of the windows that meet in one node of their group's tree."""
+    """Word ranges of the windows that meet in one node of their group's tree.
+
+    Of frequent windows, those that meet no other also come, with their path,
+    and so does each path on which some met, without a range.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("id", pa.int64()), ("begin", pa.int32()), ("end", pa.int32())])
+        schema = pa.schema([("id", pa.int64()), ("begin", pa.int32()), ("end", pa.int32()), ("path", pa.int64())])
+
+        def ranges(docs: np.ndarray, begin: np.ndarray, end: np.ndarray, path: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(docs), 1 << 18):
+                part = slice(at, at + (1 << 18))
+                paths = pa.nulls(len(docs[part]), pa.int64()) if path is None else pa.array(path[part])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(docs[part]), pa.array(begin[part].astype(np.int32)), pa.array(end[part].astype(np.int32)), paths], schema=schema
+                )
+
         held = []
         for batch in batches:
             flat = lambda rows, name: rows[name].flatten().to_numpy(zero_copy_only=False)
             settled = batch.filter(batch["paths"].is_null())
             if len(settled):
                 starts = flat(settled, "starts")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(flat(settled, "docs")), pa.array(starts), pa.array(starts + flat(settled, "sizes") + np.int32(size - 1))],
-                    schema=schema,
-                )
+                yield from ranges(flat(settled, "docs"), starts, starts + flat(settled, "sizes") + size - 1)
             open_rows = batch.filter(batch["paths"].is_valid())
-            held.append([flat(open_rows, c) for c in ("docs", "starts", "sizes", "twice", "paths")])
+            held.append([flat(open_rows, c) for c in ("docs", "starts", "sizes", "twice", "often", "paths")])
         if not held:
             return
-        docs, starts, sizes, twice, paths = (np.concatenate(c) for c in zip(*held, strict=True))
+        docs, starts, sizes, twice, often, paths = (np.concatenate(c) for c in zip(*held, strict=True))
         held.clear()
         if not len(paths):
             return
@@ -180,11 +195,15 @@ def _repeats(size: int):
         runs = run_of[begins]
         begin = starts[runs] + (begins - first[runs])
         end = starts[runs] + (ends - first[runs]) + size
-        for at in range(0, len(begins), 1 << 18):
-            part = slice(at, at + (1 << 18))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[runs[part]]), pa.array(begin[part].astype(np.int32)), pa.array(end[part].astype(np.int32))], schema=schema
-            )
+        yield from ranges(docs[runs], begin, end)
+        # Frequent windows are runs of one.
+        often = np.repeat(often.astype(bool), sizes)
+        alone = np.flatnonzero(often & ~meets)
+        yield from ranges(docs[run_of[alone]], starts[run_of[alone]], starts[run_of[alone]] + size, paths[alone])
+        met = np.unique(paths[often & meets])
+        for at in range(0, len(met), 1 << 18):
+            seen = pa.array(met[at : at + (1 << 18)])
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), f.type) for f in schema][:3] + [seen], schema=schema)
 
     return run
 
@@ -216,11 +235,20 @@ def remove_repeats(docs: DataFrame, size: int = 35) -> DataFrame:
     windows = (repeated.agg(F.sum("places")).first()[0] or 0) * (size - PHRASE + 1) / 2
     shuffle = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(shuffle, int(windows // GROUP_WINDOWS) + 1)
-    found = (
+    ranges = (
         texts.join(hits, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "repeated", "frequent")
         .mapInArrow(_windows(size, parts), _WINDOWS)
         .repartition(parts, "part")
-        .mapInArrow(_repeats(size), "id long, begin int, end int")
+        .mapInArrow(_repeats(size), _RANGES).checkpoint()
+    )
+    # A frequent window that met no other in its group repeats if another group has seen it too.
+    seen = (
+        ranges.where("path is not null").groupBy(F.col("path").alias("_path"))
+        .agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    )
+    late = ranges.where("id is not null").join(seen, F.col("path") == F.col("_path")).select("id", "begin", "end")
+    found = (
+        ranges.where("path is null").select("id", "begin", "end").union(late)
         .groupBy("id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges"))
     )
 

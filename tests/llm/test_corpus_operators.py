@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import drop_near_duplicates, mix_by_source
+from dosewise.llm import repeated_passages
 from dosewise.llm.language_id import fit_language_model, predict_language
 from dosewise.llm.minhash_dedup import near_duplicates
 from dosewise.llm.nearest_neighbours import nearest
@@ -59,7 +60,9 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     assert sorted((r.text or "")[:2] for r in kept) == ["", "", "a0", "b0"]
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("frequent", [repeated_passages.FREQUENT, 2])
+def test_repeated_passages(docs, frequent, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
     rows = {r.doc_id: r.text for r in docs.collect()}
     want = dict(zip(rows, brute.kept_after_repeats(rows.values(), 35), strict=True))
     for r in remove_repeats(docs, 35).collect():
