@@ -18,7 +18,15 @@ from pyspark.sql import types as T
 
 from dosewise.operators.names import normalize_population as _normalize_population
 from dosewise.operators.names import resolve_spellings
-from dosewise.operators.validation import validate_daily_summary, validate_site_doses
+from dosewise.operators.validation import (
+    ACCEPTED,
+    FEED_COUNTS,
+    FEED_REQUIRED,
+    SUMMARY_COUNTS,
+    SUMMARY_REQUIRED,
+    validate_site_doses,
+    with_outcome,
+)
 from dosewise.plans import (
     clustering,
     coverage,
@@ -201,24 +209,26 @@ def _side_path(main_path: str, suffix: str) -> str:
     return main_path.rstrip("/") + suffix
 
 
-def ingest_daily_summary(spark: SparkSession, tables_dir: str, output_path: str | None = None,
-                         quarantine_path: str | None = None) -> DataFrame:
-    """Typed daily summary with a real date; failing rows go to a quarantine table with a reason."""
+def _ingested(table: DataFrame, required: tuple[str, ...], counts: tuple[str, ...], path: str) -> DataFrame:
+    """Store all rows of ``table`` in one pass, accepted and quarantined ones in folders of their own; return the accepted ones.
+
+    Stored rows keep their original values beside the typed day and the reason.
+    """
+    stored = write_table(with_outcome(table, required, counts), path, "outcome")
+    typed = [F.col("admin_day") if c == "admin_date" else F.col(c) for c in table.columns]
+    return stored.where(F.col("outcome") == ACCEPTED).select(*typed)
+
+
+def ingest_daily_summary(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Typed daily summary with a real date; failing rows are stored under ``outcome=quarantined`` with a reason."""
     (summary,) = _read(spark, tables_dir, "daily_summary")
-    typed, bad = validate_daily_summary(summary)
-    target = _out(spark, "ingest_daily_summary", output_path)
-    write_table(bad, quarantine_path or _side_path(target, "_quarantine"))
-    return write_table(typed, target)
+    return _ingested(summary, SUMMARY_REQUIRED, SUMMARY_COUNTS, _out(spark, "ingest_daily_summary", output_path))
 
 
-def ingest_site_doses(spark: SparkSession, tables_dir: str, output_path: str | None = None,
-                      quarantine_path: str | None = None) -> DataFrame:
-    """Typed per-site feed with a real date; failing rows go to a quarantine table with a reason."""
+def ingest_site_doses(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Typed per-site feed with a real date; failing rows are stored under ``outcome=quarantined`` with a reason."""
     (feed,) = _read(spark, tables_dir, "site_doses")
-    typed, bad = validate_site_doses(feed)
-    target = _out(spark, "ingest_site_doses", output_path)
-    write_table(bad, quarantine_path or _side_path(target, "_quarantine"))
-    return write_table(typed, target)
+    return _ingested(feed, FEED_REQUIRED, FEED_COUNTS, _out(spark, "ingest_site_doses", output_path))
 
 
 def site_doses_current_state(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

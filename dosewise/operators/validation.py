@@ -26,6 +26,8 @@ FEED_COUNTS = (
     "prior_infection_doses", "booster_doses",
 )
 
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
 
 def _any(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions, F.lit(False))
@@ -43,6 +45,12 @@ def failure_reason(required: tuple[str, ...], counts: tuple[str, ...]) -> Column
     )
 
 
+def with_outcome(df: DataFrame, required: tuple[str, ...], counts: tuple[str, ...]) -> DataFrame:
+    """``df`` with its typed ``admin_day``, the ``reason`` of a failing row, and ``outcome``: accepted or quarantined."""
+    tagged = df.withColumns({"admin_day": admin_day("admin_date", strict=False), "reason": failure_reason(required, counts)})
+    return tagged.withColumn("outcome", F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED))
+
+
 def _split(df: DataFrame, required, counts) -> tuple[DataFrame, DataFrame]:
     tagged = df.withColumn("reason", failure_reason(required, counts))
     typed_cols = [

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from dosewise.sinks.guard import claim, mark
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, *folders_by: str) -> DataFrame:
     """Write ``df`` as Parquet, replacing an earlier run, and return the stored table.
 
+    Rows with different values of ``folders_by`` get folders of their own.
+
     Reading the stored table back cuts the lineage: later actions on the
     result never recompute the job.
     """
     claim(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders_by).parquet(path)
     mark(df.sparkSession, path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_single_text_file(numbered_lines: DataFrame, path: str) -> None:

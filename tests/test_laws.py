@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dosewise import jobs
-from dosewise.plans import coverage, reports, summary_metrics
+from dosewise.plans import coverage, feed_metrics, reports, summary_metrics
 from dosewise.sources.tables import read_table
+from tests import rows
 
 
 def _sum(df, col):
@@ -96,5 +99,25 @@ def test_ingest_rows_plus_quarantine_equal_input(spark, tables, work_dir):
     for job, name in ((jobs.ingest_daily_summary, "daily_summary"), (jobs.ingest_site_doses, "site_doses")):
         target = os.path.join(work_dir, f"law_{name}")
         typed = job(spark, tables, target)
-        quarantined = spark.read.parquet(target + "_quarantine")
+        quarantined = spark.read.parquet(target).where("outcome = 'quarantined'")
         assert typed.count() + quarantined.count() == read_table(spark, tables, name).count()
+
+
+def test_ingest_keeps_original_values_of_failing_rows(spark):
+    folder = tempfile.mkdtemp(prefix="dosewise-test-")
+    # Made-up feed rows: a good one and two broken ones, then none at all.
+    feed = rows.site_doses(spark, dict(admin_date="2021-01-05T00:00"), dict(admin_date="soon"), dict(admin_date="2021-01-06", male_doses=-4))
+    for table, good, bad in ((feed, 1, [("soon", "bad_date"), ("2021-01-06", "negative_count")]), (feed.limit(0), 0, [])):
+        table.write.mode("overwrite").parquet(f"{folder}/site_doses.parquet")
+        typed = jobs.ingest_site_doses(spark, folder, f"{folder}/typed")
+        assert typed.count() == good and typed.columns == ["admin_day" if c == "admin_date" else c for c in table.columns]
+        stored = spark.read.schema("admin_date string, reason string, outcome string").parquet(f"{folder}/typed")
+        assert sorted(tuple(r)[:2] for r in stored.where("outcome = 'quarantined'").collect()) == sorted(bad)
+
+
+def test_dose_percentiles_of_known_days(spark):
+    # Made-up days of one area with 1 to 100 doses.
+    days = [dict(admin_date=f"2021-{1 + i // 28:02d}-{1 + i % 28:02d}", area_code="LOM", total_doses=i + 1) for i in range(100)]
+    areas = spark.createDataFrame([("LOM", "Lombardia", "Nord")], "area_code string, area_name string, zone string")
+    (found,) = feed_metrics.approx_daily_dose_percentiles_by_zone(rows.daily_summary(spark, *days), areas).collect()
+    assert found["zone"] == "Nord" and [found.n, found.p50, found.p90, found.p99] == [100, 50, 90, 99]
