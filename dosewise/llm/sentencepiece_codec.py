@@ -105,14 +105,11 @@ def merged(text: str, pieces: Automaton) -> list[str]:
 
 def _may_follow(before: int, piece: int, vocabulary: Vocabulary) -> bool:
     """Whether merges make ``piece`` and leave it apart from the piece ``before`` it (-1: none, or no piece)."""
-    key = before * len(vocabulary.texts) + piece
-    known = vocabulary.apart.get(key)
-    if known is None:
-        if len(vocabulary.apart) >= REMEMBERED:
-            vocabulary.apart.clear()
-        pair = [vocabulary.texts[i].decode() for i in (before, piece) if i >= 0]
-        known = vocabulary.apart[key] = merged("".join(pair), vocabulary.pieces) == pair
-    return known
+    if len(vocabulary.apart) >= REMEMBERED:
+        vocabulary.apart.clear()
+    pair = [vocabulary.texts[i].decode() for i in (before, piece) if i >= 0]
+    fits = vocabulary.apart[before * len(vocabulary.texts) + piece] = merged("".join(pair), vocabulary.pieces) == pair
+    return fits
 
 
 def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
@@ -138,7 +135,7 @@ def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
             to = begin
         return ids[::-1]
 
-    reached = 0
+    reached, known = 0, len(vocabulary.texts)
     # All pieces in the text, by their last character and the longest first; a mark stands for the end.
     for at, (size, score, piece) in chain(pieces.iter(text), [(len(text) - 1, (0, 0.0, -1))]):
         while reached <= at:
@@ -158,7 +155,13 @@ def segment(text: str, vocabulary: Vocabulary) -> Iterator[int]:
             back.append(reached)
             last.append(-1)
             reached += 1
-        if apart is not None and (piece < 0 or last[-1] >= 0 or not _may_follow(last[-1 - size], piece, vocabulary)):
+        if apart is not None:
+            # One piece at most fits behind the pieces before it.
+            if last[-1] < 0 <= piece:
+                before = last[-1 - size]
+                fits = apart.get(before * known + piece)
+                if _may_follow(before, piece, vocabulary) if fits is None else fits:
+                    back[-1], last[-1] = reached - size, piece
             continue
         total = best[-1 - size] + score
         if total > best[-1] or last[-1] < 0 <= piece:
