@@ -1,14 +1,15 @@
 """Current state of versioned tables: one row per key, the latest version wins.
 
-Both builders aggregate twice, each time with a map-side partial step:
-exact repeats collapse first (so a row copied into a third of the table
-reaches the shuffle once per task), then the per-key aggregate keeps the
-latest version and counts the distinct ones (so a key with very many
-versions is also reduced before it moves).
+Feed rows are dealt by ranges of their key and reduced where they are: exact
+repeats collapse first, then each key keeps its latest version and the number
+of distinct ones. So the wide rows move once and stay in order of day and site.
+Keys with a large share of all rows are reduced before they move.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,33 @@ FEED_STATE_COLUMNS = (
 SUMMARY_KEY = ("admin_day", "area_code")
 
 
+#: A key is busy with this share of all rows, and at least so many.
+BUSY_SHARE, BUSY_ROWS = 0.005, 100_000
+#: Large tables are dealt over so many more tasks that each gets about this many rows.
+TASK_ROWS = 500_000
+
+
+def deal_by_key(rows: DataFrame, n: int) -> DataFrame:
+    """``n`` rows dealt by ranges of their feed key."""
+    tasks = n // TASK_ROWS
+    more = [tasks] if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return rows.repartitionByRange(*more, *FEED_KEY)
+
+
+def reduce_by_key(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``reduce`` over all rows of each feed key, in one shuffle of the rows.
+
+    Busy keys would keep single tasks at work, so Spark reduces theirs
+    before the shuffle.
+    """
+    key = F.xxhash64(*FEED_KEY)
+    n, top = rows.select(key.alias("key")).agg(F.count("key"), F.expr("approx_top_k(key, 100, 8192)")).first()
+    busy = [t["item"] for t in top or [] if t["count"] >= max(BUSY_ROWS, BUSY_SHARE * n)]
+    if not busy:
+        return reduce(deal_by_key(rows, n))
+    return reduce(deal_by_key(rows.where(~key.isin(busy)), n)).unionByName(reduce(rows.where(key.isin(busy))))
+
+
 def latest_versions(typed_feed: DataFrame) -> DataFrame:
     """Site feed current state from validated rows (``admin_day`` already typed).
 
@@ -30,12 +58,14 @@ def latest_versions(typed_feed: DataFrame) -> DataFrame:
     with the largest values, so the result never depends on row order.
     """
     others = [c for c in FEED_STATE_COLUMNS if c not in FEED_KEY and c not in ("versions", "reported_at")]
-    rows = typed_feed.select(*FEED_KEY, "reported_at", *others)
-    distinct_rows = rows.dropDuplicates()
-    state = distinct_rows.groupBy(*FEED_KEY).agg(
-        F.count(F.lit(1)).cast("int").alias("versions"),
-        F.max(F.struct("reported_at", *others)).alias("_latest"),
-    )
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates().groupBy(*FEED_KEY).agg(
+            F.count(F.lit(1)).cast("int").alias("versions"),
+            F.max(F.struct("reported_at", *others)).alias("_latest"),
+        )
+
+    state = reduce_by_key(typed_feed.select(*FEED_KEY, "reported_at", *others), latest)
     return state.select(
         *[
             F.col(c) if c in FEED_KEY or c == "versions" else F.col(f"_latest.{c}").alias(c)

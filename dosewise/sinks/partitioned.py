@@ -1,10 +1,9 @@
 """Tables stored as one folder per calendar month, replaced month by month.
 
 A rerun rewrites only the month folders it touches (dynamic partition
-overwrite); every other folder stays as it is. Rows are brought
-together by month before they are written, and a busy month is split over
-several tasks, so the number of files follows the size of the table and not
-the job's parallelism.
+overwrite); every other folder stays as it is. Each task writes a file for
+every month it has rows of, so rows should come dealt by ranges of their day,
+as the current state does.
 """
 
 from __future__ import annotations
@@ -27,9 +26,7 @@ def write_by_month(df: DataFrame, path: str, day_col: str, cluster_cols: list[st
     claim(df.sparkSession, path)
     if not whole and path_exists(df.sparkSession, f"{path.rstrip('/')}/_versions"):
         raise FileExistsError(f"{path} has versions, which keep its month folders; load changes into it or replace it as a whole")
-    # Small months share a task and large ones are split, so files have a useful size.
-    staged = df.withColumn(MONTH_COL, month_start(day_col)).hint("rebalance", F.col(MONTH_COL))
-    staged = staged.sortWithinPartitions(F.col(MONTH_COL), *[F.col(c) for c in cluster_cols])
+    staged = df.withColumn(MONTH_COL, month_start(day_col)).sortWithinPartitions(F.col(MONTH_COL), *[F.col(c) for c in cluster_cols])
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if whole else "dynamic")
