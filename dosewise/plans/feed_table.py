@@ -5,22 +5,21 @@ month. ``merge_increment`` upserts a later release of the feed: a key takes
 the increment's latest version when it is newer than the stored row, and new
 keys are inserted. Only such rows are written, as the table's next version
 (see :mod:`dosewise.sinks.versions`). A second merge of the same increment
-finds nothing newer and writes nothing. ``load_release`` does the same for
+finds nothing newer and publishes nothing. ``load_release`` does the same for
 named releases, each of which makes a version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dosewise.operators.current_state import FEED_KEY, FEED_STATE_COLUMNS, latest_versions
+from dosewise.operators.current_state import FEED_KEY, FEED_STATE_COLUMNS, deal_by_key
 from dosewise.operators.validation import validate_site_doses
-from dosewise.session import checkpoint_dir
 from dosewise.sinks.files import write_table
 from dosewise.sinks.partitioned import MONTH_COL, month_summary, months_of, read_by_month, write_by_month
-from dosewise.sinks.versions import VersionedTable
+from dosewise.sinks.versions import REPLACES, VersionedTable
 
 STATE_SCHEMA = T.StructType(
     [
@@ -71,43 +70,47 @@ def stored_for(table: VersionedTable, typed_rows: DataFrame) -> DataFrame:
 PREVIOUS_PREFIX = "prev_"
 
 
-def pending_changes(stored: DataFrame, typed_increment: DataFrame) -> DataFrame:
+def pending_changes(stored: DataFrame, typed_increment: DataFrame, previous: dict[str, Column] | None = None) -> DataFrame:
     """Increment keys whose latest version is newer than the stored row, or that are new.
 
     Takes validated rows. ``versions`` of an updated key adds the
     increment's distinct newer versions to the stored count, so stored rows
-    that the increment repeats do not count again. The stored row's values
-    come along as ``prev_*`` columns (null for a new key), so callers can
-    turn a change into deltas of running totals.
+    that the increment repeats do not count again. ``replaces`` tells whether
+    the key had a stored row. ``previous`` names values of that row to come
+    along (null for a new key), as Columns over its columns with the prefix
+    ``prev_``, so callers can turn a change into deltas of running totals.
+
+    The increment moves once, together with the stored keys.
     """
-    stored_at = stored.select(*FEED_KEY, F.col("reported_at").alias("_stored_at"))
-    newer = typed_increment.join(stored_at, list(FEED_KEY), "left").where(
-        F.col("_stored_at").isNull() | (F.col("reported_at") > F.col("_stored_at"))
-    )
-    current = stored.select(
-        *FEED_KEY, *[F.col(c).alias(PREVIOUS_PREFIX + c) for c in FEED_STATE_COLUMNS if c not in FEED_KEY]
+    previous, prev = previous or {}, PREVIOUS_PREFIX
+    others = [c for c in FEED_STATE_COLUMNS if c not in (*FEED_KEY, "reported_at", "versions")]
+    before = stored.select(*FEED_KEY, *[F.col(c).alias(prev + c) for c in FEED_STATE_COLUMNS])
+    before = before.select(*FEED_KEY, F.struct(
+        F.col(prev + "reported_at").alias("reported_at"), F.col(prev + "versions").alias("versions"),
+        *[value.alias(name) for name, value in previous.items()],
+    ).alias("_stored"))
+    rows = typed_increment.select(*FEED_KEY, F.struct("reported_at", *others).alias("_row"))
+    both = deal_by_key(rows.unionByName(before, allowMissingColumns=True), typed_increment.count()).dropDuplicates()
+    known = both.withColumn("_stored", F.max("_stored").over(Window.partitionBy(*FEED_KEY)))
+    newer = known.where("_row is not null and (_stored is null or _row.reported_at > _stored.reported_at)")
+    latest = newer.groupBy(*FEED_KEY).agg(F.count(F.lit(1)).alias("_n"), F.max("_row").alias("_row"), F.max("_stored").alias("_stored"))
+    versions = (F.col("_n") + F.coalesce("_stored.versions", F.lit(0))).cast("int")
+    return latest.select(
+        *[F.col(c) if c in FEED_KEY else versions.alias(c) if c == "versions" else F.col(f"_row.{c}").alias(c) for c in FEED_STATE_COLUMNS],
+        F.col("_stored").isNotNull().alias(REPLACES), *[F.col(f"_stored.{name}").alias(name) for name in previous],
     )
-    joined = latest_versions(newer).join(current, list(FEED_KEY), "left")
-    versions = (F.col("versions") + F.coalesce(F.col(PREVIOUS_PREFIX + "versions"), F.lit(0))).cast("int")
-    return joined.withColumn("versions", versions)
 
 
 def merge_increment(spark: SparkSession, path: str, increment_feed: DataFrame) -> DataFrame:
     """Upsert an increment of raw feed rows into the stored current state; return the table."""
     typed, _ = validate_site_doses(increment_feed)
     table = state_table(spark, path)
-    changes = _changes(table, typed)
-    if not changes.isEmpty():
-        table.load(changes)
+    folder = table.stage(pending_changes(stored_for(table, typed), typed))
+    if folder:
+        table.publish(folder)
     return table.read()
 
 
-def _changes(table: VersionedTable, typed: DataFrame) -> DataFrame:
-    checkpoint_dir(table.spark)
-    typed = typed.checkpoint()
-    return pending_changes(stored_for(table, typed), typed).checkpoint()
-
-
 def load_release(spark: SparkSession, path: str, release_feed: DataFrame, release: str, quarantine_path: str) -> int:
     """Load the raw rows of one release as the next version of the stored state; return its number.
 
@@ -121,17 +124,20 @@ def load_release(spark: SparkSession, path: str, release_feed: DataFrame, releas
         return latest.number
     typed, bad = validate_site_doses(release_feed)
     write_table(bad, f"{quarantine_path.rstrip('/')}/{release}")
-    changes = _changes(table, typed)
-    return table.load(None if changes.isEmpty() else changes, release)
+    return table.load(pending_changes(stored_for(table, typed), typed), release)
 
 
 def describe_versions(spark: SparkSession, path: str) -> DataFrame:
     """Keys, doses and changed keys of every stored version, read from the table."""
     table = state_table(spark, path)
     named = spark.createDataFrame([(n, table.version(n).label) for n in table.numbers()], "version int, release string")
-    counted = table.read_all().groupBy("version").agg(
-        F.count(F.lit(1)).alias("feed_keys"), F.sum(F.col("male_doses") + F.col("female_doses")).alias("doses"),
-        F.count_if("changed").alias("changed_keys"),
+    spans = table.history().groupBy("since", "until", "changed").agg(
+        F.count(F.lit(1)).alias("keys"), F.sum(F.col("male_doses") + F.col("female_doses")).alias("doses")
+    ).where("until > since")
+    each = spans.withColumn("version", F.explode(F.sequence("since", F.col("until") - 1)))
+    counted = each.groupBy("version").agg(
+        F.sum("keys").alias("feed_keys"), F.sum("doses").alias("doses"),
+        F.sum(F.when(F.col("changed") & (F.col("since") == F.col("version")), F.col("keys")).otherwise(0)).alias("changed_keys"),
     )
     return named.join(counted, "version", "left").na.fill(0, ["feed_keys", "doses", "changed_keys"])
 

@@ -5,8 +5,9 @@ A small file then lists the folders that make up the next version. Readers go
 by these files, so they see a version once it is complete, and a load that
 stops halfway leaves nothing but an unlisted folder. No file is ever replaced.
 
-The first folder of a version holds most of its rows; :meth:`compact` makes a
-version with a single folder again. A table written by
+Beside its rows a load keeps the keys whose earlier rows it replaces. They are
+few beside the table as a rule, so readers leave the replaced rows out without
+moving the others. :meth:`compact` makes a version with a single folder again. A table written by
 :func:`dosewise.sinks.partitioned.write_by_month` can be such a first folder:
 it counts as version 0 until the first load.
 """
@@ -24,11 +25,13 @@ from pyspark.sql import types as T
 
 from dosewise.functions import month_start
 from dosewise.sinks.guard import claim, mark
-from dosewise.sinks.partitioned import MONTH_COL, path_exists, read_by_month
+from dosewise.sinks.partitioned import MONTH_COL, read_by_month
 
 #: The table's own folder as part of a version.
 PLAIN = "."
-_ROWS, _VERSIONS = "_rows", "_versions"
+_ROWS, _REPLACED, _VERSIONS = "_rows", "_replaced", "_versions"
+#: Optional column of loaded rows: whether the table has an earlier row of the key. Without it, all may have one.
+REPLACES = "replaces"
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,8 @@ class VersionedTable:
         numbers = self.numbers()
         if number is None:
             if not numbers:
-                return Version(0, (PLAIN,) if path_exists(self.spark, self.path) else ())
+                fs, months = self._fs(f"{MONTH_COL}=*")
+                return Version(0, (PLAIN,) if fs.globStatus(months) else ())
             number = numbers[-1]
         if number not in numbers:
             raise ValueError(f"{self.path} has no version {number}")
@@ -90,47 +94,85 @@ class VersionedTable:
         if not version.folders:
             return self.spark.createDataFrame([], self.schema)
         first, *later = version.folders
-        base = within(read_by_month(self.spark, self.path, self.schema) if first == PLAIN else self._folders((first,))).select(*self.schema.names)
+        base = within(read_by_month(self.spark, self.path, self.schema) if first == PLAIN else self._folders((first,)))
         if not later:
-            return base
-        changes = within(self._folders(tuple(later)))
-        others = [c for c in self.schema.names if c not in self.key]
-        latest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*others), "load").alias("row"))
-        latest = latest.select(*[F.col(c) if c in self.key else F.col(f"row.{c}").alias(c) for c in self.schema.names])
-        # The keys of changes are few beside the table, so its rows need not move for them.
-        return base.join(changes.select(*self.key).distinct(), list(self.key), "left_anti").select(*self.schema.names).unionByName(latest)
-
-    def read_all(self) -> DataFrame:
-        """The rows of every published version, with its number and whether its load wrote the row, in one pass."""
+            return base.select(*self.schema.names)
+        rows = base.withColumn("load", F.lit(first)).unionByName(within(self._folders(tuple(later))))
+        gone = self._replaced(later).withColumnRenamed("load", "_by")
+        same = [rows[k] == gone[k] for k in self.key]
+        return rows.join(gone, [*same, rows["load"] < gone["_by"]], "left_anti").select(*self.schema.names)
+
+    def _replaced(self, folders: list[str]) -> DataFrame:
+        """Keys whose earlier rows were replaced, with the load that did it."""
+        fields = [*(self.schema[k] for k in self.key), T.StructField("load", T.StringType())]
+        base = posixpath.join(self.path, _REPLACED)
+        paths = [posixpath.join(base, f"load={f}") for f in folders]
+        return self.spark.read.schema(T.StructType(fields)).option("basePath", base).parquet(*paths)
+
+    def history(self) -> DataFrame:
+        """Every stored row once, with the versions that have it: from ``since`` up to, not including, ``until``.
+
+        ``changed`` tells whether the row's load was one of changes.
+        """
         versions = [self.version(n) for n in self.numbers()]
-        listed = [(f, v.number, f == v.changed) for v in versions for f in v.folders]
-        folders = self.spark.createDataFrame(listed, "load string, version int, changed boolean")
-        base = read_by_month(self.spark, self.path, self.schema).withColumn("load", F.lit(PLAIN))
-        rows = self._folders(tuple({f for f, _, _ in listed} - {PLAIN})).unionByName(base).join(folders, "load")
-        others = [c for c in self.schema.names if c not in self.key]
-        latest = rows.groupBy("version", *self.key).agg(F.max_by(F.struct("changed", *others), "load").alias("row"))
-        return latest.select("version", "row.changed", *[F.col(c) if c in self.key else F.col(f"row.{c}").alias(c) for c in self.schema.names])
+        since, until = {}, {}
+        for v in versions:
+            for f in v.folders:
+                since.setdefault(f, v.number)
+                until[f] = v.number + 1
+        changes = {v.changed for v in versions} - {None}
+        number = lambda of, load: F.create_map(*[F.lit(x) for pair in of.items() for x in pair])[load]
+        rows = self._folders(tuple(since.keys() - {PLAIN}))
+        if PLAIN in since:
+            rows = rows.unionByName(read_by_month(self.spark, self.path, self.schema).withColumn("load", F.lit(PLAIN)))
+        if changes:
+            gone = self._replaced(sorted(changes)).groupBy(*self.key).agg(F.collect_set("load").alias("_by"))
+            rows = rows.join(gone, list(self.key), "left")
+        else:
+            rows = rows.withColumn("_by", F.array().cast("array<string>"))
+        replaced = number(since, F.array_min(F.filter("_by", lambda by: by > F.col("load"))))
+        return rows.select(
+            *self.schema.names, number(since, F.col("load")).alias("since"),
+            F.least(number(until, F.col("load")), replaced).alias("until"), F.col("load").isin(*changes).alias("changed"),
+        )
 
     def load(self, rows: DataFrame | None, label: str | None = None) -> int:
         """Publish the next version, in which ``rows`` are new or replace those of their keys; return its number.
 
         Without ``rows`` the next version has those of the latest one.
         """
+        return self.publish(None if rows is None else self.stage(rows), label)
+
+    def stage(self, rows: DataFrame) -> str | None:
+        """Write the rows of the next version without publishing it; return their folder, or None if there are no rows."""
+        folder = self._write(rows, self.version().number + 1)
+        return None if self.staged(folder, self.schema).isEmpty() else folder
+
+    def staged(self, folder: str, schema: T.StructType) -> DataFrame:
+        """Rows of a staged folder. Columns that they had beside the table's can be read here."""
+        return self.spark.read.schema(schema).parquet(posixpath.join(self.path, _ROWS, f"load={folder}"))
+
+    def publish(self, folder: str | None, label: str | None = None) -> int:
+        """Publish the next version: the latest one with the changes of a staged folder."""
         latest = self.version()
-        folder = None if rows is None else self._write(rows, latest.number + 1)
         return self._publish(Version(latest.number + 1, (*latest.folders, *([folder] if folder else [])), folder, label))
 
     def compact(self) -> int:
         """Publish the latest version again as one folder, which is faster to read; earlier versions keep theirs."""
         latest = self.version()
-        return self._publish(Version(latest.number + 1, (self._write(self.read(latest), latest.number + 1),), None, latest.label))
+        rows = self.read(latest).withColumns({REPLACES: F.lit(False), MONTH_COL: month_start(self.day_col)})
+        rows = rows.hint("rebalance", F.col(MONTH_COL))
+        return self._publish(Version(latest.number + 1, (self._write(rows, latest.number + 1),), None, latest.label))
 
     def _write(self, rows: DataFrame, number: int) -> str:
         claim(self.spark, self.path)
         folder = f"{number:08d}.{uuid.uuid4().hex}"
-        staged = rows.select(*self.schema.names).withColumn(MONTH_COL, month_start(self.day_col)).hint("rebalance", F.col(MONTH_COL))
-        staged = staged.sortWithinPartitions(MONTH_COL, *self.key)
+        if REPLACES not in rows.columns:
+            rows = rows.withColumn(REPLACES, F.lit(True))
+        staged = rows.withColumn(MONTH_COL, month_start(self.day_col)).sortWithinPartitions(MONTH_COL, *self.key)
         staged.write.partitionBy(MONTH_COL).parquet(posixpath.join(self.path, _ROWS, f"load={folder}"))
+        keys = self.staged(folder, rows.schema).where(REPLACES).select(*self.key)
+        keys.hint("rebalance").write.parquet(posixpath.join(self.path, _REPLACED, f"load={folder}"))
         mark(self.spark, self.path)
         return folder
 

@@ -29,7 +29,7 @@ from dosewise.plans import feed_table
 from dosewise.schemas import SITE_DOSES
 from dosewise.session import checkpoint_dir
 from dosewise.sinks.partitioned import path_exists, write_batch_partition
-from dosewise.sinks.versions import VersionedTable
+from dosewise.sinks.versions import REPLACES, VersionedTable
 
 QUARANTINE_COLUMNS = ("admin_date", "site_code", "reported_at", "reason")
 
@@ -92,39 +92,43 @@ class CurrentStateSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checkpoint_dir(spark)
-        tagged = batch.withColumn("reason", failure_reason(FEED_REQUIRED, FEED_COUNTS)).checkpoint()
-        write_batch_partition(tagged.where(F.col("reason").isNotNull()), self.quarantine_path, batch_id)
-        typed, _ = validate_site_doses(tagged.where(F.col("reason").isNull()).drop("reason"))
+        # The batch's files are read again for every use, which costs less than a copy of its rows.
+        typed, bad = validate_site_doses(batch)
+        write_batch_partition(bad, self.quarantine_path, batch_id)
         if self.on_time_days is not None:
             on_time = F.unix_micros("reported_at") < day_start_micros("admin_day", self.on_time_days)
             write_batch_partition(typed.where(~on_time), self.late_path, batch_id)
             typed = typed.where(on_time)
-        # ``typed`` is a filter over the checkpointed batch, so using it twice re-reads the checkpoint only.
         table = feed_table.state_table(spark, self.state_path)
-        changes = feed_table.pending_changes(feed_table.stored_for(table, typed), typed).checkpoint()
-        if changes.isEmpty():
+        previous = {name: value for i, total in enumerate(self.totals) for name, value in _replaced_values(total, i).items()}
+        changes = feed_table.pending_changes(feed_table.stored_for(table, typed), typed, previous)
+        folder = table.stage(changes)
+        if folder is None:
             return
         # Deltas belong to the version that this batch publishes, and count from then on.
-        for total in self.totals:
-            write_batch_partition(_deltas(changes, total), total.path, table.version().number + 1)
-        table.load(changes)
+        for i, total in enumerate(self.totals):
+            deltas = _deltas(table.staged(folder, changes.schema), total, i)
+            write_batch_partition(deltas, total.path, table.version().number + 1)
+        table.publish(folder)
         if self.most_folders and len(table.version().folders) > self.most_folders:
             table.compact()
 
 
-def _deltas(changes: DataFrame, total: RunningTotal) -> DataFrame:
-    """Per-group change of a running total: the new version added, the replaced one taken off."""
+def _replaced_values(total: RunningTotal, i: int) -> dict[str, Column]:
+    """What the total needs of replaced rows, under names of its own."""
     prev = feed_table.PREVIOUS_PREFIX
+    groups = {c: F.col(prev + c) for c in total.group_cols}
+    return {f"_{i}_{name}": value for name, value in (groups | {n: m(prev) for n, m in total.measures.items()}).items()}
 
-    def side(prefix: str, sign: int, rows: DataFrame) -> DataFrame:
-        groups = [F.col(c if c == "admin_day" else prefix + c).alias(c) for c in total.group_cols]
-        values = [(F.lit(sign) * m(prefix)).alias(n) for n, m in total.measures.items()]
-        return rows.select(*groups, *values, F.lit(sign).alias("feed_keys"))
 
-    replaced = changes.where(F.col(prev + "reported_at").isNotNull())
-    both = side("", 1, changes).unionByName(side(prev, -1, replaced))
-    return both.groupBy(*total.group_cols).agg(
+def _deltas(changes: DataFrame, total: RunningTotal, i: int) -> DataFrame:
+    """Per-group change of a running total: the new version added, the replaced one taken off."""
+    new = changes.select(*total.group_cols, *[m("").alias(n) for n, m in total.measures.items()], F.lit(1).alias("feed_keys"))
+    replaced = changes.where(REPLACES).select(
+        *[F.col(f"_{i}_{c}").alias(c) for c in total.group_cols],
+        *[(-F.col(f"_{i}_{n}")).alias(n) for n in total.measures], F.lit(-1).alias("feed_keys"),
+    )
+    return new.unionByName(replaced).groupBy(*total.group_cols).agg(
         *[F.sum(n).alias(n) for n in total.measures], F.sum("feed_keys").alias("feed_keys")
     )
 
@@ -173,7 +177,7 @@ class HourlySink:
         rows = batch.select(
             F.col("window.start").alias("hour_start"), "feed_rows", "doses_received", "late_rows"
         ).withColumn("hour_day", utc_date("hour_start"))
-        hour_table(batch.sparkSession, self.path).load(rows)
+        hour_table(batch.sparkSession, self.path).load(rows.hint("rebalance"))
 
 
 def hourly_counts(stream: DataFrame) -> DataFrame:
