@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.functions import admin_day, utc_date
-from dosewise.operators.current_state import FEED_KEY
+from dosewise.operators.current_state import FEED_KEY, reduce_by_key
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -120,15 +120,17 @@ def late_reports_by_area(site_doses: DataFrame) -> DataFrame:
 
 def restated_keys(typed_feed: DataFrame) -> DataFrame:
     """Keys with two or more distinct versions, with first and last reports."""
-    cols = [c for c in typed_feed.columns]
-    distinct_rows = typed_feed.select(*cols).dropDuplicates()
     doses = F.col("male_doses") + F.col("female_doses")
-    per_key = distinct_rows.groupBy(*FEED_KEY).agg(
-        F.count(F.lit(1)).cast("int").alias("versions"),
-        F.min("reported_at").alias("first_reported_at"), F.max("reported_at").alias("last_reported_at"),
-        F.min(F.struct(F.col("reported_at"), (-doses).alias("d"))).alias("_first"),
-        F.max(F.struct(F.col("reported_at"), doses.alias("d"))).alias("_last"),
-    )
+
+    def reports(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates().groupBy(*FEED_KEY).agg(
+            F.count(F.lit(1)).cast("int").alias("versions"),
+            F.min("reported_at").alias("first_reported_at"), F.max("reported_at").alias("last_reported_at"),
+            F.min(F.struct(F.col("reported_at"), (-doses).alias("d"))).alias("_first"),
+            F.max(F.struct(F.col("reported_at"), doses.alias("d"))).alias("_last"),
+        )
+
+    per_key = reduce_by_key(typed_feed, reports)
     return per_key.where(F.col("versions") >= 2).select(
         *FEED_KEY, "versions", "first_reported_at", "last_reported_at",
         (-F.col("_first.d")).alias("first_doses_given"), F.col("_last.d").alias("last_doses_given"),
