@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.functions import admin_day, utc_date
@@ -20,9 +20,22 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all values of a row, each with its length, so that only equal rows share it; nulls are equal."""
+    def text(name: str, kind: str) -> Column:
+        value = F.unix_micros(name) if kind == "timestamp" else F.col(name)
+        return value.cast("string")
+
+    values = [text(*column) for column in df.dtypes]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(v), F.lit(":"), v), F.lit("-")) for v in values]), 256))
+
+
 def repeat_counts(df: DataFrame, table_name: str) -> DataFrame:
-    """Total, distinct and repeated rows of one table; nulls compare equal."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Total, distinct and repeated rows of one table; nulls compare equal.
+
+    Rows are counted by a digest, so that tasks hold 32 bytes for each and not the whole row.
+    """
+    groups = df.groupBy(row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
