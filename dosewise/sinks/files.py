@@ -4,20 +4,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dosewise.sinks.guard import claim, mark
 
 
-def write_table(df: DataFrame, path: str, *folders_by: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet, replacing an earlier run, and return the stored table.
 
-    Rows with different values of ``folders_by`` get folders of their own.
-
     Reading the stored table back cuts the lineage: later actions on the
     result never recompute the job.
     """
     claim(df.sparkSession, path)
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders_by).parquet(path)
+    df.write.mode("overwrite").parquet(path)
+    mark(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_apart(df: DataFrame, path: str, column: str, *values: str) -> DataFrame:
+    """Like :func:`write_table`, with a folder for the rows of each of the ``values`` of ``column``.
+
+    Each folder is written by itself, in a pass over ``df``: writing them
+    together would sort all rows of a task first.
+    """
+    claim(df.sparkSession, path)
+    for value in values:
+        df.where(F.col(column) == value).drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
     mark(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
