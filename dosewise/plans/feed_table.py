@@ -36,8 +36,8 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-# Order of rows inside each written file: by site, then day, so readers filtering a site skip row groups.
-_CLUSTER = ["site_code", "admin_day", "supplier", "age_band"]
+# Order of rows inside each written file: the one in which the current state comes, so it is not sorted again.
+_CLUSTER = list(FEED_KEY)
 
 
 def export(state: DataFrame, path: str, whole: bool = False) -> DataFrame:
@@ -47,7 +47,7 @@ def export(state: DataFrame, path: str, whole: bool = False) -> DataFrame:
     replaced as a ``whole``. The summary is read from the stored table, so
     the state is not computed a second time.
     """
-    write_by_month(state.select(*FEED_STATE_COLUMNS), path, "admin_day", _CLUSTER, whole)
+    write_by_month(state.select(*FEED_STATE_COLUMNS, *[c for c in state.columns if c == MONTH_COL]), path, "admin_day", _CLUSTER, whole)
     stored = read_by_month(state.sparkSession, path, STATE_SCHEMA)
     return month_summary(stored).select(MONTH_COL, "feed_rows", "doses")
 

@@ -14,10 +14,10 @@ from dosewise.operators.current_state import latest_columns, latest_versions, su
 from dosewise.operators.validation import validate_daily_summary, validate_site_doses
 
 
-def site_doses_current_state(site_doses: DataFrame) -> DataFrame:
-    """Latest version per feed key over the rows that pass validation."""
+def site_doses_current_state(site_doses: DataFrame, with_month: bool = False) -> DataFrame:
+    """Latest version per feed key over the rows that pass validation, on request with the month of its folder."""
     typed, _ = validate_site_doses(site_doses)
-    return latest_versions(typed)
+    return latest_versions(typed, with_month)
 
 
 def latest_feed_columns(site_doses: DataFrame, *columns: str) -> DataFrame:

@@ -21,12 +21,13 @@ MONTH_COL = "month_start"
 def write_by_month(df: DataFrame, path: str, day_col: str, cluster_cols: list[str], whole: bool = False) -> None:
     """Store ``df`` with one folder per month of ``day_col``, replacing only those months.
 
-    With ``whole`` the table is replaced and no other month stays.
+    With ``whole`` the table is replaced and no other month stays. Rows that
+    have their month already and come in its order are not sorted again.
     """
     claim(df.sparkSession, path)
     if not whole and path_exists(df.sparkSession, f"{path.rstrip('/')}/_versions"):
         raise FileExistsError(f"{path} has versions, which keep its month folders; load changes into it or replace it as a whole")
-    staged = df.withColumn(MONTH_COL, month_start(day_col)).sortWithinPartitions(F.col(MONTH_COL), *[F.col(c) for c in cluster_cols])
+    staged = with_month(df, day_col).sortWithinPartitions(F.col(MONTH_COL), *[F.col(c) for c in cluster_cols])
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if whole else "dynamic")
@@ -36,6 +37,11 @@ def write_by_month(df: DataFrame, path: str, day_col: str, cluster_cols: list[st
     mark(df.sparkSession, path)
 
 
+def with_month(df: DataFrame, day_col: str) -> DataFrame:
+    """``df`` with the month of each row's folder, if it has none yet."""
+    return df if MONTH_COL in df.columns else df.withColumn(MONTH_COL, month_start(day_col))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

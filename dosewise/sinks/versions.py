@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from dosewise.functions import month_start
 from dosewise.sinks.guard import claim, mark
-from dosewise.sinks.partitioned import MONTH_COL, read_by_month
+from dosewise.sinks.partitioned import MONTH_COL, read_by_month, with_month
 
 #: The table's own folder as part of a version.
 PLAIN = "."
@@ -169,7 +169,7 @@ class VersionedTable:
         folder = f"{number:08d}.{uuid.uuid4().hex}"
         if REPLACES not in rows.columns:
             rows = rows.withColumn(REPLACES, F.lit(True))
-        staged = rows.withColumn(MONTH_COL, month_start(self.day_col)).sortWithinPartitions(MONTH_COL, *self.key)
+        staged = with_month(rows, self.day_col).sortWithinPartitions(MONTH_COL, *self.key)
         staged.write.partitionBy(MONTH_COL).parquet(posixpath.join(self.path, _ROWS, f"load={folder}"))
         keys = self.staged(folder, rows.schema).where(REPLACES).select(*self.key)
         keys.hint("rebalance").write.parquet(posixpath.join(self.path, _REPLACED, f"load={folder}"))

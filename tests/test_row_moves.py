@@ -35,6 +35,14 @@ def test_rows_move_once_and_busy_keys_are_reduced_first(spark, monkeypatch):
         assert sorted((r["site_code"], r["male_doses"], r["versions"]) for r in state.collect()) == [("X1", 4, 2), ("X2", 1, 1)]
 
 
+def test_the_state_is_stored_without_sorting_it_again(spark):
+    feed = rows.site_doses(spark, _row("X1", 6, 3), _row("X1", 7, 4), _row("X2", 6, 1))
+    state = ingest.site_doses_current_state(feed, with_month=True)
+    ordered = state.sortWithinPartitions("month_start", *current_state.FEED_KEY)
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+
+
 def test_a_load_keeps_the_keys_that_it_replaces(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="dosewise-moves-"), "state")
     feed_table.merge_increment(spark, path, rows.site_doses(spark, _row("X1", 6, 3), _row("X2", 6, 1)))
