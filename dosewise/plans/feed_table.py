@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dosewise.operators.current_state import FEED_KEY, FEED_STATE_COLUMNS, deal_by_key
+from dosewise.operators.current_state import FEED_KEY, FEED_STATE_COLUMNS, MONTH_AND_KEY, deal_by_key, ranked_versions
 from dosewise.operators.validation import validate_site_doses
 from dosewise.sinks.files import write_table
 from dosewise.sinks.partitioned import MONTH_COL, month_summary, months_of, read_by_month, write_by_month
@@ -80,7 +80,8 @@ def pending_changes(stored: DataFrame, typed_increment: DataFrame, previous: dic
     along (null for a new key), as Columns over its columns with the prefix
     ``prev_``, so callers can turn a change into deltas of running totals.
 
-    The increment moves once, together with the stored keys.
+    The increment moves once, together with the stored keys, and is sorted
+    once. A stored key has no ``_row`` and so comes before the key's new rows.
     """
     previous, prev = previous or {}, PREVIOUS_PREFIX
     others = [c for c in FEED_STATE_COLUMNS if c not in (*FEED_KEY, "reported_at", "versions")]
@@ -90,14 +91,16 @@ def pending_changes(stored: DataFrame, typed_increment: DataFrame, previous: dic
         *[value.alias(name) for name, value in previous.items()],
     ).alias("_stored"))
     rows = typed_increment.select(*FEED_KEY, F.struct("reported_at", *others).alias("_row"))
-    both = deal_by_key(rows.unionByName(before, allowMissingColumns=True), typed_increment.count()).dropDuplicates()
-    known = both.withColumn("_stored", F.max("_stored").over(Window.partitionBy(*FEED_KEY)))
+    both = deal_by_key(rows.unionByName(before, allowMissingColumns=True), typed_increment.count())
+    so_far = Window.partitionBy(*MONTH_AND_KEY).orderBy("_row")
+    known = ranked_versions(both).withColumn("_stored", F.max("_stored").over(so_far))
     newer = known.where("_row is not null and (_stored is null or _row.reported_at > _stored.reported_at)")
-    latest = newer.groupBy(*FEED_KEY).agg(F.count(F.lit(1)).alias("_n"), F.max("_row").alias("_row"), F.max("_stored").alias("_stored"))
+    last = newer.groupBy(*MONTH_AND_KEY).agg(F.min("_rank").alias("_first"), F.max(F.struct("_row", "_rank", "_stored")).alias("_last"))
+    latest = last.select(*MONTH_AND_KEY, (F.col("_last._rank") - F.col("_first") + 1).alias("_n"), "_last._row", "_last._stored")
     versions = (F.col("_n") + F.coalesce("_stored.versions", F.lit(0))).cast("int")
     return latest.select(
         *[F.col(c) if c in FEED_KEY else versions.alias(c) if c == "versions" else F.col(f"_row.{c}").alias(c) for c in FEED_STATE_COLUMNS],
-        F.col("_stored").isNotNull().alias(REPLACES), *[F.col(f"_stored.{name}").alias(name) for name in previous],
+        F.col("_stored").isNotNull().alias(REPLACES), *[F.col(f"_stored.{name}").alias(name) for name in previous], MONTH_COL,
     )
 
 

@@ -7,7 +7,9 @@ import os
 import re
 import tempfile
 
-from dosewise.operators import current_state
+from pyspark.sql import functions as F
+
+from dosewise.operators import current_state, validation
 from dosewise.plans import feed_table, ingest, quality
 from tests import rows
 
@@ -43,6 +45,19 @@ def test_the_state_is_stored_without_sorting_it_again(spark):
     assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
 
 
+def test_changes_are_stored_without_sorting_them_again(spark):
+    stored = ingest.site_doses_current_state(rows.site_doses(spark, _row("X1", 6, 3), _row("X2", 6, 1)))
+    # Made-up increment: a repeated stored row, two corrections, one of them twice, and a new site.
+    feed = rows.site_doses(spark, _row("X1", 6, 3), _row("X1", 7, 4), _row("X1", 8, 5), _row("X1", 8, 5), _row("X3", 7, 2))
+    typed, _ = validation.validate_site_doses(feed)
+    changes = feed_table.pending_changes(stored.localCheckpoint(), typed, {"was": F.col("prev_male_doses")})
+    got = sorted((r["site_code"], r["male_doses"], r["versions"], r["was"]) for r in changes.collect())
+    assert got == [("X1", 5, 3, 3), ("X3", 2, 1, None)]
+    ordered = changes.sortWithinPartitions("month_start", *current_state.FEED_KEY)
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == plan.count("Exchange ") == 1
+
+
 def test_a_load_keeps_the_keys_that_it_replaces(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="dosewise-moves-"), "state")
     feed_table.merge_increment(spark, path, rows.site_doses(spark, _row("X1", 6, 3), _row("X2", 6, 1)))
