@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from dosewise.operators.current_state import FEED_KEY, FEED_STATE_COLUMNS, MONTH_AND_KEY, deal_by_key, ranked_versions
 from dosewise.operators.validation import validate_site_doses
 from dosewise.sinks.files import write_table
-from dosewise.sinks.partitioned import MONTH_COL, month_summary, months_of, read_by_month, write_by_month
+from dosewise.sinks.partitioned import MONTH_COL, month_summary, read_by_month, rows_by_month, write_by_month
 from dosewise.sinks.versions import REPLACES, VersionedTable
 
 STATE_SCHEMA = T.StructType(
@@ -62,15 +62,17 @@ def read_state(spark: SparkSession, path: str, version: int | None = None) -> Da
     return state_table(spark, path).read(version)
 
 
-def stored_for(table: VersionedTable, typed_rows: DataFrame) -> DataFrame:
-    """The stored rows that incoming rows can replace: only the months those rows fall in."""
-    return table.read(months=months_of(typed_rows, "admin_day"))
+def changes_to(table: VersionedTable, typed_rows: DataFrame, previous: dict[str, Column] | None = None) -> DataFrame:
+    """The :func:`pending_changes` of incoming rows to a stored table, of which only the months of those rows are read."""
+    rows = rows_by_month(typed_rows, "admin_day")
+    return pending_changes(table.read(months=list(rows)), typed_rows, previous, sum(rows.values()))
 
 
 PREVIOUS_PREFIX = "prev_"
 
 
-def pending_changes(stored: DataFrame, typed_increment: DataFrame, previous: dict[str, Column] | None = None) -> DataFrame:
+def pending_changes(stored: DataFrame, typed_increment: DataFrame, previous: dict[str, Column] | None = None,
+                    n: int | None = None) -> DataFrame:
     """Increment keys whose latest version is newer than the stored row, or that are new.
 
     Takes validated rows. ``versions`` of an updated key adds the
@@ -79,6 +81,7 @@ def pending_changes(stored: DataFrame, typed_increment: DataFrame, previous: dic
     the key had a stored row. ``previous`` names values of that row to come
     along (null for a new key), as Columns over its columns with the prefix
     ``prev_``, so callers can turn a change into deltas of running totals.
+    ``n`` is the number of incoming rows, which are counted without it.
 
     The increment moves once, together with the stored keys, and is sorted
     once. A stored key has no ``_row`` and so comes before the key's new rows.
@@ -91,7 +94,7 @@ def pending_changes(stored: DataFrame, typed_increment: DataFrame, previous: dic
         *[value.alias(name) for name, value in previous.items()],
     ).alias("_stored"))
     rows = typed_increment.select(*FEED_KEY, F.struct("reported_at", *others).alias("_row"))
-    both = deal_by_key(rows.unionByName(before, allowMissingColumns=True), typed_increment.count())
+    both = deal_by_key(rows.unionByName(before, allowMissingColumns=True), typed_increment.count() if n is None else n)
     so_far = Window.partitionBy(*MONTH_AND_KEY).orderBy("_row")
     known = ranked_versions(both).withColumn("_stored", F.max("_stored").over(so_far))
     newer = known.where("_row is not null and (_stored is null or _row.reported_at > _stored.reported_at)")
@@ -108,7 +111,7 @@ def merge_increment(spark: SparkSession, path: str, increment_feed: DataFrame) -
     """Upsert an increment of raw feed rows into the stored current state; return the table."""
     typed, _ = validate_site_doses(increment_feed)
     table = state_table(spark, path)
-    folder = table.stage(pending_changes(stored_for(table, typed), typed))
+    folder = table.stage(changes_to(table, typed))
     if folder:
         table.publish(folder)
     return table.read()
@@ -127,7 +130,7 @@ def load_release(spark: SparkSession, path: str, release_feed: DataFrame, releas
         return latest.number
     typed, bad = validate_site_doses(release_feed)
     write_table(bad, f"{quarantine_path.rstrip('/')}/{release}")
-    return table.load(pending_changes(stored_for(table, typed), typed), release)
+    return table.load(changes_to(table, typed), release)
 
 
 def describe_versions(spark: SparkSession, path: str) -> DataFrame:

@@ -84,6 +84,6 @@ def month_summary(table: DataFrame) -> DataFrame:
     )
 
 
-def months_of(df: DataFrame, day_col: str) -> list:
-    """Distinct calendar months of ``day_col``; at most one value per month of the campaign."""
-    return [r[0] for r in df.select(month_start(day_col).alias("m")).distinct().collect()]
+def rows_by_month(df: DataFrame, day_col: str) -> dict:
+    """Number of rows in each calendar month of ``day_col``; at most one entry per month of the campaign."""
+    return dict(df.groupBy(month_start(day_col).alias("m")).count().collect())

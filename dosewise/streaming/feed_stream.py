@@ -101,7 +101,7 @@ class CurrentStateSink:
             typed = typed.where(on_time)
         table = feed_table.state_table(spark, self.state_path)
         previous = {name: value for i, total in enumerate(self.totals) for name, value in _replaced_values(total, i).items()}
-        changes = feed_table.pending_changes(feed_table.stored_for(table, typed), typed, previous)
+        changes = feed_table.changes_to(table, typed, previous)
         folder = table.stage(changes)
         if folder is None:
             return

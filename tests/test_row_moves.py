@@ -7,6 +7,7 @@ import os
 import re
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from dosewise.operators import current_state, validation
@@ -58,6 +59,15 @@ def test_changes_are_stored_without_sorting_them_again(spark):
     assert plan.count("Sort [") == plan.count("Exchange ") == 1
 
 
+def test_an_increment_is_counted_once_for_its_months_and_its_size(spark, monkeypatch):
+    typed, _ = validation.validate_site_doses(rows.site_doses(spark, _row("X1", 6, 3), _row("X2", 6, 1)))
+    table = feed_table.state_table(spark, os.path.join(tempfile.mkdtemp(prefix="dosewise-moves-"), "state"))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(typed), "count", lambda self: pytest.fail("the rows were counted again"))
+        changes = feed_table.changes_to(table, typed)
+    assert sorted(r["site_code"] for r in changes.collect()) == ["X1", "X2"]
+
+
 def test_a_load_keeps_the_keys_that_it_replaces(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="dosewise-moves-"), "state")
     feed_table.merge_increment(spark, path, rows.site_doses(spark, _row("X1", 6, 3), _row("X2", 6, 1)))
