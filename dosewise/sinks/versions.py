@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dosewise.functions import month_start
+from dosewise.session import shuffle_files_removed
 from dosewise.sinks.guard import claim, mark
 from dosewise.sinks.partitioned import MONTH_COL, read_by_month, with_month
 
@@ -121,19 +122,25 @@ class VersionedTable:
                 since.setdefault(f, v.number)
                 until[f] = v.number + 1
         changes = {v.changed for v in versions} - {None}
-        number = lambda of, load: F.create_map(*[F.lit(x) for pair in of.items() for x in pair])[load]
+        # All rows may move here, so they take their load's place in the order of loads along instead of its name.
+        order = sorted(since)
+        place = F.create_map(*[F.lit(x) for pair in enumerate(order) for x in reversed(pair)])[F.col("load")].alias("_load")
+        of_load = lambda values, load: F.get(F.array(*[F.lit(v) for v in values]), load)
         rows = self._folders(tuple(since.keys() - {PLAIN}))
         if PLAIN in since:
             rows = rows.unionByName(read_by_month(self.spark, self.path, self.schema).withColumn("load", F.lit(PLAIN)))
+        rows = rows.select(*self.schema.names, place)
         if changes:
-            gone = self._replaced(sorted(changes)).groupBy(*self.key).agg(F.collect_set("load").alias("_by"))
+            gone = self._replaced(sorted(changes)).select(*self.key, place).groupBy(*self.key).agg(F.collect_set("_load").alias("_by"))
             rows = rows.join(gone, list(self.key), "left")
         else:
-            rows = rows.withColumn("_by", F.array().cast("array<string>"))
-        replaced = number(since, F.array_min(F.filter("_by", lambda by: by > F.col("load"))))
+            rows = rows.withColumn("_by", F.array().cast("array<int>"))
+        first, end = [since[f] for f in order], [until[f] for f in order]
+        replaced = of_load(first, F.array_min(F.filter("_by", lambda by: by > F.col("_load"))))
         return rows.select(
-            *self.schema.names, number(since, F.col("load")).alias("since"),
-            F.least(number(until, F.col("load")), replaced).alias("until"), F.col("load").isin(*changes).alias("changed"),
+            *self.schema.names, of_load(first, F.col("_load")).alias("since"),
+            F.least(of_load(end, F.col("_load")), replaced).alias("until"),
+            of_load([f in changes for f in order], F.col("_load")).alias("changed"),
         )
 
     def load(self, rows: DataFrame | None, label: str | None = None) -> int:
@@ -170,9 +177,10 @@ class VersionedTable:
         if REPLACES not in rows.columns:
             rows = rows.withColumn(REPLACES, F.lit(True))
         staged = with_month(rows, self.day_col).sortWithinPartitions(MONTH_COL, *self.key)
-        staged.write.partitionBy(MONTH_COL).parquet(posixpath.join(self.path, _ROWS, f"load={folder}"))
-        keys = self.staged(folder, rows.schema).where(REPLACES).select(*self.key)
-        keys.hint("rebalance").write.parquet(posixpath.join(self.path, _REPLACED, f"load={folder}"))
+        with shuffle_files_removed(self.spark):
+            staged.write.partitionBy(MONTH_COL).parquet(posixpath.join(self.path, _ROWS, f"load={folder}"))
+            keys = self.staged(folder, rows.schema).where(REPLACES).select(*self.key)
+            keys.hint("rebalance").write.parquet(posixpath.join(self.path, _REPLACED, f"load={folder}"))
         mark(self.spark, self.path)
         return folder
 

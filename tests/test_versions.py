@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -61,3 +62,21 @@ def test_another_load_cannot_take_the_same_number(spark):
     assert table.version() == latest
     with pytest.raises(FileExistsError, match="has versions"):
         write_by_month(state, path, "admin_day", ["site_code"])
+
+
+def test_a_load_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    table = feed_table.state_table(spark, os.path.join(tempfile.mkdtemp(prefix="dosewise-versions-"), "state"))
+    state = ingest.site_doses_current_state(rows.site_doses(spark, _row("01-05", 1, 3), _row("01-06", 1, 4)))
+    before = shuffled()
+    table._write(state, 1)
+    # Spark removes the files in the background.
+    ends = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < ends:
+        time.sleep(0.2)
+    assert not left
