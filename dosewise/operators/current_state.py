@@ -30,17 +30,22 @@ MONTH_AND_KEY = (MONTH_COL, *FEED_KEY)
 
 #: A key is busy with this share of all rows, and at least so many.
 BUSY_SHARE, BUSY_ROWS = 0.005, 100_000
-#: Large tables are dealt over so many more tasks that each gets about this many rows.
+#: Large tables are dealt over so many tasks that each gets about this many rows, which it can sort in memory.
 TASK_ROWS = 500_000
 #: Rows for more tasks than this are sorted before they move, on disk if they are many. So tasks first grow to four times their rows.
 UNSORTED_TASKS = 200
 
 
 def deal_by_key(rows: DataFrame, n: int) -> DataFrame:
-    """``n`` rows dealt by ranges of their feed key."""
+    """``n`` rows dealt by ranges of their feed key.
+
+    Without a number of tasks Spark joins small ones by their compressed
+    size. Feed rows in order shrink so well that such a task would have to
+    sort on disk, so only tables with few rows for each core leave it to Spark.
+    """
     tasks = max(min(n // TASK_ROWS, UNSORTED_TASKS), n // (4 * TASK_ROWS))
-    more = [tasks] if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
-    return rows.repartitionByRange(*more, *FEED_KEY)
+    given = [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
+    return rows.repartitionByRange(*given, *FEED_KEY)
 
 
 def ranked_versions(rows: DataFrame) -> DataFrame:

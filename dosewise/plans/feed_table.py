@@ -65,7 +65,8 @@ def read_state(spark: SparkSession, path: str, version: int | None = None) -> Da
 def changes_to(table: VersionedTable, typed_rows: DataFrame, previous: dict[str, Column] | None = None) -> DataFrame:
     """The :func:`pending_changes` of incoming rows to a stored table, of which only the months of those rows are read."""
     rows = rows_by_month(typed_rows, "admin_day")
-    return pending_changes(table.read(months=list(rows)), typed_rows, previous, sum(rows.values()))
+    version, months = table.version(), list(rows)
+    return pending_changes(table.read(version, months), typed_rows, previous, sum(rows.values()) + table.size(version, months))
 
 
 PREVIOUS_PREFIX = "prev_"
@@ -81,7 +82,7 @@ def pending_changes(stored: DataFrame, typed_increment: DataFrame, previous: dic
     the key had a stored row. ``previous`` names values of that row to come
     along (null for a new key), as Columns over its columns with the prefix
     ``prev_``, so callers can turn a change into deltas of running totals.
-    ``n`` is the number of incoming rows, which are counted without it.
+    ``n`` is the number of incoming and stored rows, which are counted without it.
 
     The increment moves once, together with the stored keys, and is sorted
     once. A stored key has no ``_row`` and so comes before the key's new rows.
@@ -94,7 +95,8 @@ def pending_changes(stored: DataFrame, typed_increment: DataFrame, previous: dic
         *[value.alias(name) for name, value in previous.items()],
     ).alias("_stored"))
     rows = typed_increment.select(*FEED_KEY, F.struct("reported_at", *others).alias("_row"))
-    both = deal_by_key(rows.unionByName(before, allowMissingColumns=True), typed_increment.count() if n is None else n)
+    both = rows.unionByName(before, allowMissingColumns=True)
+    both = deal_by_key(both, both.count() if n is None else n)
     so_far = Window.partitionBy(*MONTH_AND_KEY).orderBy("_row")
     known = ranked_versions(both).withColumn("_stored", F.max("_stored").over(so_far))
     newer = known.where("_row is not null and (_stored is null or _row.reported_at > _stored.reported_at)")

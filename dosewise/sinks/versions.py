@@ -91,18 +91,28 @@ class VersionedTable:
         """The rows of a version, by default the latest, or only those of the given ``months``."""
         if not isinstance(version, Version):
             version = self.version(version)
-        within = lambda df: df if months is None else df.where(F.col(MONTH_COL).isin(months))
         if not version.folders:
             return self.spark.createDataFrame([], self.schema)
-        first, *later = version.folders
-        base = within(read_by_month(self.spark, self.path, self.schema) if first == PLAIN else self._folders((first,)))
+        rows, later = self._stored(version, months), list(version.folders[1:])
         if not later:
-            return base.select(*self.schema.names)
-        rows = base.withColumn("load", F.lit(first)).unionByName(within(self._folders(tuple(later))))
+            return rows.select(*self.schema.names)
         gone = self._replaced(later).withColumnRenamed("load", "_by")
         same = [rows[k] == gone[k] for k in self.key]
         return rows.join(gone, [*same, rows["load"] < gone["_by"]], "left_anti").select(*self.schema.names)
 
+    def size(self, version: Version, months: list | None = None) -> int:
+        """Number of rows in the folders of a version, replaced ones included. Only the files' footers are read."""
+        return self._stored(version, months).groupBy().count().first()[0] if version.folders else 0
+
+    def _stored(self, version: Version, months: list | None) -> DataFrame:
+        """All rows in the folders of a version with the name of their load, replaced ones included."""
+        first, *later = version.folders
+        rows = read_by_month(self.spark, self.path, self.schema) if first == PLAIN else self._folders((first,))
+        rows = rows.withColumn("load", F.lit(first))
+        if later:
+            rows = rows.unionByName(self._folders(tuple(later)))
+        return rows if months is None else rows.where(F.col(MONTH_COL).isin(months))
+
     def _replaced(self, folders: list[str]) -> DataFrame:
         """Keys whose earlier rows were replaced, with the load that did it."""
         fields = [*(self.schema[k] for k in self.key), T.StructField("load", T.StringType())]

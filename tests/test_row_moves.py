@@ -68,6 +68,22 @@ def test_an_increment_is_counted_once_for_its_months_and_its_size(spark, monkeyp
     assert sorted(r["site_code"] for r in changes.collect()) == ["X1", "X2"]
 
 
+def test_stored_rows_count_for_the_number_of_tasks(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="dosewise-moves-"), "state")
+    feed_table.merge_increment(spark, path, rows.site_doses(spark, *[_row(f"X{i}", 6, 3) for i in range(20)]))
+    typed, _ = validation.validate_site_doses(rows.site_doses(spark, *[_row(f"X{i}", 7, 4) for i in range(5)]))
+    monkeypatch.setattr(current_state, "TASK_ROWS", 1)
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        changes = feed_table.changes_to(feed_table.state_table(spark, path), typed)
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", default)
+    # Spark may not join tasks whose number is given.
+    assert re.findall(r"Exchange rangepartitioning\(.*, (\d+)\), (\w+)", plan) == [("25", "REPARTITION_BY_NUM")]
+
+
 def test_a_load_keeps_the_keys_that_it_replaces(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="dosewise-moves-"), "state")
     feed_table.merge_increment(spark, path, rows.site_doses(spark, _row("X1", 6, 3), _row("X2", 6, 1)))
