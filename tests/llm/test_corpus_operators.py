@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from corpus_pipeline import drop_near_duplicates, mix_by_source
-from dosewise.llm import repeated_passages
+from dosewise.llm import repeated_passages, sentencepiece_codec
 from dosewise.llm.language_id import fit_language_model, predict_language
 from dosewise.llm.minhash_dedup import near_duplicates
 from dosewise.llm.nearest_neighbours import nearest
 from dosewise.llm.repeated_passages import remove_repeats
-from dosewise.llm.sentencepiece_codec import _encoded, decode, default_model, encode, load_vocabulary, segment
+from dosewise.llm.sentencepiece_codec import _encoded, _may_follow, decode, default_model, encode, load_vocabulary, merged, segment
 from dosewise.llm.source_mix import mix_sources
 from tests.llm import brute
 
@@ -133,6 +133,26 @@ def test_ids_of_random_texts_are_those_of_the_model():
     assert _encoded(pa.array(texts), vocabulary).to_pylist() == [model.encode(t) for t in texts]
 
 
+def test_pieces_follow_each_other_where_merges_leave_them_apart():
+    vocabulary, draw = load_vocabulary(default_model()), random.Random(4)
+    pieces = [p for p in vocabulary.pieces.keys() if len(p) < 4 or not p.strip()]
+    found = []
+    for before, piece in ((draw.choice(pieces), draw.choice(pieces)) for _ in range(5000)):
+        ids = [vocabulary.pieces.get(p)[2] for p in (before, piece)]
+        found.append(_may_follow(*ids, vocabulary))
+        assert found[-1] == (merged(before + piece, vocabulary.pieces) == [before, piece])
+    assert 0 < sum(found) < len(found)
+
+
+def test_short_words_are_searched_together(monkeypatch):
+    vocabulary, draw = load_vocabulary(default_model()), random.Random(6)
+    # Made-up words, so that nearly none repeats.
+    text = " ".join("".join(draw.choices("aeinrst\né", k=draw.randrange(1, 14))) for _ in range(20_000))
+    for costly in ("segment", "merged"):
+        monkeypatch.setattr(sentencepiece_codec, costly, None)
+    assert _encoded(pa.array([text]), vocabulary).to_pylist() == [SentencePieceProcessor(model_file=default_model()).encode(text)]
+
+
 def test_streamed_segmentation_has_the_best_sum_without_merges():
     vocabulary = load_vocabulary(default_model())._replace(apart=None)
     score = {i: s for _, s, i in vocabulary.pieces.values()}
